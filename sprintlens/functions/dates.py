@@ -28,13 +28,14 @@ def _col(c: Column | str) -> Column:
 
 
 def file_name(path: Column | str) -> Column:
-    """Last segment of a slash-separated path."""
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    """Last segment of a slash-separated path (plain string scans, no regular expression)."""
+    return F.substring_index(_col(path), "/", -1)
 
 
 def folder_of(path: Column | str) -> Column:
     """Path segment before the file name: the sprint a file belongs to."""
-    return F.regexp_extract(_col(path), r"([^/]*)/[^/]*$", 1)
+    p = _col(path)
+    return F.when(p.contains("/"), F.substring_index(F.substring_index(p, "/", -2), "/", 1)).otherwise(F.lit(""))
 
 
 def export_name_date(name: Column | str) -> Column:

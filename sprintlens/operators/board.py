@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprintlens.functions.text import report_name
-from sprintlens.operators.issues import first_logged_date, origin_sprint
+from sprintlens.operators.issues import origin_sprint
+from sprintlens.operators.worklogs import first_credited_date, sprint_seconds
 
 FACT_COLUMNS = [
     "sprint_id",
@@ -52,30 +53,26 @@ def hours(seconds: Column | str) -> Column:
     return F.coalesce(c, F.lit(0)) / F.lit(3600.0)
 
 
-def issue_facts(sprint_issues: DataFrame, bounds: DataFrame, sprint_seconds: DataFrame) -> DataFrame:
+def issue_facts(credited_rows: DataFrame) -> DataFrame:
     """One row per sprint issue of a sprint with bounds.
 
-    First log date and origin sprint come from the row's own arrays, so only
-    the in-sprint seconds need a join (on the row key the rows are already
-    partitioned by).
+    ``credited_rows`` are the sprint issues carrying their credited logs
+    (:func:`sprintlens.operators.worklogs.with_credited_logs`); every fact is
+    computed from the row itself, so no join or shuffle is needed here.
     """
-    return (
-        sprint_issues.join(bounds.select("sprint_id"), "sprint_id", "left_semi")
-        .join(sprint_seconds, ["sprint_id", "row_pos"], "left")
-        .select(
-            "sprint_id",
-            "row_pos",
-            "issue_key",
-            report_name("assignee").alias("assignee"),
-            "summary",
-            "issue_type",
-            "status",
-            hours("original_estimate").alias("estimate_h"),
-            hours("sprint_seconds").alias("sprint_spent_h"),
-            hours("time_spent").alias("total_spent_h"),
-            first_logged_date("log_cells").alias("first_logged_date"),
-            origin_sprint("sprint_labels").alias("origin_sprint"),
-        )
+    return credited_rows.select(
+        "sprint_id",
+        "row_pos",
+        "issue_key",
+        report_name("assignee").alias("assignee"),
+        "summary",
+        "issue_type",
+        "status",
+        hours("original_estimate").alias("estimate_h"),
+        hours(sprint_seconds("credited")).alias("sprint_spent_h"),
+        hours("time_spent").alias("total_spent_h"),
+        first_credited_date("credited").alias("first_logged_date"),
+        origin_sprint("sprint_labels").alias("origin_sprint"),
     )
 
 

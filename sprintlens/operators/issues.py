@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from sprintlens.functions.dates import export_name_date, file_name, folder_of
 from sprintlens.functions.text import last_words
-from sprintlens.functions.worklog_cell import parse_cell
+from sprintlens.functions.worklog_cell import parse_cells
+
+
+def export_files_of(paths: DataFrame, path_col: str = "source_path") -> DataFrame:
+    """``(sprint_id, <path>, snapshot_date)`` for distinct paths; the date is null for non-export names."""
+    return paths.select(
+        folder_of(path_col).alias("sprint_id"),
+        F.col(path_col),
+        export_name_date(file_name(path_col)).alias("snapshot_date"),
+    )
 
 
 def landed_exports(issue_rows: DataFrame) -> DataFrame:
@@ -22,31 +31,30 @@ def landed_exports(issue_rows: DataFrame) -> DataFrame:
     Reads only the path column; the distinct runs as a partial plus final
     aggregate, so each task ships one row per file it saw.
     """
-    return (
-        issue_rows.select("source_path")
-        .distinct()
-        .select(
-            folder_of("source_path").alias("sprint_id"),
-            "source_path",
-            export_name_date(file_name("source_path")).alias("snapshot_date"),
-        )
-        .where(F.col("snapshot_date").isNotNull())
-    )
+    files = export_files_of(issue_rows.select("source_path").distinct())
+    return files.where(F.col("snapshot_date").isNotNull())
 
 
-def latest_per_sprint(exports: DataFrame, path_col: str = "source_path") -> DataFrame:
-    """One export per sprint: the latest snapshot date, ties going to the smallest path."""
-    return exports.groupBy("sprint_id").agg(
-        F.min_by(
-            F.struct(F.col(path_col).alias(path_col), F.col("snapshot_date").alias("snapshot_date")),
-            F.struct(-F.unix_date("snapshot_date"), F.col(path_col)),
-        ).alias("pick")
-    ).select("sprint_id", "pick.*")
+def latest_per_sprint(files: DataFrame, path_col: str = "source_path") -> DataFrame:
+    """One export per sprint: the latest snapshot date, ties going to the smallest path.
+
+    Files without a snapshot date never win, and sprints holding none give no
+    row. The date test is part of the aggregate rather than a filter, so the
+    name parsing runs once per distinct file after the ``distinct`` instead of
+    being pushed down to every scanned row.
+    """
+    order = F.when(F.col("snapshot_date").isNotNull(), F.struct(-F.unix_date("snapshot_date"), F.col(path_col)))
+    picked = files.groupBy("sprint_id").agg(
+        F.min_by(F.struct(F.col(path_col).alias(path_col), F.col("snapshot_date").alias("snapshot_date")), order).alias(
+            "pick"
+        )
+    )
+    return picked.where(F.col("pick").isNotNull()).select("sprint_id", "pick.*")
 
 
 def current_exports(issue_rows: DataFrame) -> DataFrame:
     """The current landed export of every sprint: ``(sprint_id, source_path, snapshot_date)``."""
-    return latest_per_sprint(landed_exports(issue_rows))
+    return latest_per_sprint(export_files_of(issue_rows.select("source_path").distinct()))
 
 
 def unique_file_rows(issue_rows: DataFrame) -> DataFrame:
@@ -80,48 +88,29 @@ def origin_sprint(labels: Column | str) -> Column:
     return last_words(F.try_element_at(c, F.lit(1)), 3)
 
 
-def parsed_logs(cells: Column | str) -> Column:
-    """Array of parsed log cells with their slot, null and empty cells left out."""
-    c = F.col(cells) if isinstance(cells, str) else cells
-    return F.filter(
-        F.transform(c, lambda cell, i: F.struct(i.alias("slot"), cell.alias("cell"), parse_cell(cell).alias("p"))),
-        lambda x: x["p"].isNotNull(),
-    )
-
-
 def valid_logs(cells: Column | str) -> Column:
     """Array of the valid parsed logs of a row, in slot order."""
-    return F.filter(parsed_logs(cells), lambda x: x["p"]["valid"])
+    return F.filter(parse_cells(cells), lambda x: x["valid"])
 
 
 def first_logged_date(cells: Column | str) -> Column:
     """Calendar date of the leftmost valid log (not the earliest); null when there is none."""
-    first = F.try_element_at(valid_logs(cells), F.lit(1))
-    return F.to_date(first["p"]["logged_at"])
+    return F.to_date(F.try_element_at(valid_logs(cells), F.lit(1))["logged_at"])
 
 
 def listed_seconds(cells: Column | str) -> Column:
     """Sum of the seconds of a row's valid logs, 0 when none."""
-    return F.aggregate(valid_logs(cells), F.lit(0).cast("bigint"), lambda acc, x: acc + x["p"]["seconds"])
+    return F.aggregate(valid_logs(cells), F.lit(0).cast("bigint"), lambda acc, x: acc + x["seconds"])
 
 
 def malformed_count(cells: Column | str) -> Column:
     """Number of non-empty log cells of a row that do not parse."""
-    return F.size(F.filter(parsed_logs(cells), lambda x: ~x["p"]["valid"]))
+    return F.size(F.filter(parse_cells(cells), lambda x: ~x["valid"]))
 
 
 def worklog_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row per non-null, non-empty log cell: ``keys``, ``slot``, ``cell`` and the parse."""
-    return rows.select(*keys, F.inline(parsed_logs("log_cells"))).select(
-        *keys,
-        F.col("slot").cast("int").alias("slot"),
-        "cell",
-        F.col("p.comment").alias("comment"),
-        F.col("p.logged_at").alias("logged_at"),
-        F.col("p.author").alias("author"),
-        F.col("p.seconds").alias("seconds"),
-        F.col("p.valid").alias("valid"),
-    )
+    return rows.select(*keys, F.inline(parse_cells("log_cells"))).withColumn("slot", F.col("slot").cast("int"))
 
 
 def explode_worklogs(rows: DataFrame, keys: list[str]) -> DataFrame:

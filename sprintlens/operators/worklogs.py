@@ -5,16 +5,22 @@ A log exactly at or before a person's rollover time belongs to the previous
 calendar day; a log after it to its own day. Rollover times come from an
 override table ``(assignee, day or null, cutoff)``; everyone else uses 12:00.
 Hours always go to the issue's assignee, whoever logged them.
+
+Crediting is done inside each issue row: the row is joined once to its
+person's rollover table (one small row per person), and every log of the row
+is then credited with array expressions. One pass over the issue rows thus
+yields the credited logs, the in-sprint seconds of each row and the hours per
+person and day, with no join back and no second scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sprintlens.functions.dates import DEFAULT_CUTOFF_MIN, clock_minutes, rollover_day
+from sprintlens.functions.dates import DEFAULT_CUTOFF_MIN, clock_minutes, minute_of_day
 from sprintlens.functions.text import report_name
-from sprintlens.operators.issues import explode_worklogs
+from sprintlens.operators.issues import valid_logs
 
 
 def valid_overrides(overrides: DataFrame) -> DataFrame:
@@ -24,81 +30,109 @@ def valid_overrides(overrides: DataFrame) -> DataFrame:
     )
 
 
-def dated_overrides(overrides: DataFrame) -> DataFrame:
-    """One rollover per person and day; among several, the earliest time wins."""
-    return (
-        valid_overrides(overrides)
-        .where(F.col("day").isNotNull())
-        .groupBy("assignee", "day")
-        .agg(F.min("cutoff_min").alias("dated_min"))
-    )
-
+def person_cutoffs(overrides: DataFrame) -> DataFrame:
+    """Per raw assignee: a map of dated rollover minutes and the standing (every-day) one.
 
-def standing_overrides(overrides: DataFrame) -> DataFrame:
-    """One every-day rollover per person; among several, the earliest time wins."""
-    return (
-        valid_overrides(overrides)
-        .where(F.col("day").isNull())
-        .groupBy("assignee")
-        .agg(F.min("cutoff_min").alias("standing_min"))
+    Among several valid overrides at the same level the earliest time wins;
+    repeated rows change nothing.
+    """
+    per_day = valid_overrides(overrides).groupBy("assignee", "day").agg(F.min("cutoff_min").alias("m"))
+    return per_day.groupBy("assignee").agg(
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("day").isNotNull(), F.struct(F.col("day"), F.col("m"))))
+        ).alias("dated_cutoffs"),
+        F.min(F.when(F.col("day").isNull(), F.col("m"))).alias("standing_cutoff"),
     )
 
 
-def with_cutoff(rows: DataFrame, overrides: DataFrame, applies) -> DataFrame:
-    """Add ``cutoff_min`` to rows holding ``assignee`` and ``day``.
-
-    Where ``applies`` is true the person's dated override wins over their
-    standing one, then 12:00; elsewhere 12:00. Both override tables are small
-    aggregates, so Spark broadcasts them (its size check) and the big side is
-    never shuffled for this lookup.
-    """
-    looked_up = rows.join(dated_overrides(overrides), ["assignee", "day"], "left").join(
-        standing_overrides(overrides), "assignee", "left"
-    )
-    cutoff = F.when(applies, F.coalesce("dated_min", "standing_min")).otherwise(F.lit(None))
-    return looked_up.withColumn(
-        "cutoff_min", F.coalesce(cutoff, F.lit(DEFAULT_CUTOFF_MIN)).cast("int")
-    ).drop("dated_min", "standing_min")
+def cutoff_for(day: Column, applies: Column) -> Column:
+    """Rollover minutes for a day of a row carrying ``dated_cutoffs`` and ``standing_cutoff``."""
+    looked_up = F.coalesce(F.try_element_at(F.col("dated_cutoffs"), day), F.col("standing_cutoff"))
+    return F.coalesce(F.when(applies, looked_up), F.lit(DEFAULT_CUTOFF_MIN)).cast("int")
 
 
 def cutoff_calendar(export_rows: DataFrame, calendar: DataFrame, overrides: DataFrame) -> DataFrame:
     """Rollover minutes of every person named in a sprint's current export, on every sprint day."""
     people = export_rows.where(F.col("assignee").isNotNull()).select("sprint_id", "assignee").distinct()
-    grid = people.join(calendar.select("sprint_id", "day"), "sprint_id")
-    return with_cutoff(grid, overrides, F.lit(True)).select("sprint_id", "assignee", "day", "cutoff_min")
+    grid = people.join(calendar.select("sprint_id", "day"), "sprint_id").join(
+        person_cutoffs(overrides), "assignee", "left"
+    )
+    return grid.select("sprint_id", "assignee", "day", cutoff_for(F.col("day"), F.lit(True)).alias("cutoff_min"))
 
 
-def assign_work_day(sprint_issues: DataFrame, bounds: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Credit every valid log of the sprint issues to a working day.
+def with_credited_logs(sprint_issues: DataFrame, bounds: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Sprint issue rows of sprints with bounds, plus ``credited``: their valid logs with work days.
 
-    The rollover time is looked up for the row's raw assignee and the log's
-    calendar date when that date is a sprint day; otherwise 12:00. No date
-    filter is applied here. Carries ``assignee`` (folded, for reports) and
-    the sprint bounds for later filters.
+    The rollover time of a log is looked up for the row's raw assignee and the
+    log's calendar date when that date is a sprint day; otherwise 12:00. Each
+    credited log carries ``in_sprint`` (work day within the bounds).
     """
-    logs = explode_worklogs(
-        sprint_issues.join(bounds, "sprint_id"),
-        ["sprint_id", "row_pos", "issue_key", "assignee", "start_date", "end_date"],
-    ).withColumn("day", F.to_date("logged_at"))
-    in_sprint = F.col("day").between(F.col("start_date"), F.col("end_date")) & F.col("assignee").isNotNull()
-    credited = with_cutoff(logs, overrides, in_sprint)
-    return credited.select(
-        "sprint_id",
-        "row_pos",
-        "slot",
-        "issue_key",
-        "logged_at",
-        "seconds",
-        rollover_day("logged_at", F.col("cutoff_min")).alias("work_day"),
-        report_name("assignee").alias("assignee"),
-        "start_date",
-        "end_date",
+    rows = sprint_issues.join(bounds, "sprint_id").join(person_cutoffs(overrides), "assignee", "left")
+
+    def in_bounds(day: Column) -> Column:
+        return day.between(F.col("start_date"), F.col("end_date"))
+
+    dated = F.transform(
+        valid_logs("log_cells"),
+        lambda x: F.struct(
+            x["slot"].cast("int").alias("slot"),
+            x["logged_at"].alias("logged_at"),
+            x["seconds"].alias("seconds"),
+            F.to_date(x["logged_at"]).alias("day"),
+        ),
+    )
+    with_cutoffs = F.transform(
+        dated,
+        lambda x: F.struct(
+            x["slot"].alias("slot"),
+            x["logged_at"].alias("logged_at"),
+            x["seconds"].alias("seconds"),
+            x["day"].alias("day"),
+            cutoff_for(x["day"], in_bounds(x["day"]) & F.col("assignee").isNotNull()).alias("cutoff_min"),
+        ),
     )
+    credited = F.transform(
+        with_cutoffs,
+        lambda x: F.struct(
+            x["slot"].alias("slot"),
+            x["logged_at"].alias("logged_at"),
+            x["seconds"].alias("seconds"),
+            F.when(minute_of_day(x["logged_at"]) > x["cutoff_min"], x["day"])
+            .otherwise(F.date_sub(x["day"], 1))
+            .alias("work_day"),
+        ),
+    )
+    flagged = F.transform(
+        credited,
+        lambda x: F.struct(
+            x["slot"].alias("slot"),
+            x["logged_at"].alias("logged_at"),
+            x["seconds"].alias("seconds"),
+            x["work_day"].alias("work_day"),
+            in_bounds(x["work_day"]).alias("in_sprint"),
+        ),
+    )
+    return rows.withColumn("credited", flagged).drop("dated_cutoffs", "standing_cutoff")
 
 
-def sprint_worklogs(credited: DataFrame) -> DataFrame:
+def sprint_seconds(credited: Column | str = "credited") -> Column:
+    """Sum of the seconds of a row's in-sprint credited logs, 0 when none."""
+    c = F.col(credited) if isinstance(credited, str) else credited
+    return F.aggregate(
+        F.filter(c, lambda x: x["in_sprint"]), F.lit(0).cast("bigint"), lambda acc, x: acc + x["seconds"]
+    )
+
+
+def credited_logs(rows: DataFrame) -> DataFrame:
+    """One row per credited log (all of them, inside the sprint or not)."""
+    return rows.select(
+        "sprint_id", "row_pos", "issue_key", "assignee", "start_date", "end_date", F.inline("credited")
+    )
+
+
+def sprint_worklogs(logs: DataFrame) -> DataFrame:
     """Credited logs whose working day lies inside the sprint, both ends included."""
-    return credited.where(F.col("work_day").between(F.col("start_date"), F.col("end_date")))
+    return logs.where("in_sprint")
 
 
 def issue_daily_hours(in_sprint_logs: DataFrame) -> DataFrame:
@@ -110,24 +144,38 @@ def issue_daily_hours(in_sprint_logs: DataFrame) -> DataFrame:
     )
 
 
-def row_sprint_seconds(in_sprint_logs: DataFrame) -> DataFrame:
-    """In-sprint seconds per issue row: ``(sprint_id, row_pos, sprint_seconds)``."""
-    return in_sprint_logs.groupBy("sprint_id", "row_pos").agg(F.sum("seconds").alias("sprint_seconds"))
-
+def person_day_seconds(rows: DataFrame) -> DataFrame:
+    """In-sprint seconds per sprint, report person and working day.
 
-def person_day_seconds(in_sprint_logs: DataFrame) -> DataFrame:
-    """In-sprint seconds per sprint, report person and working day (partial aggregation first)."""
-    return in_sprint_logs.groupBy("sprint_id", "assignee", F.col("work_day").alias("day")).agg(
-        F.sum("seconds").alias("seconds")
+    Every row contributes, so persons without any in-sprint log appear with a
+    null day: the result lists each sprint's people as well. The aggregation is
+    partial first (map-side), so a person holding many rows costs one row per
+    task and day before the shuffle.
+    """
+    entries = F.transform(
+        F.filter("credited", lambda x: x["in_sprint"]),
+        lambda x: F.struct(x["work_day"].alias("day"), x["seconds"].alias("seconds")),
+    )
+    exploded = rows.select("sprint_id", report_name("assignee").alias("assignee"), F.explode_outer(entries).alias("e"))
+    return exploded.groupBy("sprint_id", "assignee", F.col("e.day").alias("day")).agg(
+        F.sum("e.seconds").alias("seconds")
     )
 
 
-def assignee_daily_hours(people: DataFrame, calendar: DataFrame, day_seconds: DataFrame) -> DataFrame:
+def assignee_daily_hours(day_seconds: DataFrame, calendar: DataFrame) -> DataFrame:
     """Hours per person and sprint day, zeros included, for every person of the sprint."""
+    people = day_seconds.select("sprint_id", "assignee").distinct()
+    sums = day_seconds.where(F.col("day").isNotNull())
     grid = people.join(calendar.select("sprint_id", "day"), "sprint_id")
-    return grid.join(day_seconds, ["sprint_id", "assignee", "day"], "left").select(
+    return grid.join(sums, ["sprint_id", "assignee", "day"], "left").select(
         "sprint_id",
         "assignee",
         "day",
         (F.coalesce(F.col("seconds"), F.lit(0)) / F.lit(3600.0)).alias("hours"),
     )
+
+
+def first_credited_date(credited: Column | str = "credited") -> Column:
+    """Calendar date of the leftmost valid log of a row (credited logs keep slot order)."""
+    c = F.col(credited) if isinstance(credited, str) else credited
+    return F.to_date(F.try_element_at(c, F.lit(1))["logged_at"])

@@ -1,0 +1,177 @@
+"""The report rules restated as plain SQL (DuckDB dialect), one statement per table.
+
+The tests run these over the same Parquet tables, registered as views under
+their table names, and compare the rows with the Spark jobs. They are a second,
+independent statement of the rules, written for clarity rather than speed.
+"""
+
+ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ"
+PLAIN = "aaaaaeeeeiiiiooooouuuucAAAAAEEEEIIIIOOOOOUUUUC"
+
+# Current export rows, sprint issues, sprint bounds, rollover overrides and credited logs.
+REPORT_BASE = rf"""
+WITH files AS (
+    SELECT DISTINCT source_path,
+           regexp_extract(source_path, '([^/]*)/[^/]*$', 1) AS sprint_id,
+           regexp_extract(source_path, '([^/]*)$', 1) AS fname
+    FROM issue_rows
+),
+dated AS (
+    SELECT *, CASE WHEN regexp_full_match(fname, 'Jira_[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{2}}\.csv')
+                   THEN try_strptime(regexp_extract(fname, 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 1) || '/'
+                                     || regexp_extract(fname, 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 2) || '/20'
+                                     || regexp_extract(fname, 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 3), '%d/%m/%Y')::DATE
+              END AS snapshot_date
+    FROM files
+),
+cur AS (
+    SELECT sprint_id, source_path, snapshot_date FROM dated WHERE snapshot_date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY sprint_id ORDER BY snapshot_date DESC, source_path) = 1
+),
+export_rows AS (
+    SELECT DISTINCT ON (c.sprint_id, r.row_pos) c.sprint_id, r.*
+    FROM issue_rows r JOIN cur c USING (source_path)
+),
+sprint_issues AS (
+    SELECT * FROM export_rows
+    WHERE coalesce(list_bool_or(list_transform(sprint_labels, lambda l: coalesce(contains(l, sprint_id), false))), false)
+),
+hdr AS (SELECT workbook_path, sheet, col_no, value AS header FROM sheet_cells WHERE row_no = 0),
+cells AS (
+    SELECT regexp_extract(c.workbook_path, '([^/]*)/[^/]*$', 1) AS sprint_id, c.sheet, c.row_no - 1 AS row_pos,
+           c.col_no, c.kind, c.value, h.header
+    FROM sheet_cells c LEFT JOIN hdr h USING (workbook_path, sheet, col_no)
+    WHERE c.row_no >= 1
+),
+cap_dates AS (
+    SELECT sprint_id, row_pos, DATE '1899-12-30' + CAST(floor(TRY_CAST(value AS DOUBLE)) AS INTEGER) AS day
+    FROM cells WHERE sheet = 'Assignee Sprint Time' AND header = 'Data' AND TRY_CAST(value AS DOUBLE) IS NOT NULL
+),
+bounds AS (
+    SELECT * FROM (SELECT sprint_id, arg_min(day, row_pos) AS start_date, arg_max(day, row_pos) AS end_date
+                   FROM cap_dates GROUP BY sprint_id)
+    WHERE start_date <= end_date
+),
+ov AS (
+    SELECT assignee, day,
+           CAST(regexp_extract(trim(cutoff), '^([01]?[0-9]|2[0-3]):([0-5][0-9])$', 1) AS INTEGER) * 60
+         + CAST(regexp_extract(trim(cutoff), '^([01]?[0-9]|2[0-3]):([0-5][0-9])$', 2) AS INTEGER) AS m
+    FROM cutoff_overrides
+    WHERE assignee IS NOT NULL AND regexp_full_match(trim(cutoff), '([01]?[0-9]|2[0-3]):([0-5][0-9])')
+),
+ovd AS (SELECT assignee, day, min(m) AS m FROM ov WHERE day IS NOT NULL GROUP BY ALL),
+ovs AS (SELECT assignee, min(m) AS m FROM ov WHERE day IS NULL GROUP BY ALL),
+log_cells_long AS (
+    SELECT sprint_id, row_pos, issue_key, assignee, unnest(log_cells) AS cell,
+           unnest(range(len(log_cells))) AS slot
+    FROM sprint_issues
+),
+parsed AS (
+    SELECT *, regexp_extract(cell, '(?s)^(.*);([^;]*);([^;]*);([^;]*)$', 2) AS t,
+              regexp_extract(cell, '(?s)^(.*);([^;]*);([^;]*);([^;]*)$', 4) AS sec_t,
+              regexp_matches(cell, '(?s)^(.*);([^;]*);([^;]*);([^;]*)$') AS has_fields
+    FROM log_cells_long WHERE cell IS NOT NULL AND cell <> ''
+),
+logs AS (
+    SELECT sprint_id, row_pos, issue_key, assignee, CAST(slot AS INTEGER) AS slot,
+           try_strptime(t, '%d/%m/%Y %H:%M') AS logged_at, CAST(sec_t AS BIGINT) AS seconds
+    FROM parsed
+    WHERE has_fields AND regexp_full_match(t, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}')
+      AND regexp_full_match(sec_t, '[0-9]+') AND try_strptime(t, '%d/%m/%Y %H:%M') IS NOT NULL
+),
+credited AS (
+    SELECT l.*, b.start_date, b.end_date,
+           CASE WHEN hour(l.logged_at) * 60 + minute(l.logged_at) >
+                     CASE WHEN l.assignee IS NOT NULL AND CAST(l.logged_at AS DATE) BETWEEN b.start_date AND b.end_date
+                          THEN coalesce(ovd.m, ovs.m, 720) ELSE 720 END
+                THEN CAST(l.logged_at AS DATE) ELSE CAST(l.logged_at AS DATE) - 1 END AS work_day
+    FROM logs l JOIN bounds b USING (sprint_id)
+    LEFT JOIN ovd ON ovd.assignee = l.assignee AND ovd.day = CAST(l.logged_at AS DATE)
+    LEFT JOIN ovs ON ovs.assignee = l.assignee
+),
+inside AS (SELECT * FROM credited WHERE work_day BETWEEN start_date AND end_date),
+facts AS (
+    SELECT s.sprint_id, s.row_pos, s.issue_key,
+           coalesce(translate(s.assignee, '{ACCENTED}', '{PLAIN}'), 'Time') AS assignee,
+           s.summary, s.issue_type, s.status,
+           coalesce(s.original_estimate, 0) / 3600.0 AS estimate_h,
+           coalesce(ss.seconds, 0) / 3600.0 AS sprint_spent_h,
+           coalesce(s.time_spent, 0) / 3600.0 AS total_spent_h,
+           fl.first_logged_date,
+           CASE WHEN s.sprint_labels[1] IS NOT NULL
+                THEN array_to_string(string_split(s.sprint_labels[1], ' ')[-3:], ' ') END AS origin_sprint
+    FROM sprint_issues s JOIN bounds b USING (sprint_id)
+    LEFT JOIN (SELECT sprint_id, row_pos, sum(seconds) AS seconds FROM inside GROUP BY ALL) ss USING (sprint_id, row_pos)
+    LEFT JOIN (SELECT sprint_id, row_pos, CAST(arg_min(logged_at, slot) AS DATE) AS first_logged_date
+               FROM logs GROUP BY ALL) fl USING (sprint_id, row_pos)
+),
+calendar AS (
+    SELECT sprint_id, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS day
+    FROM bounds
+),
+daily AS (
+    SELECT p.sprint_id, p.assignee, c.day, coalesce(d.seconds, 0) / 3600.0 AS hours
+    FROM (SELECT DISTINCT sprint_id, assignee FROM facts) p JOIN calendar c USING (sprint_id)
+    LEFT JOIN (SELECT sprint_id, coalesce(translate(assignee, '{ACCENTED}', '{PLAIN}'), 'Time') AS assignee,
+                      work_day AS day, sum(seconds) AS seconds
+               FROM inside GROUP BY ALL) d USING (sprint_id, assignee, day)
+)
+"""
+
+FILTER_SPRINT_SQL = REPORT_BASE + "SELECT sprint_id, source_path, row_pos, issue_key FROM sprint_issues"
+
+ORIGIN_SPRINT_SQL = (
+    REPORT_BASE
+    + """SELECT sprint_id, row_pos, issue_key,
+       CASE WHEN sprint_labels[1] IS NOT NULL
+            THEN array_to_string(string_split(sprint_labels[1], ' ')[-3:], ' ') END AS origin_sprint
+FROM sprint_issues"""
+)
+
+FIRST_LOGGED_DATE_SQL = (
+    REPORT_BASE
+    + """SELECT s.sprint_id, s.row_pos, s.issue_key, f.first_logged_date
+FROM sprint_issues s LEFT JOIN (
+    SELECT sprint_id, row_pos, CAST(arg_min(logged_at, slot) AS DATE) AS first_logged_date FROM logs GROUP BY ALL
+) f USING (sprint_id, row_pos)"""
+)
+
+CUTOFF_CALENDAR_SQL = (
+    REPORT_BASE
+    + """SELECT p.sprint_id, p.assignee, c.day, CAST(coalesce(ovd.m, ovs.m, 720) AS INTEGER) AS cutoff_min
+FROM (SELECT DISTINCT sprint_id, assignee FROM export_rows WHERE assignee IS NOT NULL) p
+JOIN calendar c USING (sprint_id)
+LEFT JOIN ovd ON ovd.assignee = p.assignee AND ovd.day = c.day
+LEFT JOIN ovs ON ovs.assignee = p.assignee"""
+)
+
+ASSIGN_WORK_DAY_SQL = (
+    REPORT_BASE + "SELECT sprint_id, row_pos, slot, issue_key, logged_at, seconds, work_day FROM credited"
+)
+
+SPRINT_WORKLOGS_SQL = (
+    REPORT_BASE + "SELECT sprint_id, row_pos, slot, issue_key, logged_at, seconds, work_day FROM inside"
+)
+
+ISSUE_DAILY_HOURS_SQL = (
+    REPORT_BASE
+    + """SELECT sprint_id, row_pos, issue_key, work_day, sum(seconds) AS seconds, sum(seconds) / 3600.0 AS hours
+FROM inside GROUP BY ALL"""
+)
+
+ISSUE_SPRINT_HOURS_SQL = (
+    REPORT_BASE + "SELECT sprint_id, row_pos, issue_key, sprint_spent_h, total_spent_h FROM facts"
+)
+
+ISSUE_FACTS_SQL = REPORT_BASE + "SELECT * FROM facts"
+
+ASSIGNEE_DAILY_HOURS_SQL = REPORT_BASE + "SELECT sprint_id, assignee, day, hours FROM daily"
+
+HOURS_SERIES_SQL = (
+    REPORT_BASE + "SELECT sprint_id, assignee, day, hours FROM daily WHERE assignee = 'Celeste Ambrosio Varanda'"
+)
+
+FOLD_ACCENTS_SQL = f"""
+SELECT assignee, translate(assignee, '{ACCENTED}', '{PLAIN}') AS folded
+FROM (SELECT DISTINCT assignee FROM issue_rows WHERE assignee IS NOT NULL)
+"""

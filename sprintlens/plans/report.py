@@ -87,9 +87,14 @@ class SprintReport:
 
     # -- work logs -----------------------------------------------------------
 
+    @cached_property
+    def credited_rows(self) -> DataFrame:
+        """Sprint issues of sprints with bounds, each carrying its credited logs."""
+        return W.with_credited_logs(self.sprint_issues, self.bounds, self.tables.cutoff_overrides)
+
     @cached_property
     def credited_logs(self) -> DataFrame:
-        return W.assign_work_day(self.sprint_issues, self.bounds, self.tables.cutoff_overrides)
+        return W.credited_logs(self.credited_rows)
 
     @cached_property
     def sprint_logs(self) -> DataFrame:
@@ -103,7 +108,7 @@ class SprintReport:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return B.issue_facts(self.sprint_issues, self.bounds, W.row_sprint_seconds(self.sprint_logs))
+        return B.issue_facts(self.credited_rows)
 
     @cached_property
     def board(self) -> DataFrame:
@@ -111,5 +116,4 @@ class SprintReport:
 
     @cached_property
     def daily_hours(self) -> DataFrame:
-        people = self.facts.select("sprint_id", "assignee").distinct()
-        return W.assignee_daily_hours(people, self.calendar, W.person_day_seconds(self.sprint_logs))
+        return W.assignee_daily_hours(W.person_day_seconds(self.credited_rows), self.calendar)

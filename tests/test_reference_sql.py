@@ -1,0 +1,32 @@
+"""Each report job against its plain-SQL restatement, on the stored tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from sprintlens.plans import jobs
+from sprintlens.plans import reference_sql as R
+from tests.compare import assert_same_rows
+
+CASES = {
+    "filter_sprint": (jobs.filter_sprint, R.FILTER_SPRINT_SQL),
+    "origin_sprint": (jobs.origin_sprint, R.ORIGIN_SPRINT_SQL),
+    "first_logged_date": (jobs.first_logged_date, R.FIRST_LOGGED_DATE_SQL),
+    "cutoff_calendar": (jobs.cutoff_calendar, R.CUTOFF_CALENDAR_SQL),
+    "assign_work_day": (jobs.assign_work_day, R.ASSIGN_WORK_DAY_SQL),
+    "sprint_worklogs": (jobs.sprint_worklogs, R.SPRINT_WORKLOGS_SQL),
+    "issue_daily_hours": (jobs.issue_daily_hours, R.ISSUE_DAILY_HOURS_SQL),
+    "issue_sprint_hours": (jobs.issue_sprint_hours, R.ISSUE_SPRINT_HOURS_SQL),
+    "issue_facts": (jobs.issue_facts, R.ISSUE_FACTS_SQL),
+    "assignee_daily_hours": (jobs.assignee_daily_hours, R.ASSIGNEE_DAILY_HOURS_SQL),
+    "hours_series": (jobs.hours_series, R.HOURS_SERIES_SQL),
+    "fold_accents": (jobs.fold_accents_map, R.FOLD_ACCENTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_sql(spark, data_root, name, scale):
+    job, sql = CASES[name]
+    tables_dir = f"{data_root}/{scale}"
+    assert_same_rows(job(spark, tables_dir), tables_dir, sql)
