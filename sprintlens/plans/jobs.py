@@ -113,3 +113,279 @@ def worklog_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.select(
         "sprint_id", "row_pos", "slot", "issue_key", "assignee", worklog_label(F.col("logged_at"), F.col("seconds")).alias("label")
     )
+
+
+# -- workbooks -----------------------------------------------------------------
+
+
+def read_planning_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbook cells as long rows with their column header."""
+    from sprintlens.sources.sheets import read_planning_sheets as read_sheets
+
+    return read_sheets(SprintReport(spark, tables_dir).tables.sheet_cells)
+
+
+def clean_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sprint's original plan: complete rows in sheet order."""
+    return SprintReport(spark, tables_dir).plan
+
+
+def clean_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours per person and capacity-sheet row; unreadable workbooks give no rows."""
+    return SprintReport(spark, tables_dir).capacity
+
+
+def sprint_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sprint start and end from the first and last dated capacity rows."""
+    return SprintReport(spark, tables_dir).bounds
+
+
+def sprint_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day of every sprint, numbered from zero."""
+    return SprintReport(spark, tables_dir).calendar
+
+
+def cumulative_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours available per person by the end of each sprint week."""
+    return SprintReport(spark, tables_dir).week_capacity
+
+
+def team_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cumulative capacity per person plus the team total."""
+    return SprintReport(spark, tables_dir).team_capacity
+
+
+# -- board ---------------------------------------------------------------------
+
+
+def sprint_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The estimate to plan against, per issue fact row."""
+    r = SprintReport(spark, tables_dir)
+    return B.sprint_estimate(r.facts, r.plan)
+
+
+def plan_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan rank and board position of every issue fact row."""
+    r = SprintReport(spark, tables_dir)
+    return B.plan_order(r.facts, r.plan)
+
+
+def task_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issues in plan order with both estimates and both spent figures."""
+    return SprintReport(spark, tables_dir).board
+
+
+def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Board rows per counted status and sprint."""
+    return B.status_counts(SprintReport(spark, tables_dir).board)
+
+
+def status_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six-node status tree per sprint."""
+    return B.status_rollup(SprintReport(spark, tables_dir).board)
+
+
+def status_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Colour tag of every board row's status."""
+    return B.status_tags(SprintReport(spark, tables_dir).board)
+
+
+def timesheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sprint and day: the weekday name and a map of hours per person."""
+    from sprintlens.operators.reports import timesheet as build
+
+    return build(SprintReport(spark, tables_dir).daily_hours)
+
+
+def issue_day_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sprint issue with its zero-filled hours for every sprint date."""
+    from sprintlens.operators.reports import issue_day_matrix as build
+
+    r = SprintReport(spark, tables_dir)
+    return build(r.facts, W.issue_daily_hours(r.sprint_logs), r.calendar)
+
+
+# -- timelines -----------------------------------------------------------------
+
+
+def resolve_assignee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full board name denoted by each plan owner's first name."""
+    return SprintReport(spark, tables_dir).resolved
+
+
+def assignee_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each resolved person's board rows, in board order and renumbered."""
+    return SprintReport(spark, tables_dir).subject_rows.select(
+        "sprint_id", "fragment", "subject_pos", "board_pos", "issue_key", "assignee"
+    )
+
+
+def task_situation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Added, Relocated or Original for each person's board rows."""
+    return SprintReport(spark, tables_dir).situated.select("sprint_id", "fragment", "board_pos", "issue_key", "situation")
+
+
+def moved_away_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks planned for a person that are no longer among their board rows."""
+    return SprintReport(spark, tables_dir).moved_away
+
+
+def spent_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spent lane of each person's timeline."""
+    return SprintReport(spark, tables_dir).spent_lane
+
+
+def estimate_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimate lane of each person's timeline, closed by the capacity total."""
+    return SprintReport(spark, tables_dir).estimate_timeline
+
+
+def timeline_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table behind each person's Gantt chart."""
+    return SprintReport(spark, tables_dir).timeline_segments
+
+
+def team_timeline_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The team-view Gantt table of each sprint."""
+    return SprintReport(spark, tables_dir).team_timeline_segments
+
+
+# -- data quality ----------------------------------------------------------------
+
+
+def duplicate_issue_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issue keys on more than one row of the same export file."""
+    from sprintlens.operators.quality import duplicate_issue_rows as check
+
+    return check(SprintReport(spark, tables_dir).tables.issue_rows)
+
+
+def double_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files whose rows were landed more than once."""
+    from sprintlens.operators.quality import double_landed_files as check
+
+    return check(SprintReport(spark, tables_dir).tables.issue_rows)
+
+
+def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assignee spellings of a current export that differ only by accents or spaces."""
+    from sprintlens.operators.quality import name_variants as check
+
+    return check(SprintReport(spark, tables_dir).export_rows)
+
+
+def plan_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan rows the report drops or cannot match to the sprint's export."""
+    from sprintlens.operators.planning import plan_rows
+    from sprintlens.operators.quality import plan_validation as check
+
+    r = SprintReport(spark, tables_dir)
+    return check(plan_rows(r.plan_cells, r.plan_headers), r.export_rows)
+
+
+def capacity_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capacity sheets breaking the weekly-capacity assumptions."""
+    from sprintlens.operators.quality import capacity_validation as check
+
+    r = SprintReport(spark, tables_dir)
+    return check(r.capacity_cells, r.capacity_headers)
+
+
+def spent_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sprint issues whose exported time spent disagrees with their listed logs."""
+    from sprintlens.operators.quality import spent_reconciliation as check
+
+    return check(SprintReport(spark, tables_dir).sprint_issues)
+
+
+def logs_outside_sprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work logged on sprint issues whose working day falls outside the sprint."""
+    from sprintlens.operators.quality import logs_outside_sprint as check
+
+    return check(SprintReport(spark, tables_dir).credited_logs)
+
+
+# -- catalog -------------------------------------------------------------------
+
+
+def list_sprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sprint folder of the file catalog."""
+    from sprintlens.sources.catalog import list_sprints as build
+
+    return build(SprintReport(spark, tables_dir).tables.export_catalog)
+
+
+def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sprint folder, the export on disk with the latest name date."""
+    from sprintlens.sources.catalog import latest_snapshot as build
+
+    return build(SprintReport(spark, tables_dir).tables.export_catalog)
+
+
+def unparsed_snapshot_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export-like catalog files without a valid snapshot date."""
+    from sprintlens.sources.catalog import unparsed_snapshot_names as build
+
+    return build(SprintReport(spark, tables_dir).tables.export_catalog)
+
+
+def landing_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sprints whose newest export on disk is not landed yet."""
+    from sprintlens.sources.catalog import landing_backlog as build
+
+    r = SprintReport(spark, tables_dir)
+    return build(r.tables.export_catalog, r.current_exports)
+
+
+# -- history and analytics -----------------------------------------------------------
+
+
+def carryover_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sprint, issues carried in from earlier sprints and on to later ones."""
+    from sprintlens.operators.history import carryover_issues as build
+
+    return build(SprintReport(spark, tables_dir).sprint_issues)
+
+
+def snapshot_scope_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scope changes between consecutive landed exports of each sprint."""
+    from sprintlens.operators.history import snapshot_scope_changes as build
+
+    return build(SprintReport(spark, tables_dir).tables.issue_rows)
+
+
+def time_to_done(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First export listing each sprint issue, and first listing it Done."""
+    from sprintlens.operators.history import time_to_done as build
+
+    return build(SprintReport(spark, tables_dir).tables.issue_rows)
+
+
+def person_sprint_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's in-sprint hours and number of sprints with hours, across all teams."""
+    from sprintlens.operators.history import person_sprint_totals as build
+
+    return build(SprintReport(spark, tables_dir).daily_hours)
+
+
+def sprint_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sprint: capacity against planned, estimated and spent hours."""
+    from sprintlens.operators.analytics import sprint_load as build
+
+    r = SprintReport(spark, tables_dir)
+    return build(r.board, r.plan, r.team_capacity)
+
+
+def estimate_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sprint and person: sprint estimate against hours spent."""
+    from sprintlens.operators.analytics import estimate_accuracy as build
+
+    return build(SprintReport(spark, tables_dir).board)
+
+
+def unplanned_work(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sprint: work added after planning and planned work never on the board."""
+    from sprintlens.operators.analytics import unplanned_work as build
+
+    r = SprintReport(spark, tables_dir)
+    return build(r.board, r.plan)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from sprintlens.operators import board as B
 from sprintlens.operators import issues as I
 from sprintlens.operators import planning as P
+from sprintlens.operators import timeline as T
 from sprintlens.operators import worklogs as W
+from sprintlens.session import materialize
 from sprintlens.sources.sheets import CAPACITY_SHEET, PLAN_SHEET, read_planning_sheets, sheet_headers
 from sprintlens.sources.tables import Tables
 
@@ -114,6 +116,79 @@ class SprintReport:
     def board(self) -> DataFrame:
         return B.task_board(self.facts, self.plan)
 
+    @cached_property
+    def shared_board(self) -> DataFrame:
+        """The board computed once and checkpointed, for jobs with many consumers of it."""
+        return materialize(self.board)
+
+    @cached_property
+    def shared_plan(self) -> DataFrame:
+        """The clean plan computed once and checkpointed, for jobs with many consumers of it."""
+        return materialize(self.plan)
+
     @cached_property
     def daily_hours(self) -> DataFrame:
         return W.assignee_daily_hours(W.person_day_seconds(self.credited_rows), self.calendar)
+
+    # -- person timelines ------------------------------------------------------
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        return T.resolve_assignee(self.shared_board, self.shared_plan)
+
+    @cached_property
+    def subject_rows(self) -> DataFrame:
+        return T.subject_rows(self.shared_board, self.resolved)
+
+    @cached_property
+    def first_names(self) -> DataFrame:
+        return T.subject_first_names(self.subject_rows, T.PERSON, "subject_pos")
+
+    @cached_property
+    def situated(self) -> DataFrame:
+        """Each person's board rows with their situation, checkpointed: both lanes read it."""
+        return materialize(T.with_situation(self.subject_rows, self.shared_plan, self.first_names, T.PERSON))
+
+    @cached_property
+    def moved_away(self) -> DataFrame:
+        return T.moved_away(self.shared_plan, self.subject_rows, self.first_names, T.PERSON)
+
+    @cached_property
+    def person_week_hours(self) -> DataFrame:
+        """Cumulative capacity of the capacity-sheet person named exactly like the fragment."""
+        return self.week_capacity.select("sprint_id", F.col("person").alias("fragment"), "week_no", "cum_hours")
+
+    @cached_property
+    def estimate_lane(self) -> DataFrame:
+        return T.estimate_lane(self.situated, self.moved_away, T.PERSON, "subject_pos")
+
+    @cached_property
+    def spent_lane(self) -> DataFrame:
+        return T.spent_lane(self.situated, T.PERSON)
+
+    @cached_property
+    def estimate_timeline(self) -> DataFrame:
+        lane = self.estimate_lane
+        subjects = self.resolved.select(*T.PERSON)
+        sizes = lane.groupBy(*T.PERSON).agg(F.count("*").alias("n"))
+        return lane.unionByName(T.total_rows(subjects, self.person_week_hours, T.PERSON, sizes))
+
+    @cached_property
+    def timeline_segments(self) -> DataFrame:
+        subjects = self.resolved.select(*T.PERSON)
+        return T.segments(self.estimate_lane, self.spent_lane, subjects, self.person_week_hours, T.PERSON)
+
+    # -- team timeline ---------------------------------------------------------------
+
+    @cached_property
+    def team_timeline_segments(self) -> DataFrame:
+        keys = T.TEAM_KEY
+        board = self.shared_board
+        rows = T.with_situation(board, self.shared_plan, None, keys)
+        first = T.subject_first_names(board, keys, "board_pos")
+        moved = T.moved_away(self.shared_plan, board, first, keys)
+        team_week = self.team_capacity.where(F.col("person") == P.TEAM).select("sprint_id", "week_no", "cum_hours")
+        subjects = board.select("sprint_id").distinct()
+        return T.segments(
+            T.estimate_lane(rows, moved, keys, "board_pos"), T.spent_lane(rows, keys), subjects, team_week, keys
+        )
