@@ -389,3 +389,105 @@ def unplanned_work(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     r = SprintReport(spark, tables_dir)
     return build(r.board, r.plan)
+
+
+# -- work-log feed ---------------------------------------------------------------
+
+
+def stream_worklog_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every work log, kept up to date from the change feed by a stream."""
+    from sprintlens.streaming import worklog_feed as S
+
+    return S.run_worklog_state(spark, S.feed_path(tables_dir))
+
+
+def stream_author_daily_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours per author and working day over the live work-log state."""
+    from sprintlens.streaming import worklog_feed as S
+
+    return S.author_daily_hours(S.run_worklog_state(spark, S.feed_path(tables_dir)))
+
+
+def stream_issue_spent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live total of logged time per issue."""
+    from sprintlens.streaming import worklog_feed as S
+
+    return S.issue_spent(S.run_worklog_state(spark, S.feed_path(tables_dir)))
+
+
+def stream_late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work-log changes recorded more than a week after the work they describe."""
+    from sprintlens.streaming import worklog_feed as S
+
+    return S.run_late_changes(spark, S.feed_path(tables_dir))
+
+
+def approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct people logging work per project and week."""
+    from sprintlens.streaming import worklog_feed as S
+
+    return S.approx_distinct_authors(S.current_logs_batch(SprintReport(spark, tables_dir).tables.worklog_feed))
+
+
+def approx_log_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of work-log durations per project."""
+    from sprintlens.streaming import worklog_feed as S
+
+    return S.approx_log_quantiles(S.current_logs_batch(SprintReport(spark, tables_dir).tables.worklog_feed))
+
+
+# -- landing and report tables ---------------------------------------------------
+
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    from sprintlens.session import checkpoint_dir
+    from sprintlens.sources.table_store import fresh_folder
+
+    return fresh_folder(spark, f"{checkpoint_dir(spark).rstrip('/')}/sprintlens-runs", name)
+
+
+def read_issue_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issue rows parsed from raw exports, each file resolved by its own header."""
+    from sprintlens.sources.exports import read_issue_exports as read
+
+    rows, _ = read(SprintReport(spark, tables_dir).tables.export_files)
+    return rows
+
+
+def land_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the raw exports not landed yet into a new landing table; return the added rows."""
+    from sprintlens.sources.landing import land_exports as land
+
+    tables = SprintReport(spark, tables_dir).tables
+    home = _run_folder(spark, "landing")
+    return land(spark, tables.export_files, f"{home}/issue_rows", f"{home}/quarantine", existing=tables.issue_rows)
+
+
+def stream_land_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the raw exports as a stream of arriving files into a new landing table."""
+    from sprintlens.sources.tables import EXPORT_FILES, table_path
+    from sprintlens.streaming.exports import stream_land_exports as land
+
+    tables = SprintReport(spark, tables_dir).tables
+    home = _run_folder(spark, "stream-landing")
+    return land(
+        spark, table_path(tables_dir, EXPORT_FILES), f"{home}/issue_rows", f"{home}/quarantine",
+        f"{home}/checkpoint", existing=tables.issue_rows,
+    )
+
+
+def compact_issue_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The issue-row table rewritten with each file row once, as a new committed version."""
+    from sprintlens.sources.landing import compact_issue_rows as compact
+    from sprintlens.sources.table_store import read_current
+
+    root = _run_folder(spark, "issue-rows")
+    compact(SprintReport(spark, tables_dir).tables.issue_rows, root)
+    return read_current(spark, root)
+
+
+def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole report job into a new report folder; returns the written board."""
+    from sprintlens.plans.report_job import load_report as run
+
+    return run(spark, tables_dir, _run_folder(spark, "report"))
