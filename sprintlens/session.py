@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,11 +32,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a shared intermediate to the checkpoint folder and read it back, cutting its lineage.
+    """Write a shared intermediate as a Parquet table in the checkpoint folder and read it back.
 
     Used where many consumers of one job read the same derived table: it is
-    computed once, and a lost executor re-reads it instead of recomputing the
-    whole chain.
+    computed once (a reliable RDD checkpoint of an unpersisted plan would
+    compute it twice), later reads prune its columns, and a lost executor
+    re-reads the files instead of recomputing the whole chain.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/sprintlens-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
