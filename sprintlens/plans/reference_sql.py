@@ -175,3 +175,153 @@ FOLD_ACCENTS_SQL = f"""
 SELECT assignee, translate(assignee, '{ACCENTED}', '{PLAIN}') AS folded
 FROM (SELECT DISTINCT assignee FROM issue_rows WHERE assignee IS NOT NULL)
 """
+
+# Plan and capacity sheets, bounds-independent.
+SHEETS_BASE = r"""
+WITH hdr AS (
+    SELECT regexp_extract(workbook_path, '([^/]*)/[^/]*$', 1) AS sprint_id, sheet, col_no, value AS header
+    FROM sheet_cells WHERE row_no = 0
+),
+cells AS (
+    SELECT regexp_extract(c.workbook_path, '([^/]*)/[^/]*$', 1) AS sprint_id, c.sheet, c.row_no - 1 AS row_pos,
+           c.col_no, c.kind, c.value
+    FROM sheet_cells c WHERE c.row_no >= 1
+),
+long AS (SELECT c.*, h.header FROM cells c LEFT JOIN hdr h USING (sprint_id, sheet, col_no)),
+plan_width AS (SELECT sprint_id, count(DISTINCT col_no) AS width FROM hdr WHERE sheet = 'Original Plan' GROUP BY ALL),
+plan_rows AS (
+    SELECT sprint_id, row_pos,
+           count(DISTINCT CASE WHEN header IS NOT NULL THEN col_no END) AS filled,
+           max(CASE WHEN header = 'Task' THEN value END) AS task,
+           max(CASE WHEN header = 'Assignee' THEN value END) AS owner,
+           max(CASE WHEN header = 'Original estimate' THEN TRY_CAST(value AS DOUBLE) END) AS estimate_h
+    FROM long WHERE sheet = 'Original Plan' GROUP BY ALL
+),
+plan_checked AS (
+    SELECT p.*, coalesce(p.filled = w.width AND p.estimate_h IS NOT NULL AND p.task IS NOT NULL
+                         AND p.owner IS NOT NULL, false) AS complete
+    FROM plan_rows p LEFT JOIN plan_width w USING (sprint_id)
+),
+plan AS (
+    SELECT sprint_id, row_number() OVER (PARTITION BY sprint_id ORDER BY row_pos) - 1 AS plan_pos,
+           task AS issue_key, owner, estimate_h
+    FROM plan_checked WHERE complete
+),
+cap AS (SELECT * FROM long WHERE sheet = 'Assignee Sprint Time'),
+person_cells AS (
+    SELECT sprint_id, row_pos, col_no, header AS person, value,
+           CASE WHEN value = '-' THEN 0.0 ELSE TRY_CAST(value AS DOUBLE) END AS hours
+    FROM cap WHERE header IS NOT NULL AND header NOT IN ('Data', 'Dia Semana')
+),
+rejected AS (SELECT DISTINCT sprint_id FROM person_cells WHERE hours IS NULL),
+cap_dates AS (
+    SELECT sprint_id, row_pos, DATE '1899-12-30' + CAST(floor(TRY_CAST(value AS DOUBLE)) AS INTEGER) AS day
+    FROM cap WHERE header = 'Data' AND TRY_CAST(value AS DOUBLE) IS NOT NULL
+),
+bounds AS (
+    SELECT * FROM (SELECT sprint_id, arg_min(day, row_pos) AS start_date, arg_max(day, row_pos) AS end_date
+                   FROM cap_dates GROUP BY sprint_id)
+    WHERE start_date <= end_date
+),
+people AS (
+    SELECT sprint_id, col_no, header AS person FROM hdr
+    WHERE sheet = 'Assignee Sprint Time' AND header NOT IN ('Data', 'Dia Semana')
+),
+capacity AS (
+    SELECT r.sprint_id, CAST(r.row_pos AS INTEGER) AS day_pos, d.day, p.person, pc.hours
+    FROM (SELECT DISTINCT sprint_id, row_pos FROM cap) r
+    JOIN people p USING (sprint_id)
+    LEFT JOIN cap_dates d ON d.sprint_id = r.sprint_id AND d.row_pos = r.row_pos
+    LEFT JOIN person_cells pc ON pc.sprint_id = r.sprint_id AND pc.row_pos = r.row_pos AND pc.col_no = p.col_no
+    WHERE r.sprint_id NOT IN (SELECT sprint_id FROM rejected)
+),
+weeks AS (
+    SELECT sprint_id, person,
+           coalesce(sum(CASE WHEN day_pos BETWEEN 0 AND 5 THEN hours END), 0.0) AS w1,
+           coalesce(sum(CASE WHEN day_pos BETWEEN 7 AND 12 THEN hours END), 0.0) AS w2,
+           coalesce(sum(CASE WHEN day_pos BETWEEN 14 AND 17 THEN hours END), 0.0) AS w3
+    FROM capacity GROUP BY ALL
+),
+cumulative AS (
+    SELECT sprint_id, person, 1 AS week_no, w1 AS cum_hours FROM weeks
+    UNION ALL SELECT sprint_id, person, 2, w1 + w2 FROM weeks
+    UNION ALL SELECT sprint_id, person, 3, w1 + w2 + w3 FROM weeks
+)
+"""
+
+CLEAN_PLAN_SQL = SHEETS_BASE + "SELECT sprint_id, CAST(plan_pos AS BIGINT) AS plan_pos, issue_key, owner, estimate_h FROM plan"
+
+CLEAN_CAPACITY_SQL = SHEETS_BASE + "SELECT sprint_id, day_pos, day, person, hours FROM capacity"
+
+SPRINT_BOUNDS_SQL = SHEETS_BASE + "SELECT sprint_id, start_date, end_date FROM bounds"
+
+SPRINT_CALENDAR_SQL = (
+    SHEETS_BASE
+    + """SELECT sprint_id, CAST(date_diff('day', start_date, day) AS INTEGER) AS day_pos, day
+FROM (SELECT sprint_id, start_date,
+             CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS day FROM bounds)"""
+)
+
+CUMULATIVE_CAPACITY_SQL = SHEETS_BASE + "SELECT sprint_id, person, CAST(week_no AS INTEGER) AS week_no, cum_hours FROM cumulative"
+
+TEAM_CAPACITY_SQL = (
+    SHEETS_BASE
+    + """SELECT sprint_id, person, CAST(week_no AS INTEGER) AS week_no, cum_hours FROM cumulative
+UNION ALL
+SELECT sprint_id, 'All', CAST(week_no AS INTEGER), sum(cum_hours) FROM cumulative GROUP BY sprint_id, week_no"""
+)
+
+LIST_SPRINTS_SQL = "SELECT DISTINCT folder AS sprint_id FROM export_catalog"
+
+# Catalog files with the date their export name carries (null when the name is not a valid export).
+_CATALOG_DATES = r"""
+WITH f AS (
+    SELECT folder AS sprint_id, path, file_name,
+           CASE WHEN regexp_full_match(file_name, 'Jira_[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}\.csv')
+                THEN try_strptime(regexp_extract(file_name, 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 1) || '/'
+                                  || regexp_extract(file_name, 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 2) || '/20'
+                                  || regexp_extract(file_name, 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 3), '%d/%m/%Y')::DATE
+           END AS snapshot_date
+    FROM export_catalog
+)
+"""
+
+LATEST_SNAPSHOT_SQL = (
+    _CATALOG_DATES
+    + """SELECT sprint_id, path, file_name, snapshot_date FROM f WHERE snapshot_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY sprint_id ORDER BY snapshot_date DESC, path) = 1"""
+)
+
+UNPARSED_SNAPSHOT_NAMES_SQL = (
+    _CATALOG_DATES
+    + """SELECT path, sprint_id AS folder, file_name FROM f
+WHERE contains(file_name, 'Jira') AND ends_with(file_name, '.csv') AND snapshot_date IS NULL"""
+)
+
+DUPLICATE_ISSUE_ROWS_SQL = """
+SELECT source_path, issue_key, count(DISTINCT row_pos) AS n_rows, min(row_pos) AS first_row_pos
+FROM issue_rows GROUP BY ALL HAVING count(DISTINCT row_pos) > 1
+"""
+
+DOUBLE_LANDED_FILES_SQL = """
+SELECT source_path, count(*) AS n_rows, count(DISTINCT row_pos) AS n_distinct, count(DISTINCT landed_at) AS n_landings
+FROM issue_rows GROUP BY ALL HAVING count(*) > count(DISTINCT row_pos)
+"""
+
+NAME_VARIANTS_SQL = (
+    REPORT_BASE
+    + """SELECT sprint_id, name, CAST(len(spellings) AS BIGINT) AS n_spellings, spellings
+FROM (SELECT sprint_id, trim(translate(assignee, '{ACCENTED}', '{PLAIN}')) AS name,
+             list_sort(list_distinct(list(assignee))) AS spellings
+      FROM export_rows WHERE assignee IS NOT NULL GROUP BY ALL)
+WHERE len(spellings) > 1""".replace("{ACCENTED}", ACCENTED).replace("{PLAIN}", PLAIN)
+)
+
+STATUS_COUNTS_SQL = (
+    REPORT_BASE
+    + """SELECT sp.sprint_id, s.status, count(f.status) AS n
+FROM (SELECT DISTINCT sprint_id FROM facts) sp
+CROSS JOIN (VALUES ('Done'), ('In Progress'), ('Review'), ('To Do')) s(status)
+LEFT JOIN facts f ON f.sprint_id = sp.sprint_id AND f.status = s.status
+GROUP BY ALL"""
+)

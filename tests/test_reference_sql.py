@@ -21,6 +21,19 @@ CASES = {
     "assignee_daily_hours": (jobs.assignee_daily_hours, R.ASSIGNEE_DAILY_HOURS_SQL),
     "hours_series": (jobs.hours_series, R.HOURS_SERIES_SQL),
     "fold_accents": (jobs.fold_accents_map, R.FOLD_ACCENTS_SQL),
+    "clean_plan": (jobs.clean_plan, R.CLEAN_PLAN_SQL),
+    "clean_capacity": (jobs.clean_capacity, R.CLEAN_CAPACITY_SQL),
+    "sprint_bounds": (jobs.sprint_bounds, R.SPRINT_BOUNDS_SQL),
+    "sprint_calendar": (jobs.sprint_calendar, R.SPRINT_CALENDAR_SQL),
+    "cumulative_capacity": (jobs.cumulative_capacity, R.CUMULATIVE_CAPACITY_SQL),
+    "team_capacity": (jobs.team_capacity, R.TEAM_CAPACITY_SQL),
+    "list_sprints": (jobs.list_sprints, R.LIST_SPRINTS_SQL),
+    "latest_snapshot": (jobs.latest_snapshot, R.LATEST_SNAPSHOT_SQL),
+    "unparsed_snapshot_names": (jobs.unparsed_snapshot_names, R.UNPARSED_SNAPSHOT_NAMES_SQL),
+    "duplicate_issue_rows": (jobs.duplicate_issue_rows, R.DUPLICATE_ISSUE_ROWS_SQL),
+    "double_landed_files": (jobs.double_landed_files, R.DOUBLE_LANDED_FILES_SQL),
+    "name_variants": (jobs.name_variants, R.NAME_VARIANTS_SQL),
+    "status_counts": (jobs.status_counts, R.STATUS_COUNTS_SQL),
 }
 
 
