@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sprintlens.functions.dates import export_name_date, file_name, folder_of
 from sprintlens.functions.text import last_words
 from sprintlens.functions.worklog_cell import parse_cells
+from sprintlens.session import spread
 
 
 def export_files_of(paths: DataFrame, path_col: str = "source_path") -> DataFrame:
@@ -57,19 +58,37 @@ def current_exports(issue_rows: DataFrame) -> DataFrame:
     return latest_per_sprint(export_files_of(issue_rows.select("source_path").distinct()))
 
 
+def replayed_files(issue_rows: DataFrame) -> DataFrame:
+    """Paths of files with some row position on more than one landed row.
+
+    Reads only two narrow columns; the result is one row per such file.
+    """
+    return (
+        issue_rows.groupBy("source_path")
+        .agg((F.count("*") > F.count_distinct("row_pos")).alias("_repeats"))
+        .where("_repeats")
+        .select("source_path")
+    )
+
+
+def drop_replayed_rows(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Each file row once. Only rows of files that were landed more than once are shuffled
+    for de-duplication; all other rows pass through without any exchange."""
+    repeated = replayed_files(rows)
+    clean = rows.join(repeated, "source_path", "left_anti")
+    replayed = rows.join(repeated, "source_path", "left_semi").dropDuplicates(key)
+    return clean.unionByName(replayed)
+
+
 def unique_file_rows(issue_rows: DataFrame) -> DataFrame:
     """Each ``(source_path, row_pos)`` once, whatever number of times its file was landed."""
-    return issue_rows.dropDuplicates(["source_path", "row_pos"])
+    return drop_replayed_rows(issue_rows, ["source_path", "row_pos"])
 
 
 def current_export_rows(issue_rows: DataFrame) -> DataFrame:
-    """All rows of each sprint's current export, each file row once, tagged with ``sprint_id``.
-
-    The duplicate removal is keyed by ``(sprint_id, row_pos)`` so that later
-    per-row aggregations and joins on that key reuse its partitioning.
-    """
+    """All rows of each sprint's current export, each file row once, tagged with ``sprint_id``."""
     current = current_exports(issue_rows).select("sprint_id", "source_path")
-    return issue_rows.join(current, "source_path").dropDuplicates(["sprint_id", "row_pos"])
+    return drop_replayed_rows(spread(issue_rows.join(current, "source_path")), ["sprint_id", "row_pos"])
 
 
 def mentions_sprint(labels: Column, sprint: Column) -> Column:

@@ -25,13 +25,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 class Tables:
     """The input tables of one storage folder, read lazily."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.frames = dict(frames or {})
 
     def read(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
         return read_table(self.spark, self.tables_dir, name)
 
+    def with_frames(self, **frames: DataFrame) -> "Tables":
+        """The same tables with some replaced by given DataFrames (e.g. a filtered subset)."""
+        return Tables(self.spark, self.tables_dir, {**self.frames, **frames})
+
     @property
     def issue_rows(self) -> DataFrame:
         return self.read(ISSUE_ROWS)
