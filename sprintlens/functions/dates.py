@@ -60,7 +60,7 @@ def sheet_serial_date(value: Column | str) -> Column:
 
 def clock_minutes(text: Column | str) -> Column:
     """Minutes after midnight of an ``H:MM``/``HH:MM`` text; null when malformed."""
-    t = F.trim(_col(text))
+    t = _col(text)
     hours = F.regexp_extract(t, CLOCK_PATTERN, 1)
     minutes = F.regexp_extract(t, CLOCK_PATTERN, 2)
     return F.when(t.rlike(CLOCK_PATTERN), hours.cast("int") * 60 + minutes.cast("int"))

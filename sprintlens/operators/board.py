@@ -84,20 +84,24 @@ def plan_by_key(plan: DataFrame) -> DataFrame:
     )
 
 
-def with_plan(facts: DataFrame, plan: DataFrame) -> DataFrame:
+def with_plan(facts: DataFrame, plan: DataFrame, unplanned: str = "first") -> DataFrame:
     """Facts with the plan's estimate and the plan rank of each row.
 
     Only the first row of a key (lowest ``row_pos``) takes the key's last plan
-    position; every other row, planned or not, ranks 0.
+    position. With ``unplanned="first"`` every other row, planned or not,
+    ranks 0 and so ties with the first planned row; with ``"last"`` rows
+    without a plan position rank after every planned one.
     """
+    if unplanned not in ("first", "last"):
+        raise ValueError("unplanned must be 'first' or 'last'")
     first_row = F.min("row_pos").over(Window.partitionBy("sprint_id", "issue_key"))
     joined = facts.join(plan_by_key(plan), ["sprint_id", "issue_key"], "left")
+    planned_pos = F.when(F.col("row_pos") == first_row, F.col("last_plan_pos"))
+    rest = F.lit(0) if unplanned == "first" else F.lit(2**62)
     return joined.withColumns(
         {
             "sprint_estimate_h": F.coalesce("plan_estimate_h", "estimate_h"),
-            "plan_rank": F.when(F.col("row_pos") == first_row, F.coalesce("last_plan_pos", F.lit(0))).otherwise(
-                F.lit(0)
-            ).cast("bigint"),
+            "plan_rank": F.coalesce(planned_pos, rest).cast("bigint"),
         }
     )
 
@@ -117,13 +121,15 @@ def with_board_pos(ranked: DataFrame) -> DataFrame:
     return ranked.withColumn("board_pos", (F.row_number().over(order) - 1).cast("bigint"))
 
 
-def plan_order(facts: DataFrame, plan: DataFrame) -> DataFrame:
-    return with_board_pos(with_plan(facts, plan)).select("sprint_id", "row_pos", "issue_key", "plan_rank", "board_pos")
+def plan_order(facts: DataFrame, plan: DataFrame, unplanned: str = "first") -> DataFrame:
+    return with_board_pos(with_plan(facts, plan, unplanned)).select(
+        "sprint_id", "row_pos", "issue_key", "plan_rank", "board_pos"
+    )
 
 
-def task_board(facts: DataFrame, plan: DataFrame) -> DataFrame:
+def task_board(facts: DataFrame, plan: DataFrame, unplanned: str = "first") -> DataFrame:
     """Facts in plan order with the sprint estimate: one board row per fact row."""
-    return with_board_pos(with_plan(facts, plan)).select(*BOARD_COLUMNS)
+    return with_board_pos(with_plan(facts, plan, unplanned)).select(*BOARD_COLUMNS)
 
 
 def status_counts(board: DataFrame, statuses=COUNTED_STATUSES) -> DataFrame:
@@ -164,5 +170,17 @@ def status_tag(status: Column, rules=STATUS_COLOURS, default: str = "") -> Colum
     return F.coalesce(tag, F.lit(default))
 
 
+def tag_by_pattern(df: DataFrame, column: str, rules, default: str = "", out: str = "tag") -> DataFrame:
+    """Tag rows by the first regular expression of an ordered ``(pattern, tag)`` list that matches.
+
+    A null value or no match gives ``default``.
+    """
+    value = F.col(column)
+    tag = F.lit(default)
+    for pattern, name in reversed(list(rules)):
+        tag = F.when(value.rlike(pattern), F.lit(name)).otherwise(tag)
+    return df.withColumn(out, F.coalesce(tag, F.lit(default)))
+
+
 def status_tags(board: DataFrame) -> DataFrame:
     return board.select("sprint_id", "board_pos", "status", status_tag(F.col("status")).alias("tag"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from sprintlens.functions.dates import export_name_date, file_name, folder_of
 from sprintlens.functions.text import last_words
 from sprintlens.functions.worklog_cell import parse_cells
-from sprintlens.session import spread
 
 
 def export_files_of(paths: DataFrame, path_col: str = "source_path") -> DataFrame:
@@ -88,17 +87,27 @@ def unique_file_rows(issue_rows: DataFrame) -> DataFrame:
 def current_export_rows(issue_rows: DataFrame) -> DataFrame:
     """All rows of each sprint's current export, each file row once, tagged with ``sprint_id``."""
     current = current_exports(issue_rows).select("sprint_id", "source_path")
-    return drop_replayed_rows(spread(issue_rows.join(current, "source_path")), ["sprint_id", "row_pos"])
+    return drop_replayed_rows(issue_rows.join(current, "source_path"), ["sprint_id", "row_pos"])
 
 
-def mentions_sprint(labels: Column, sprint: Column) -> Column:
-    """True when a non-null label contains the sprint name (case-sensitive substring)."""
-    return F.coalesce(F.exists(labels, lambda label: F.coalesce(label.contains(sprint), F.lit(False))), F.lit(False))
+def mentions_sprint(labels: Column, sprint: Column, match: str = "contains") -> Column:
+    """True when a non-null label mentions the sprint name.
+
+    ``match="contains"`` tests for a case-sensitive substring, so ``X Sprint 1``
+    also matches ``X Sprint 10``; ``match="exact"`` wants the label to equal it.
+    """
+    if match not in ("contains", "exact"):
+        raise ValueError("match must be 'contains' or 'exact'")
+
+    def hit(label: Column) -> Column:
+        return label.contains(sprint) if match == "contains" else label == sprint
+
+    return F.coalesce(F.exists(labels, lambda label: F.coalesce(hit(label), F.lit(False))), F.lit(False))
 
 
-def filter_sprint(export_rows: DataFrame) -> DataFrame:
+def filter_sprint(export_rows: DataFrame, match: str = "contains") -> DataFrame:
     """Rows of a current export whose sprint labels mention the sprint: the sprint issues."""
-    return export_rows.where(mentions_sprint(F.col("sprint_labels"), F.col("sprint_id")))
+    return export_rows.where(mentions_sprint(F.col("sprint_labels"), F.col("sprint_id"), match))
 
 
 def origin_sprint(labels: Column | str) -> Column:

@@ -78,9 +78,17 @@ def with_situation(rows: DataFrame, plan: DataFrame, first_names: DataFrame | No
     return out.withColumn("situation", situation.otherwise(F.lit(ORIGINAL))).drop("_planned", "_owned")
 
 
-def moved_away(plan: DataFrame, rows: DataFrame, first_names: DataFrame, keys: list[str]) -> DataFrame:
-    """Plan rows owned by the subject's first name whose key is on none of the subject's rows."""
-    owned = plan.join(first_names.withColumnRenamed("first_name", "owner"), ["sprint_id", "owner"])
+def moved_away(
+    plan: DataFrame, rows: DataFrame, first_names: DataFrame | None, keys: list[str]
+) -> DataFrame:
+    """Plan rows owned by the subject's first name whose key is on none of the subject's rows.
+
+    With ``first_names`` None (team view, every owner), plan rows of all owners are considered.
+    """
+    if first_names is None:
+        owned = plan.join(rows.select(*keys).distinct(), keys)
+    else:
+        owned = plan.join(first_names.withColumnRenamed("first_name", "owner"), ["sprint_id", "owner"])
     present = rows.select(*keys, "issue_key").distinct()
     return owned.join(present, [*keys, "issue_key"], "left_anti").select(
         *keys,

@@ -54,10 +54,10 @@ bounds AS (
 ),
 ov AS (
     SELECT assignee, day,
-           CAST(regexp_extract(trim(cutoff), '^([01]?[0-9]|2[0-3]):([0-5][0-9])$', 1) AS INTEGER) * 60
-         + CAST(regexp_extract(trim(cutoff), '^([01]?[0-9]|2[0-3]):([0-5][0-9])$', 2) AS INTEGER) AS m
+           CAST(regexp_extract(cutoff, '^([01]?[0-9]|2[0-3]):([0-5][0-9])$', 1) AS INTEGER) * 60
+         + CAST(regexp_extract(cutoff, '^([01]?[0-9]|2[0-3]):([0-5][0-9])$', 2) AS INTEGER) AS m
     FROM cutoff_overrides
-    WHERE assignee IS NOT NULL AND regexp_full_match(trim(cutoff), '([01]?[0-9]|2[0-3]):([0-5][0-9])')
+    WHERE assignee IS NOT NULL AND regexp_full_match(cutoff, '([01]?[0-9]|2[0-3]):([0-5][0-9])')
 ),
 ovd AS (SELECT assignee, day, min(m) AS m FROM ov WHERE day IS NOT NULL GROUP BY ALL),
 ovs AS (SELECT assignee, min(m) AS m FROM ov WHERE day IS NULL GROUP BY ALL),

@@ -44,15 +44,3 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core work: round-robin repartition when ``df`` arrives in fewer partitions
-    than the session's parallelism (a table stored in a few large files), else leave it.
-
-    The partition count comes from planning (file splits), so the check runs no job;
-    on a cluster reading many files it is a no-op and adds no shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

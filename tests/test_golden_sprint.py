@@ -135,3 +135,23 @@ def test_segments_touch_end_to_end(spark, tables):
             parts = sorted((r.seq, r.start_h, r.duration_h) for r in seg if r.lane == lane and r.fragment == frag)
             for (_, s0, d0), (_, s1, _) in zip(parts, parts[1:]):
                 assert s1 == pytest.approx(s0 + d0)
+
+
+def test_exact_sprint_match_and_unplanned_last(spark, tables):
+    from sprintlens.operators import board as B
+    from sprintlens.operators import issues as I
+    from sprintlens.plans.report import SprintReport
+
+    report = SprintReport(spark, tables)
+    exact = {r.issue_key for r in I.filter_sprint(report.export_rows, match="exact").collect()}
+    assert exact == {"AB-2", "AB-3", "AB-4", "AB-5"}  # AB-6 (AB Sprint 20) only matches as a substring
+    order = [r.issue_key for r in B.task_board(report.facts, report.plan, unplanned="last").orderBy("board_pos").collect()]
+    assert order == ["AB-2", "AB-1", "AB-3", "AB-4", "AB-5", "AB-6"]
+
+
+def test_regex_tags(spark):
+    from sprintlens.operators.board import tag_by_pattern
+
+    df = spark.createDataFrame([("Done",), ("In Review",), (None,), ("To Do",)], "status string")
+    tagged = tag_by_pattern(df, "status", [("^Done$", "green"), ("Review", "blue")], default="none")
+    assert [r.tag for r in tagged.collect()] == ["green", "blue", "none", "none"]
