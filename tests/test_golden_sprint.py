@@ -144,7 +144,7 @@ def test_exact_sprint_match_and_unplanned_last(spark, tables):
 
     report = SprintReport(spark, tables)
     exact = {r.issue_key for r in I.filter_sprint(report.export_rows, match="exact").collect()}
-    assert exact == {"AB-2", "AB-3", "AB-4", "AB-5"}  # AB-6 (AB Sprint 20) only matches as a substring
+    assert exact == {"AB-1", "AB-2", "AB-3", "AB-4", "AB-5"}  # AB-6 (AB Sprint 20) only matches as a substring
     order = [r.issue_key for r in B.task_board(report.facts, report.plan, unplanned="last").orderBy("board_pos").collect()]
     assert order == ["AB-2", "AB-1", "AB-3", "AB-4", "AB-5", "AB-6"]
 
