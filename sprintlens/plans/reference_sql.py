@@ -325,3 +325,108 @@ CROSS JOIN (VALUES ('Done'), ('In Progress'), ('Review'), ('To Do')) s(status)
 LEFT JOIN facts f ON f.sprint_id = sp.sprint_id AND f.status = s.status
 GROUP BY ALL"""
 )
+
+# The plan and the task board, on top of REPORT_BASE.
+BOARD_CTES = r""",
+plan_hdr AS (
+    SELECT regexp_extract(workbook_path, '([^/]*)/[^/]*$', 1) AS sprint_id, col_no
+    FROM sheet_cells WHERE row_no = 0 AND sheet = 'Original Plan'
+),
+plan_width AS (SELECT sprint_id, count(DISTINCT col_no) AS width FROM plan_hdr GROUP BY ALL),
+plan_rows AS (
+    SELECT sprint_id, row_pos,
+           count(DISTINCT CASE WHEN header IS NOT NULL THEN col_no END) AS filled,
+           max(CASE WHEN header = 'Task' THEN value END) AS task,
+           max(CASE WHEN header = 'Assignee' THEN value END) AS owner,
+           max(CASE WHEN header = 'Original estimate' THEN TRY_CAST(value AS DOUBLE) END) AS estimate_h
+    FROM cells WHERE sheet = 'Original Plan' GROUP BY ALL
+),
+plan AS (
+    SELECT p.sprint_id, row_number() OVER (PARTITION BY p.sprint_id ORDER BY p.row_pos) - 1 AS plan_pos,
+           p.task AS issue_key, p.owner, p.estimate_h
+    FROM plan_rows p LEFT JOIN plan_width w USING (sprint_id)
+    WHERE p.filled = w.width AND p.estimate_h IS NOT NULL AND p.task IS NOT NULL AND p.owner IS NOT NULL
+),
+plan_key AS (
+    SELECT sprint_id, issue_key, arg_min(estimate_h, plan_pos) AS plan_estimate_h, max(plan_pos) AS last_plan_pos
+    FROM plan GROUP BY ALL
+),
+ranked AS (
+    SELECT f.*, coalesce(pk.plan_estimate_h, f.estimate_h) AS sprint_estimate_h,
+           CASE WHEN f.row_pos = min(f.row_pos) OVER (PARTITION BY f.sprint_id, f.issue_key)
+                THEN coalesce(pk.last_plan_pos, 0) ELSE 0 END AS plan_rank
+    FROM facts f LEFT JOIN plan_key pk USING (sprint_id, issue_key)
+),
+board AS (
+    SELECT *, row_number() OVER (PARTITION BY sprint_id ORDER BY plan_rank, row_pos) - 1 AS board_pos FROM ranked
+)
+"""
+
+TASK_BOARD_SQL = (
+    REPORT_BASE
+    + BOARD_CTES
+    + """SELECT sprint_id, CAST(board_pos AS BIGINT) AS board_pos, row_pos, assignee, summary, issue_key, issue_type,
+       status, estimate_h, sprint_estimate_h, sprint_spent_h, total_spent_h, first_logged_date, origin_sprint
+FROM board"""
+)
+
+PLAN_ORDER_SQL = (
+    REPORT_BASE
+    + BOARD_CTES
+    + "SELECT sprint_id, row_pos, issue_key, CAST(plan_rank AS BIGINT) AS plan_rank, CAST(board_pos AS BIGINT) AS board_pos FROM board"
+)
+
+SPRINT_ESTIMATE_SQL = (
+    REPORT_BASE + BOARD_CTES + "SELECT sprint_id, row_pos, issue_key, estimate_h, sprint_estimate_h FROM board"
+)
+
+STATUS_ROLLUP_SQL = (
+    REPORT_BASE
+    + BOARD_CTES
+    + """, counts AS (
+    SELECT sprint_id,
+           count(*) FILTER (status = 'Done') AS d, count(*) FILTER (status = 'In Progress') AS p,
+           count(*) FILTER (status = 'Review') AS r, count(*) FILTER (status = 'To Do') AS t
+    FROM board GROUP BY ALL
+)
+SELECT sprint_id, sprint_id || ' - N° tasks' AS label, NULL AS parent, d + p + r + t AS n, CAST(NULL AS DOUBLE) AS share_of_parent FROM counts
+UNION ALL SELECT sprint_id, 'Done', sprint_id || ' - N° tasks', d, CASE WHEN d + p + r + t > 0 THEN d / (d + p + r + t) END FROM counts
+UNION ALL SELECT sprint_id, 'Not Done', sprint_id || ' - N° tasks', p + r + t, CASE WHEN d + p + r + t > 0 THEN (p + r + t) / (d + p + r + t) END FROM counts
+UNION ALL SELECT sprint_id, 'In Progress', 'Not Done', p, CASE WHEN p + r + t > 0 THEN p / (p + r + t) END FROM counts
+UNION ALL SELECT sprint_id, 'Review', 'Not Done', r, CASE WHEN p + r + t > 0 THEN r / (p + r + t) END FROM counts
+UNION ALL SELECT sprint_id, 'To Do', 'Not Done', t, CASE WHEN p + r + t > 0 THEN t / (p + r + t) END FROM counts"""
+)
+
+STATUS_TAGS_SQL = (
+    REPORT_BASE
+    + BOARD_CTES
+    + """SELECT sprint_id, CAST(board_pos AS BIGINT) AS board_pos, status,
+       CASE WHEN contains(status, 'Done') THEN 'forestgreen' WHEN contains(status, 'Review') THEN 'lightblue'
+            WHEN contains(status, 'In Progress') THEN 'royalblue' ELSE '' END AS tag
+FROM board"""
+)
+
+ESTIMATE_ACCURACY_SQL = (
+    REPORT_BASE
+    + BOARD_CTES
+    + """SELECT sprint_id, assignee, count(*) AS n_tasks, sum(sprint_estimate_h) AS estimate_h, sum(sprint_spent_h) AS spent_h,
+       CASE WHEN sum(sprint_estimate_h) <> 0 THEN sum(sprint_spent_h) / sum(sprint_estimate_h) END AS ratio
+FROM board GROUP BY ALL"""
+)
+
+UNPLANNED_WORK_SQL = (
+    REPORT_BASE
+    + BOARD_CTES
+    + """, flagged AS (
+    SELECT b.*, b.issue_key IN (SELECT issue_key FROM plan p WHERE p.sprint_id = b.sprint_id) AS planned FROM board b
+), missing AS (
+    SELECT sprint_id, count(*) AS n_missing FROM (SELECT DISTINCT sprint_id, issue_key FROM plan WHERE issue_key <> 'Review') k
+    WHERE NOT EXISTS (SELECT 1 FROM board b WHERE b.sprint_id = k.sprint_id AND b.issue_key = k.issue_key)
+    GROUP BY ALL
+)
+SELECT f.sprint_id, count(*) FILTER (NOT planned) AS n_added, count(*) FILTER (planned) AS n_planned,
+       coalesce(sum(sprint_spent_h) FILTER (NOT planned), 0.0) AS added_spent_h,
+       coalesce(sum(sprint_spent_h) FILTER (planned), 0.0) AS planned_spent_h,
+       CAST(coalesce(any_value(m.n_missing), 0) AS BIGINT) AS n_missing
+FROM flagged f LEFT JOIN missing m USING (sprint_id) GROUP BY f.sprint_id"""
+)

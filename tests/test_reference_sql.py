@@ -34,6 +34,13 @@ CASES = {
     "double_landed_files": (jobs.double_landed_files, R.DOUBLE_LANDED_FILES_SQL),
     "name_variants": (jobs.name_variants, R.NAME_VARIANTS_SQL),
     "status_counts": (jobs.status_counts, R.STATUS_COUNTS_SQL),
+    "task_board": (jobs.task_board, R.TASK_BOARD_SQL),
+    "plan_order": (jobs.plan_order, R.PLAN_ORDER_SQL),
+    "sprint_estimate": (jobs.sprint_estimate, R.SPRINT_ESTIMATE_SQL),
+    "status_rollup": (jobs.status_rollup, R.STATUS_ROLLUP_SQL),
+    "status_tags": (jobs.status_tags, R.STATUS_TAGS_SQL),
+    "estimate_accuracy": (jobs.estimate_accuracy, R.ESTIMATE_ACCURACY_SQL),
+    "unplanned_work": (jobs.unplanned_work, R.UNPLANNED_WORK_SQL),
 }
 
 
