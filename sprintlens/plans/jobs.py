@@ -49,7 +49,9 @@ def explode_worklogs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def malformed_worklogs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-empty work-log cell that cannot be parsed."""
     rows = I.unique_file_rows(SprintReport(spark, tables_dir).tables.issue_rows)
-    return I.malformed_worklogs(rows, ["source_path", "row_pos", "issue_key"])
+    return I.malformed_worklogs(rows, ["source_path", "row_pos", "issue_key"]).select(
+        "source_path", "row_pos", "slot", "issue_key", "cell"
+    )
 
 
 def fold_accents_map(spark: SparkSession, tables_dir: str) -> DataFrame:

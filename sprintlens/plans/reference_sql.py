@@ -430,3 +430,119 @@ SELECT f.sprint_id, count(*) FILTER (NOT planned) AS n_added, count(*) FILTER (p
        CAST(coalesce(any_value(m.n_missing), 0) AS BIGINT) AS n_missing
 FROM flagged f LEFT JOIN missing m USING (sprint_id) GROUP BY f.sprint_id"""
 )
+
+# Every non-empty log cell of every landed file row (each row once), with its parse.
+_ALL_CELLS = r"""
+WITH u AS (SELECT DISTINCT ON (source_path, row_pos) * FROM issue_rows),
+l AS (SELECT source_path, row_pos, issue_key, unnest(log_cells) AS cell, unnest(range(len(log_cells))) AS slot FROM u),
+p AS (
+    SELECT *, regexp_matches(cell, '(?s)^(.*);([^;]*);([^;]*);([^;]*)$') AS has_fields,
+           regexp_extract(cell, '(?s)^(.*);([^;]*);([^;]*);([^;]*)$', 1) AS comment,
+           regexp_extract(cell, '(?s)^(.*);([^;]*);([^;]*);([^;]*)$', 2) AS t,
+           regexp_extract(cell, '(?s)^(.*);([^;]*);([^;]*);([^;]*)$', 3) AS author,
+           regexp_extract(cell, '(?s)^(.*);([^;]*);([^;]*);([^;]*)$', 4) AS sec_t
+    FROM l WHERE cell IS NOT NULL AND cell <> ''
+),
+v AS (
+    SELECT *, has_fields AND regexp_full_match(t, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+              AND try_strptime(t, '%d/%m/%Y %H:%M') IS NOT NULL AND regexp_full_match(sec_t, '[0-9]+') AS valid
+    FROM p
+)
+"""
+
+EXPLODE_WORKLOGS_SQL = (
+    _ALL_CELLS
+    + """SELECT source_path, row_pos, CAST(slot AS INTEGER) AS slot, issue_key, comment,
+       try_strptime(t, '%d/%m/%Y %H:%M') AS logged_at, author, CAST(sec_t AS BIGINT) AS seconds
+FROM v WHERE valid"""
+)
+
+MALFORMED_WORKLOGS_SQL = _ALL_CELLS + "SELECT source_path, row_pos, CAST(slot AS INTEGER) AS slot, issue_key, cell FROM v WHERE NOT valid"
+
+READ_PLANNING_SHEETS_SQL = r"""
+SELECT regexp_extract(c.workbook_path, '([^/]*)/[^/]*$', 1) AS sprint_id, c.sheet, CAST(c.row_no - 1 AS INTEGER) AS row_pos,
+       c.col_no, h.value AS header, c.kind, c.value
+FROM sheet_cells c
+LEFT JOIN (SELECT workbook_path, sheet, col_no, value FROM sheet_cells WHERE row_no = 0) h USING (workbook_path, sheet, col_no)
+WHERE c.row_no >= 1
+"""
+
+LOGS_OUTSIDE_SPRINT_SQL = (
+    REPORT_BASE
+    + """SELECT sprint_id, coalesce(translate(assignee, '{ACCENTED}', '{PLAIN}'), 'Time') AS assignee,
+       count(*) FILTER (work_day < start_date) AS n_before,
+       coalesce(sum(seconds) FILTER (work_day < start_date), 0) / 3600.0 AS hours_before,
+       count(*) FILTER (work_day > end_date) AS n_after,
+       coalesce(sum(seconds) FILTER (work_day > end_date), 0) / 3600.0 AS hours_after
+FROM credited GROUP BY ALL
+HAVING count(*) FILTER (work_day < start_date OR work_day > end_date) > 0""".replace("{ACCENTED}", ACCENTED).replace("{PLAIN}", PLAIN)
+)
+
+# Landed exports with a valid name date, and their rows that belong to the sprint by the label rule.
+_SNAPSHOT_ROWS = r"""
+WITH files AS (
+    SELECT DISTINCT source_path, regexp_extract(source_path, '([^/]*)/[^/]*$', 1) AS sprint_id,
+           regexp_extract(source_path, '([^/]*)$', 1) AS fname
+    FROM issue_rows
+),
+exports AS (
+    SELECT sprint_id, source_path,
+           try_strptime(regexp_extract(fname, 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 1) || '/'
+                        || regexp_extract(fname, 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 2) || '/20'
+                        || regexp_extract(fname, 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 3), '%d/%m/%Y')::DATE AS snapshot_date
+    FROM files WHERE regexp_full_match(fname, 'Jira_[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}\.csv')
+),
+belonging AS (
+    SELECT e.sprint_id, e.snapshot_date, r.*
+    FROM issue_rows r JOIN exports e USING (source_path)
+    WHERE e.snapshot_date IS NOT NULL
+      AND coalesce(list_bool_or(list_transform(r.sprint_labels, lambda l: coalesce(contains(l, e.sprint_id), false))), false)
+)
+"""
+
+TIME_TO_DONE_SQL = (
+    _SNAPSHOT_ROWS
+    + """SELECT sprint_id, issue_key, min(snapshot_date) AS first_seen,
+       min(snapshot_date) FILTER (status = 'Done') AS first_done,
+       CAST(date_diff('day', min(snapshot_date), min(snapshot_date) FILTER (status = 'Done')) AS INTEGER) AS days_to_done
+FROM belonging GROUP BY ALL"""
+)
+
+PERSON_SPRINT_TOTALS_SQL = (
+    REPORT_BASE
+    + """SELECT assignee, count(*) FILTER (h > 0) AS n_sprints, sum(h) AS total_hours, max(m) AS max_day_hours
+FROM (SELECT assignee, sprint_id, sum(hours) AS h, max(hours) AS m FROM daily GROUP BY ALL) GROUP BY ALL"""
+)
+
+# Current work-log state: per log its change with the greatest (recorded_at, change_id), unless a deletion.
+_WORKLOG_STATE = """
+WITH latest AS (
+    SELECT * FROM worklog_feed
+    QUALIFY row_number() OVER (PARTITION BY worklog_id ORDER BY recorded_at DESC, change_id DESC) = 1
+),
+state AS (SELECT * FROM latest WHERE action <> 'deleted')
+"""
+
+STREAM_WORKLOG_STATE_SQL = (
+    _WORKLOG_STATE + "SELECT worklog_id, change_id, issue_key, author, started, seconds, comment, recorded_at FROM state"
+)
+
+STREAM_ISSUE_SPENT_SQL = (
+    _WORKLOG_STATE
+    + """SELECT issue_key, count(*) AS n_logs, sum(seconds) AS seconds, min(started) AS first_started, max(started) AS last_started
+FROM state GROUP BY ALL"""
+)
+
+STREAM_AUTHOR_DAILY_HOURS_SQL = (
+    _WORKLOG_STATE
+    + """SELECT author, CASE WHEN hour(started) * 60 + minute(started) > 720 THEN CAST(started AS DATE)
+                    ELSE CAST(started AS DATE) - 1 END AS work_day,
+       count(*) AS n_logs, sum(seconds) AS seconds, sum(seconds) / 3600.0 AS hours
+FROM state GROUP BY ALL"""
+)
+
+STREAM_LATE_CHANGES_SQL = """
+SELECT DISTINCT change_id, worklog_id, issue_key, action, author, started, recorded_at,
+       CAST(floor(date_diff('second', started, recorded_at) / 86400) AS INTEGER) AS lag_days
+FROM worklog_feed WHERE recorded_at > started + INTERVAL 7 DAY
+"""

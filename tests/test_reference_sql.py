@@ -41,6 +41,16 @@ CASES = {
     "status_tags": (jobs.status_tags, R.STATUS_TAGS_SQL),
     "estimate_accuracy": (jobs.estimate_accuracy, R.ESTIMATE_ACCURACY_SQL),
     "unplanned_work": (jobs.unplanned_work, R.UNPLANNED_WORK_SQL),
+    "explode_worklogs": (jobs.explode_worklogs, R.EXPLODE_WORKLOGS_SQL),
+    "malformed_worklogs": (jobs.malformed_worklogs, R.MALFORMED_WORKLOGS_SQL),
+    "read_planning_sheets": (jobs.read_planning_sheets, R.READ_PLANNING_SHEETS_SQL),
+    "logs_outside_sprint": (jobs.logs_outside_sprint, R.LOGS_OUTSIDE_SPRINT_SQL),
+    "time_to_done": (jobs.time_to_done, R.TIME_TO_DONE_SQL),
+    "person_sprint_totals": (jobs.person_sprint_totals, R.PERSON_SPRINT_TOTALS_SQL),
+    "stream_worklog_state": (jobs.stream_worklog_state, R.STREAM_WORKLOG_STATE_SQL),
+    "stream_issue_spent": (jobs.stream_issue_spent, R.STREAM_ISSUE_SPENT_SQL),
+    "stream_author_daily_hours": (jobs.stream_author_daily_hours, R.STREAM_AUTHOR_DAILY_HOURS_SQL),
+    "stream_late_changes": (jobs.stream_late_changes, R.STREAM_LATE_CHANGES_SQL),
 }
 
 
