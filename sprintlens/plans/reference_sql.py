@@ -546,3 +546,105 @@ SELECT DISTINCT change_id, worklog_id, issue_key, action, author, started, recor
        CAST(floor(date_diff('second', started, recorded_at) / 86400) AS INTEGER) AS lag_days
 FROM worklog_feed WHERE recorded_at > started + INTERVAL 7 DAY
 """
+
+# Person timelines on top of REPORT_BASE + BOARD_CTES.
+TIMELINE_CTES = r""",
+owners AS (SELECT DISTINCT sprint_id, owner AS fragment FROM plan),
+names AS (SELECT DISTINCT sprint_id, assignee FROM board),
+resolved AS (
+    SELECT o.sprint_id, o.fragment, min(n.assignee) AS full_name
+    FROM owners o JOIN names n ON n.sprint_id = o.sprint_id AND contains(n.assignee, o.fragment)
+    GROUP BY ALL
+),
+subj AS (
+    SELECT r.fragment, b.*,
+           row_number() OVER (PARTITION BY r.sprint_id, r.fragment ORDER BY b.board_pos) - 1 AS subject_pos
+    FROM resolved r JOIN board b ON b.sprint_id = r.sprint_id AND contains(b.assignee, r.full_name)
+),
+first_names AS (
+    SELECT sprint_id, fragment, split_part(arg_min(assignee, subject_pos), ' ', 1) AS first_name FROM subj GROUP BY ALL
+),
+situated AS (
+    SELECT s.*, CASE
+        WHEN NOT EXISTS (SELECT 1 FROM plan p WHERE p.sprint_id = s.sprint_id AND p.issue_key = s.issue_key) THEN 'Added'
+        WHEN NOT EXISTS (SELECT 1 FROM plan p WHERE p.sprint_id = s.sprint_id AND p.issue_key = s.issue_key
+                                                AND p.owner = f.first_name) THEN 'Relocated'
+        ELSE 'Original' END AS situation
+    FROM subj s JOIN first_names f USING (sprint_id, fragment)
+),
+moved AS (
+    SELECT f.sprint_id, f.fragment, p.plan_pos, p.issue_key, p.estimate_h
+    FROM first_names f JOIN plan p ON p.sprint_id = f.sprint_id AND p.owner = f.first_name
+    WHERE NOT EXISTS (SELECT 1 FROM subj s WHERE s.sprint_id = f.sprint_id AND s.fragment = f.fragment
+                                              AND s.issue_key = p.issue_key)
+),
+spent AS (
+    SELECT sprint_id, fragment,
+           row_number() OVER (PARTITION BY sprint_id, fragment ORDER BY first_logged_date NULLS LAST, board_pos) - 1 AS seq,
+           'S_' || issue_key AS label, situation,
+           coalesce(sum(sprint_spent_h) OVER (PARTITION BY sprint_id, fragment ORDER BY first_logged_date NULLS LAST, board_pos
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS start_h,
+           sprint_spent_h AS duration_h
+    FROM situated
+),
+est_parts AS (
+    SELECT sprint_id, fragment, 0 AS part, subject_pos AS pos, issue_key AS label, situation, sprint_estimate_h AS duration_h
+    FROM situated
+    UNION ALL SELECT sprint_id, fragment, 1, plan_pos, issue_key, 'Relocated', estimate_h FROM moved
+),
+est AS (
+    SELECT sprint_id, fragment, row_number() OVER (PARTITION BY sprint_id, fragment ORDER BY part, pos) - 1 AS seq, label,
+           CASE WHEN label = 'Review' THEN 'Original' ELSE situation END AS situation,
+           coalesce(sum(duration_h) OVER (PARTITION BY sprint_id, fragment ORDER BY part, pos
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS start_h,
+           duration_h
+    FROM est_parts
+),
+cap_people AS (
+    SELECT regexp_extract(workbook_path, '([^/]*)/[^/]*$', 1) AS sprint_id, col_no, value AS person
+    FROM sheet_cells WHERE row_no = 0 AND sheet = 'Assignee Sprint Time' AND value NOT IN ('Data', 'Dia Semana')
+),
+cap_cells AS (
+    SELECT sprint_id, row_pos, col_no, CASE WHEN value = '-' THEN 0.0 ELSE TRY_CAST(value AS DOUBLE) END AS hours
+    FROM cells WHERE sheet = 'Assignee Sprint Time' AND header IS NOT NULL AND header NOT IN ('Data', 'Dia Semana')
+),
+cap_weeks AS (
+    SELECT p.sprint_id, p.person,
+           coalesce(sum(c.hours) FILTER (c.row_pos BETWEEN 0 AND 5), 0.0) AS w1,
+           coalesce(sum(c.hours) FILTER (c.row_pos BETWEEN 7 AND 12), 0.0) AS w2,
+           coalesce(sum(c.hours) FILTER (c.row_pos BETWEEN 14 AND 17), 0.0) AS w3
+    FROM cap_people p JOIN cap_cells c ON c.sprint_id = p.sprint_id AND c.col_no = p.col_no
+    WHERE p.sprint_id NOT IN (SELECT sprint_id FROM cap_cells WHERE hours IS NULL)
+    GROUP BY ALL
+),
+totals AS (
+    SELECT r.sprint_id, r.fragment, (SELECT count(*) FROM est e WHERE e.sprint_id = r.sprint_id AND e.fragment = r.fragment) AS seq,
+           'Total' AS label, CAST(NULL AS VARCHAR) AS situation, 0.0 AS start_h, coalesce(w.w1 + w.w2 + w.w3, 0.0) AS duration_h
+    FROM resolved r LEFT JOIN cap_weeks w ON w.sprint_id = r.sprint_id AND w.person = r.fragment
+)
+"""
+
+_TIMELINE = REPORT_BASE + BOARD_CTES + TIMELINE_CTES
+
+RESOLVE_ASSIGNEE_SQL = _TIMELINE + "SELECT sprint_id, fragment, full_name FROM resolved"
+
+ASSIGNEE_ISSUES_SQL = (
+    _TIMELINE + "SELECT sprint_id, fragment, CAST(subject_pos AS BIGINT) AS subject_pos, CAST(board_pos AS BIGINT) AS board_pos, issue_key, assignee FROM subj"
+)
+
+TASK_SITUATION_SQL = _TIMELINE + "SELECT sprint_id, fragment, CAST(board_pos AS BIGINT) AS board_pos, issue_key, situation FROM situated"
+
+MOVED_AWAY_TASKS_SQL = (
+    _TIMELINE
+    + "SELECT sprint_id, fragment, CAST(plan_pos AS BIGINT) AS plan_pos, issue_key, estimate_h, 'Relocated' AS situation, 0.0 AS spent_h FROM moved"
+)
+
+SPENT_TIMELINE_SQL = _TIMELINE + "SELECT sprint_id, fragment, CAST(seq AS BIGINT) AS seq, label, situation, start_h, duration_h FROM spent"
+
+ESTIMATE_TIMELINE_SQL = (
+    _TIMELINE
+    + """SELECT sprint_id, fragment, CAST(seq AS BIGINT) AS seq, label, situation, start_h, duration_h FROM est
+UNION ALL SELECT sprint_id, fragment, CAST(seq AS BIGINT), label, situation, start_h, duration_h FROM totals"""
+)
+
+LOAD_REPORT_SQL = TASK_BOARD_SQL

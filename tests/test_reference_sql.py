@@ -51,6 +51,13 @@ CASES = {
     "stream_issue_spent": (jobs.stream_issue_spent, R.STREAM_ISSUE_SPENT_SQL),
     "stream_author_daily_hours": (jobs.stream_author_daily_hours, R.STREAM_AUTHOR_DAILY_HOURS_SQL),
     "stream_late_changes": (jobs.stream_late_changes, R.STREAM_LATE_CHANGES_SQL),
+    "resolve_assignee": (jobs.resolve_assignee, R.RESOLVE_ASSIGNEE_SQL),
+    "assignee_issues": (jobs.assignee_issues, R.ASSIGNEE_ISSUES_SQL),
+    "task_situation": (jobs.task_situation, R.TASK_SITUATION_SQL),
+    "moved_away_tasks": (jobs.moved_away_tasks, R.MOVED_AWAY_TASKS_SQL),
+    "spent_timeline": (jobs.spent_timeline, R.SPENT_TIMELINE_SQL),
+    "estimate_timeline": (jobs.estimate_timeline, R.ESTIMATE_TIMELINE_SQL),
+    "load_report": (jobs.load_report, R.LOAD_REPORT_SQL),
 }
 
 
