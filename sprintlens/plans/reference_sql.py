@@ -648,3 +648,128 @@ UNION ALL SELECT sprint_id, fragment, CAST(seq AS BIGINT), label, situation, sta
 )
 
 LOAD_REPORT_SQL = TASK_BOARD_SQL
+
+COMPACT_ISSUE_ROWS_SQL = """
+SELECT source_path, row_pos, issue_key, summary, description, issue_type, status, assignee, original_estimate,
+       time_spent, sprint_labels, log_cells, landed_at
+FROM issue_rows
+QUALIFY row_number() OVER (PARTITION BY source_path, row_pos ORDER BY landed_at) = 1
+"""
+
+LANDING_BACKLOG_SQL = (
+    REPORT_BASE
+    + r""", latest AS (
+    SELECT folder AS sprint_id, path AS latest_path, d AS latest_date FROM (
+        SELECT folder, path, CASE WHEN regexp_full_match(file_name, 'Jira_[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}\.csv')
+            THEN try_strptime(regexp_extract(file_name, 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 1) || '/'
+                              || regexp_extract(file_name, 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 2) || '/20'
+                              || regexp_extract(file_name, 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 3), '%d/%m/%Y')::DATE END AS d
+        FROM export_catalog)
+    WHERE d IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY folder ORDER BY d DESC, path) = 1
+)
+SELECT l.sprint_id, l.latest_path, l.latest_date, c.source_path AS landed_path, c.snapshot_date AS landed_date,
+       CAST(date_diff('day', c.snapshot_date, l.latest_date) AS INTEGER) AS days_behind
+FROM latest l LEFT JOIN cur c USING (sprint_id)
+WHERE c.snapshot_date IS NULL OR l.latest_date > c.snapshot_date"""
+)
+
+SPRINT_LOAD_SQL = (
+    _TIMELINE
+    + """SELECT b.sprint_id,
+       any_value(w.w1 + w.w2 + w.w3) AS capacity_h,
+       coalesce(any_value(pl.planned_h), 0.0) AS planned_h,
+       sum(b.sprint_estimate_h) AS board_estimate_h, sum(b.sprint_spent_h) AS spent_h,
+       count(*) AS n_tasks, count(*) FILTER (b.status = 'Done') AS n_done
+FROM board b
+LEFT JOIN (SELECT sprint_id, sum(w1) AS w1, sum(w2) AS w2, sum(w3) AS w3 FROM cap_weeks GROUP BY ALL) w USING (sprint_id)
+LEFT JOIN (SELECT sprint_id, sum(estimate_h) AS planned_h FROM plan GROUP BY ALL) pl USING (sprint_id)
+GROUP BY b.sprint_id"""
+)
+
+CARRYOVER_ISSUES_SQL = (
+    REPORT_BASE
+    + """, own AS (
+    SELECT sprint_id, sprint_labels,
+           list_filter(range(1, len(sprint_labels) + 1),
+                       lambda i: coalesce(sprint_labels[i] = sprint_id OR ends_with(sprint_labels[i], ' ' || sprint_id), false))[1] AS p
+    FROM sprint_issues
+)
+SELECT sprint_id, count(*) AS n_issues,
+       count(*) FILTER (p IS NOT NULL AND len(list_filter(range(1, p), lambda i: sprint_labels[i] IS NOT NULL)) > 0) AS n_carried_in,
+       count(*) FILTER (p IS NOT NULL AND len(list_filter(range(p + 1, len(sprint_labels) + 1),
+                                                          lambda i: sprint_labels[i] IS NOT NULL)) > 0) AS n_carried_on
+FROM own GROUP BY ALL"""
+)
+
+SPENT_RECONCILIATION_SQL = (
+    REPORT_BASE
+    + """, cellwise AS (
+    SELECT sprint_id, row_pos, unnest(log_cells) AS cell FROM sprint_issues
+), checked AS (
+    SELECT sprint_id, row_pos,
+           regexp_extract(cell, '(?s)^(.*);([^;]*);([^;]*);([^;]*)$', 2) AS t,
+           regexp_extract(cell, '(?s)^(.*);([^;]*);([^;]*);([^;]*)$', 4) AS sec_t,
+           regexp_matches(cell, '(?s)^(.*);([^;]*);([^;]*);([^;]*)$') AS has_fields
+    FROM cellwise WHERE cell IS NOT NULL AND cell <> ''
+), judged AS (
+    SELECT sprint_id, row_pos, sec_t,
+           has_fields AND regexp_full_match(t, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+           AND try_strptime(t, '%d/%m/%Y %H:%M') IS NOT NULL AND regexp_full_match(sec_t, '[0-9]+') AS valid
+    FROM checked
+), per_row AS (
+    SELECT sprint_id, row_pos, coalesce(sum(TRY_CAST(sec_t AS BIGINT)) FILTER (valid), 0) AS listed_s,
+           count(*) FILTER (NOT valid) AS n_malformed
+    FROM judged GROUP BY ALL
+)
+SELECT s.sprint_id, s.row_pos, s.issue_key, CAST(coalesce(s.time_spent, 0) AS BIGINT) AS exported_s,
+       CAST(coalesce(r.listed_s, 0) AS BIGINT) AS listed_s,
+       CAST(coalesce(s.time_spent, 0) - coalesce(r.listed_s, 0) AS BIGINT) AS diff_s,
+       CAST(coalesce(r.n_malformed, 0) AS BIGINT) AS n_malformed
+FROM sprint_issues s LEFT JOIN per_row r USING (sprint_id, row_pos)
+WHERE coalesce(s.time_spent, 0) <> coalesce(r.listed_s, 0) OR coalesce(r.n_malformed, 0) > 0"""
+)
+
+SNAPSHOT_SCOPE_CHANGES_SQL = (
+    _SNAPSHOT_ROWS
+    + """, numbered AS (
+    SELECT sprint_id, source_path, snapshot_date,
+           row_number() OVER (PARTITION BY sprint_id ORDER BY snapshot_date, source_path) AS idx,
+           lag(snapshot_date) OVER (PARTITION BY sprint_id ORDER BY snapshot_date, source_path) AS prev_date
+    FROM exports WHERE snapshot_date IS NOT NULL
+), keys AS (
+    SELECT n.sprint_id, n.idx, b.issue_key, arg_min(b.status, b.row_pos) AS status, arg_min(b.assignee, b.row_pos) AS assignee,
+           min(b.row_pos) AS first_row
+    FROM belonging b JOIN numbered n USING (source_path) GROUP BY ALL
+), cmp AS (
+    SELECT n.sprint_id, n.idx, n.snapshot_date, n.prev_date,
+           (SELECT count(*) FROM keys k WHERE k.sprint_id = n.sprint_id AND k.idx = n.idx
+              AND NOT EXISTS (SELECT 1 FROM keys o WHERE o.sprint_id = n.sprint_id AND o.idx = n.idx - 1 AND o.issue_key = k.issue_key)) AS n_added,
+           (SELECT count(*) FROM keys o WHERE o.sprint_id = n.sprint_id AND o.idx = n.idx - 1
+              AND NOT EXISTS (SELECT 1 FROM keys k WHERE k.sprint_id = n.sprint_id AND k.idx = n.idx AND k.issue_key = o.issue_key)) AS n_removed,
+           (SELECT count(*) FROM keys k JOIN keys o ON o.sprint_id = k.sprint_id AND o.idx = k.idx - 1 AND o.issue_key = k.issue_key
+              WHERE k.sprint_id = n.sprint_id AND k.idx = n.idx AND k.status IS DISTINCT FROM o.status) AS n_status_changed,
+           (SELECT count(*) FROM keys k JOIN keys o ON o.sprint_id = k.sprint_id AND o.idx = k.idx - 1 AND o.issue_key = k.issue_key
+              WHERE k.sprint_id = n.sprint_id AND k.idx = n.idx AND k.assignee IS DISTINCT FROM o.assignee) AS n_reassigned
+    FROM numbered n WHERE n.idx > 1
+)
+SELECT sprint_id, snapshot_date, prev_date, CAST(n_added AS BIGINT) AS n_added, CAST(n_removed AS BIGINT) AS n_removed,
+       CAST(n_status_changed AS BIGINT) AS n_status_changed, CAST(n_reassigned AS BIGINT) AS n_reassigned
+FROM cmp"""
+)
+
+TIMELINE_SEGMENTS_SQL = (
+    _TIMELINE
+    + """, weeks AS (
+    SELECT r.sprint_id, r.fragment, wk.week_no, wk.label,
+           coalesce(CASE wk.week_no WHEN 1 THEN w.w1 WHEN 2 THEN w.w1 + w.w2 ELSE w.w1 + w.w2 + w.w3 END, 0.0) AS cum
+    FROM resolved r
+    CROSS JOIN (VALUES (1, '1° Semana End'), (2, '2° Semana End'), (3, '3° Semana End')) wk(week_no, label)
+    LEFT JOIN cap_weeks w ON w.sprint_id = r.sprint_id AND w.person = r.fragment
+)
+SELECT sprint_id, fragment, 'estimate' AS lane, CAST(seq AS BIGINT) AS seq, label, situation,
+       'Estimate - ' || situation AS series, start_h, duration_h FROM est
+UNION ALL SELECT sprint_id, fragment, 'total', 0, label, situation, 'Total Time', start_h, duration_h FROM totals
+UNION ALL SELECT sprint_id, fragment, 'spent', CAST(seq AS BIGINT), label, situation, 'Spent - ' || situation, start_h, duration_h FROM spent
+UNION ALL SELECT sprint_id, fragment, 'deadline', week_no - 1, label, NULL, label, cum, 0.0 FROM weeks"""
+)

@@ -58,6 +58,13 @@ CASES = {
     "spent_timeline": (jobs.spent_timeline, R.SPENT_TIMELINE_SQL),
     "estimate_timeline": (jobs.estimate_timeline, R.ESTIMATE_TIMELINE_SQL),
     "load_report": (jobs.load_report, R.LOAD_REPORT_SQL),
+    "compact_issue_rows": (jobs.compact_issue_rows, R.COMPACT_ISSUE_ROWS_SQL),
+    "landing_backlog": (jobs.landing_backlog, R.LANDING_BACKLOG_SQL),
+    "sprint_load": (jobs.sprint_load, R.SPRINT_LOAD_SQL),
+    "carryover_issues": (jobs.carryover_issues, R.CARRYOVER_ISSUES_SQL),
+    "spent_reconciliation": (jobs.spent_reconciliation, R.SPENT_RECONCILIATION_SQL),
+    "snapshot_scope_changes": (jobs.snapshot_scope_changes, R.SNAPSHOT_SCOPE_CHANGES_SQL),
+    "timeline_segments": (jobs.timeline_segments, R.TIMELINE_SEGMENTS_SQL),
 }
 
 
