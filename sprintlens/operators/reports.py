@@ -27,19 +27,23 @@ def pivot_timesheet(daily_hours: DataFrame, sprint_id: str, people: list[str]) -
     return wide.select("day", F.date_format("day", "EEEE").alias("weekday"), *people).orderBy("day")
 
 
-def issue_day_matrix(facts: DataFrame, issue_daily: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each sprint issue row with ``hours``: a date → hours map over every sprint day, zero-filled."""
-    cells = (
-        facts.select("sprint_id", "row_pos", "issue_key", "assignee")
-        .join(calendar.select("sprint_id", "day"), "sprint_id")
-        .join(
-            issue_daily.select("sprint_id", "row_pos", F.col("work_day").alias("day"), "hours"),
-            ["sprint_id", "row_pos", "day"],
-            "left",
-        )
+def issue_day_matrix(facts: DataFrame, issue_daily: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each sprint issue row with ``hours``: a date → hours map over every sprint day, zero-filled.
+
+    The logged days of a row are gathered into a small map (one entry per day
+    with hours); the sprint's dates come from its bounds. The zero-filled map
+    is then built inside each row, so no issue × day pairs are ever joined.
+    """
+    logged = issue_daily.groupBy("sprint_id", "row_pos").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("work_day"), F.col("hours")))).alias("_logged")
+    )
+    days = F.sequence(F.col("start_date"), F.col("end_date"), F.expr("interval 1 day"))
+    filled = F.map_from_arrays(
+        days, F.transform(days, lambda d: F.coalesce(F.try_element_at(F.col("_logged"), d), F.lit(0.0)))
     )
-    return cells.groupBy("sprint_id", "row_pos", "issue_key", "assignee").agg(
-        F.map_from_entries(
-            F.array_sort(F.collect_list(F.struct(F.col("day"), F.coalesce("hours", F.lit(0.0)))))
-        ).alias("hours")
+    return (
+        facts.select("sprint_id", "row_pos", "issue_key", "assignee")
+        .join(bounds.select("sprint_id", "start_date", "end_date"), "sprint_id")
+        .join(logged, ["sprint_id", "row_pos"], "left")
+        .select("sprint_id", "row_pos", "issue_key", "assignee", filled.alias("hours"))
     )

@@ -204,7 +204,7 @@ def issue_day_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sprintlens.operators.reports import issue_day_matrix as build
 
     r = SprintReport(spark, tables_dir)
-    return build(r.facts, W.issue_daily_hours(r.sprint_logs), r.calendar)
+    return build(r.facts, W.issue_daily_hours(r.sprint_logs), r.bounds)
 
 
 # -- timelines -----------------------------------------------------------------
