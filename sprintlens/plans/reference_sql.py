@@ -773,3 +773,99 @@ UNION ALL SELECT sprint_id, fragment, 'total', 0, label, situation, 'Total Time'
 UNION ALL SELECT sprint_id, fragment, 'spent', CAST(seq AS BIGINT), label, situation, 'Spent - ' || situation, start_h, duration_h FROM spent
 UNION ALL SELECT sprint_id, fragment, 'deadline', week_no - 1, label, NULL, label, cum, 0.0 FROM weeks"""
 )
+
+TEAM_TIMELINE_SEGMENTS_SQL = (
+    _TIMELINE
+    + """, t_first AS (SELECT sprint_id, split_part(arg_min(assignee, board_pos), ' ', 1) AS first_name FROM board GROUP BY ALL),
+t_rows AS (
+    SELECT b.*, CASE WHEN EXISTS (SELECT 1 FROM plan p WHERE p.sprint_id = b.sprint_id AND p.issue_key = b.issue_key)
+                     THEN 'Original' ELSE 'Added' END AS situation
+    FROM board b
+),
+t_moved AS (
+    SELECT p.sprint_id, p.plan_pos, p.issue_key, p.estimate_h
+    FROM t_first f JOIN plan p ON p.sprint_id = f.sprint_id AND p.owner = f.first_name
+    WHERE NOT EXISTS (SELECT 1 FROM board b WHERE b.sprint_id = p.sprint_id AND b.issue_key = p.issue_key)
+),
+t_parts AS (
+    SELECT sprint_id, 0 AS part, board_pos AS pos, issue_key AS label, situation, sprint_estimate_h AS duration_h FROM t_rows
+    UNION ALL SELECT sprint_id, 1, plan_pos, issue_key, 'Relocated', estimate_h FROM t_moved
+),
+t_est AS (
+    SELECT sprint_id, row_number() OVER (PARTITION BY sprint_id ORDER BY part, pos) - 1 AS seq, label,
+           CASE WHEN label = 'Review' THEN 'Original' ELSE situation END AS situation,
+           coalesce(sum(duration_h) OVER (PARTITION BY sprint_id ORDER BY part, pos
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS start_h, duration_h
+    FROM t_parts
+),
+t_spent AS (
+    SELECT sprint_id, row_number() OVER (PARTITION BY sprint_id ORDER BY first_logged_date NULLS LAST, board_pos) - 1 AS seq,
+           'S_' || issue_key AS label, situation,
+           coalesce(sum(sprint_spent_h) OVER (PARTITION BY sprint_id ORDER BY first_logged_date NULLS LAST, board_pos
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS start_h,
+           sprint_spent_h AS duration_h
+    FROM t_rows
+),
+t_cap AS (SELECT sprint_id, sum(w1) AS w1, sum(w2) AS w2, sum(w3) AS w3 FROM cap_weeks GROUP BY ALL),
+t_weeks AS (
+    SELECT s.sprint_id, wk.week_no, wk.label,
+           coalesce(CASE wk.week_no WHEN 1 THEN c.w1 WHEN 2 THEN c.w1 + c.w2 ELSE c.w1 + c.w2 + c.w3 END, 0.0) AS cum
+    FROM (SELECT DISTINCT sprint_id FROM board) s
+    CROSS JOIN (VALUES (1, '1° Semana End'), (2, '2° Semana End'), (3, '3° Semana End')) wk(week_no, label)
+    LEFT JOIN t_cap c USING (sprint_id)
+)
+SELECT sprint_id, 'estimate' AS lane, CAST(seq AS BIGINT) AS seq, label, situation, 'Estimate - ' || situation AS series,
+       start_h, duration_h FROM t_est
+UNION ALL SELECT sprint_id, 'total', 0, 'Total', NULL, 'Total Time', 0.0, cum FROM t_weeks WHERE week_no = 3
+UNION ALL SELECT sprint_id, 'spent', CAST(seq AS BIGINT), label, situation, 'Spent - ' || situation, start_h, duration_h FROM t_spent
+UNION ALL SELECT sprint_id, 'deadline', week_no - 1, label, NULL, label, cum, 0.0 FROM t_weeks"""
+)
+
+PLAN_VALIDATION_SQL = (
+    SHEETS_BASE
+    + r""", cur_keys AS (
+    SELECT DISTINCT regexp_extract(r.source_path, '([^/]*)/[^/]*$', 1) AS sprint_id, r.issue_key
+    FROM issue_rows r
+    WHERE r.source_path IN (
+        SELECT source_path FROM (
+            SELECT source_path, regexp_extract(source_path, '([^/]*)/[^/]*$', 1) AS sid,
+                   try_strptime(regexp_extract(regexp_extract(source_path, '([^/]*)$', 1), 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 1) || '/'
+                                || regexp_extract(regexp_extract(source_path, '([^/]*)$', 1), 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 2) || '/20'
+                                || regexp_extract(regexp_extract(source_path, '([^/]*)$', 1), 'Jira_([0-9]+)-([0-9]+)-([0-9]+)', 3), '%d/%m/%Y')::DATE AS d
+            FROM (SELECT DISTINCT source_path FROM issue_rows)
+            WHERE regexp_full_match(regexp_extract(source_path, '([^/]*)$', 1), 'Jira_[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}\.csv')
+        ) WHERE d IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY sid ORDER BY d DESC, source_path) = 1
+    )
+)
+SELECT sprint_id, CAST(row_pos AS INTEGER) AS row_pos, task, 'incomplete' AS reason FROM plan_checked WHERE NOT complete
+UNION ALL
+SELECT sprint_id, CAST(row_pos AS INTEGER), task, 'repeated' FROM plan_checked k
+WHERE complete AND (SELECT count(*) FROM plan_checked o WHERE o.complete AND o.sprint_id = k.sprint_id AND o.task = k.task) > 1
+UNION ALL
+SELECT sprint_id, CAST(row_pos AS INTEGER), task, 'unknown_key' FROM plan_checked k
+WHERE complete AND task <> 'Review'
+  AND NOT EXISTS (SELECT 1 FROM cur_keys c WHERE c.sprint_id = k.sprint_id AND c.issue_key = k.task)"""
+)
+
+CAPACITY_VALIDATION_SQL = (
+    SHEETS_BASE
+    + """, stats AS (
+    SELECT r.sprint_id, r.n_rows,
+           coalesce(pp.n_people, 0) AS n_people,
+           coalesce(pc.junk, 0) AS junk, coalesce(pc.n_cells, 0) AS n_cells,
+           coalesce(d.dated, 0) AS dated, coalesce(d.bad_order, 0) AS bad_order
+    FROM (SELECT sprint_id, count(DISTINCT row_pos) AS n_rows FROM cap GROUP BY ALL) r
+    LEFT JOIN (SELECT sprint_id, count(*) AS n_people FROM people GROUP BY ALL) pp USING (sprint_id)
+    LEFT JOIN (SELECT sprint_id, count(*) FILTER (hours IS NULL) AS junk, count(*) AS n_cells FROM person_cells GROUP BY ALL) pc USING (sprint_id)
+    LEFT JOIN (
+        SELECT sprint_id, count(*) AS dated, count(*) FILTER (prev IS NOT NULL AND day <> prev + 1) AS bad_order
+        FROM (SELECT sprint_id, day, lag(day) OVER (PARTITION BY sprint_id ORDER BY row_pos) AS prev FROM cap_dates)
+        GROUP BY ALL
+    ) d USING (sprint_id)
+)
+SELECT sprint_id, 'junk_hours' AS problem, CAST(junk AS BIGINT) AS n FROM stats WHERE junk > 0
+UNION ALL SELECT sprint_id, 'row_count', CAST(dated AS BIGINT) FROM stats WHERE dated <> 19
+UNION ALL SELECT sprint_id, 'date_order', CAST(bad_order AS BIGINT) FROM stats WHERE bad_order > 0
+UNION ALL SELECT sprint_id, 'blank_cells', CAST(n_rows * n_people - n_cells AS BIGINT) FROM stats WHERE n_rows * n_people - n_cells > 0"""
+)

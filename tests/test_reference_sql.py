@@ -65,6 +65,9 @@ CASES = {
     "spent_reconciliation": (jobs.spent_reconciliation, R.SPENT_RECONCILIATION_SQL),
     "snapshot_scope_changes": (jobs.snapshot_scope_changes, R.SNAPSHOT_SCOPE_CHANGES_SQL),
     "timeline_segments": (jobs.timeline_segments, R.TIMELINE_SEGMENTS_SQL),
+    "team_timeline_segments": (jobs.team_timeline_segments, R.TEAM_TIMELINE_SEGMENTS_SQL),
+    "plan_validation": (jobs.plan_validation, R.PLAN_VALIDATION_SQL),
+    "capacity_validation": (jobs.capacity_validation, R.CAPACITY_VALIDATION_SQL),
 }
 
 

@@ -24,3 +24,14 @@ def test_timesheet(spark, sf_small):
     sheet = jobs.timesheet(spark, sf_small).collect()
     assert {(r.sprint_id, r.day): dict(r.hours) for r in sheet} == want
     assert all(r.weekday == r.day.strftime("%A") for r in sheet)
+
+
+def test_worklog_labels(spark, sf_small):
+    from sprintlens.operators import issues as I
+    from sprintlens.plans.report import SprintReport
+
+    issues = SprintReport(spark, sf_small).sprint_issues
+    logs = I.explode_worklogs(issues, ["sprint_id", "row_pos", "issue_key", "assignee"]).collect()
+    want = {(r.sprint_id, r.row_pos, r.slot): f"{r.logged_at:%d/%m/%Y %H:%M} - {r.seconds / 3600!r}hs" for r in logs}
+    got = {(r.sprint_id, r.row_pos, r.slot): r.label for r in jobs.worklog_labels(spark, sf_small).collect()}
+    assert got == want
