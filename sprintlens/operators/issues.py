@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sprintlens.functions.dates import export_name_date, file_name, folder_of
 from sprintlens.functions.text import last_words
 from sprintlens.functions.worklog_cell import parse_cells
+from sprintlens.session import few_input_files
 
 
 def export_files_of(paths: DataFrame, path_col: str = "source_path") -> DataFrame:
@@ -71,8 +72,16 @@ def replayed_files(issue_rows: DataFrame) -> DataFrame:
 
 
 def drop_replayed_rows(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Each file row once. Only rows of files that were landed more than once are shuffled
-    for de-duplication; all other rows pass through without any exchange."""
+    """Each file row once.
+
+    When the input sits in fewer files than the session has cores, the rows
+    must be spread over the cores anyway, and one shuffle on ``key`` both
+    spreads and de-duplicates them. When it sits in many files (a cluster),
+    only rows of files that were landed more than once are shuffled; all other
+    rows pass through without any exchange.
+    """
+    if few_input_files(rows):
+        return rows.dropDuplicates(key)
     repeated = replayed_files(rows)
     clean = rows.join(repeated, "source_path", "left_anti")
     replayed = rows.join(repeated, "source_path", "left_semi").dropDuplicates(key)
