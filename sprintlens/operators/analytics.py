@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprintlens.operators.planning import TEAM
@@ -66,3 +66,21 @@ def unplanned_work(board: DataFrame, plan: DataFrame) -> DataFrame:
     return per_sprint.join(missing, "sprint_id", "left").withColumn(
         "n_missing", F.coalesce("n_missing", F.lit(0)).cast("bigint")
     )
+
+
+def sprint_burndown(board: DataFrame, daily_hours: DataFrame) -> DataFrame:
+    """Per sprint and day: hours credited that day, cumulative hours, and the estimate still open.
+
+    ``remaining_h`` is the board's summed sprint estimate minus the hours
+    credited up to and including the day (it may go below zero when work
+    exceeds the estimate). Days come from the zero-filled daily hours, so every
+    sprint day appears; the running sum is a per-sprint window.
+    """
+    per_day = daily_hours.groupBy("sprint_id", "day").agg(F.sum("hours").alias("day_h"))
+    planned = board.groupBy("sprint_id").agg(F.sum("sprint_estimate_h").alias("estimate_h"))
+    running = Window.partitionBy("sprint_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        per_day.join(planned, "sprint_id")
+        .withColumn("done_h", F.sum("day_h").over(running))
+        .select("sprint_id", "day", "day_h", "done_h", "estimate_h", (F.col("estimate_h") - F.col("done_h")).alias("remaining_h"))
+    )

@@ -493,3 +493,11 @@ def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sprintlens.plans.report_job import load_report as run
 
     return run(spark, tables_dir, _run_folder(spark, "report"))
+
+
+def sprint_burndown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sprint and day: hours credited, cumulative hours and the sprint estimate still open."""
+    from sprintlens.operators.analytics import sprint_burndown as build
+
+    r = SprintReport(spark, tables_dir)
+    return build(r.board, r.daily_hours)

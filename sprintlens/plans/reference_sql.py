@@ -869,3 +869,14 @@ UNION ALL SELECT sprint_id, 'row_count', CAST(dated AS BIGINT) FROM stats WHERE
 UNION ALL SELECT sprint_id, 'date_order', CAST(bad_order AS BIGINT) FROM stats WHERE bad_order > 0
 UNION ALL SELECT sprint_id, 'blank_cells', CAST(n_rows * n_people - n_cells AS BIGINT) FROM stats WHERE n_rows * n_people - n_cells > 0"""
 )
+
+SPRINT_BURNDOWN_SQL = (
+    REPORT_BASE
+    + BOARD_CTES
+    + """, per_day AS (SELECT sprint_id, day, sum(hours) AS day_h FROM daily GROUP BY ALL),
+planned AS (SELECT sprint_id, sum(sprint_estimate_h) AS estimate_h FROM board GROUP BY ALL)
+SELECT d.sprint_id, d.day, d.day_h,
+       sum(d.day_h) OVER (PARTITION BY d.sprint_id ORDER BY d.day) AS done_h, p.estimate_h,
+       p.estimate_h - sum(d.day_h) OVER (PARTITION BY d.sprint_id ORDER BY d.day) AS remaining_h
+FROM per_day d JOIN planned p USING (sprint_id)"""
+)

@@ -68,6 +68,7 @@ CASES = {
     "team_timeline_segments": (jobs.team_timeline_segments, R.TEAM_TIMELINE_SEGMENTS_SQL),
     "plan_validation": (jobs.plan_validation, R.PLAN_VALIDATION_SQL),
     "capacity_validation": (jobs.capacity_validation, R.CAPACITY_VALIDATION_SQL),
+    "sprint_burndown": (jobs.sprint_burndown, R.SPRINT_BURNDOWN_SQL),
 }
 
 
