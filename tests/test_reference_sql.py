@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sprintlens.plans import jobs
-from sprintlens.plans import reference_sql as R
+from sprintlens.plans import sql_restatements as R
 from tests.compare import assert_same_rows
 
 CASES = {
