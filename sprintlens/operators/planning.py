@@ -28,10 +28,12 @@ def plan_rows(plan_cells: DataFrame, headers: DataFrame) -> DataFrame:
 
     A row is complete when each header column of its sheet has a cell and its
     estimate is a number. ``headers`` holds the plan sheet's header cells.
+    A sheet holds at most one cell per row and column, so plain counts
+    suffice (no distinct-count aggregation level).
     """
-    width = headers.groupBy("sprint_id").agg(F.count_distinct("col_no").alias("width"))
+    width = headers.groupBy("sprint_id").agg(F.count("*").alias("width"))
     rows = plan_cells.groupBy("sprint_id", "row_pos").agg(
-        F.count_distinct(F.when(F.col("header").isNotNull(), F.col("col_no"))).alias("filled"),
+        F.count(F.when(F.col("header").isNotNull(), F.col("col_no"))).alias("filled"),
         F.max(F.when(F.col("header") == TASK, F.col("value"))).alias("task"),
         F.max(F.when(F.col("header") == OWNER, F.col("value"))).alias("owner"),
         F.max(F.when(F.col("header") == ESTIMATE, F.col("value").try_cast("double"))).alias("estimate_h"),
