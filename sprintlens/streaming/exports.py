@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sprintlens.sources.landing import FILE_KEY, landing_batch
+from sprintlens.sources.landing import FILE_KEY, LANDED_SCHEMA, landing_batch, read_landed
 from sprintlens.sources.table_store import exists
 from sprintlens.streaming.sources import read_stream, run_to_end
 
+# Arriving export files: one row per file with its whole CSV text.
+EXPORT_FILE_SCHEMA = "path string, content string"
+
 
 def stream_land_exports(
     spark: SparkSession,
@@ -24,9 +27,9 @@ def stream_land_exports(
     checkpoint this makes a restart neither lose nor duplicate rows, and a file
     delivered twice is landed once.
     """
-    arriving = read_stream(spark, export_files_path)
+    arriving = read_stream(spark, export_files_path, EXPORT_FILE_SCHEMA)
     writer = arriving.writeStream.foreachBatch(landing_batch(target_dir, quarantine_dir, existing))
     run_to_end(writer, checkpoint)
     if not exists(spark, target_dir):
-        return spark.createDataFrame([], "source_path string").limit(0)
-    return spark.read.parquet(target_dir).drop(FILE_KEY)
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    return read_landed(spark, target_dir).drop(FILE_KEY)

@@ -26,14 +26,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_stream(spark: SparkSession, path: str) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Stream the Parquet files of a table; new files in its folder arrive as new micro-batches.
 
     A table stored as one file is streamed from its folder with a file-name
-    filter, since a stream source must be a folder.
+    filter, since a stream source must be a folder. With ``schema`` given, an
+    empty folder is a valid source (it yields no batches until files arrive).
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

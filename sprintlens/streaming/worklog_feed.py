@@ -25,6 +25,12 @@ from sprintlens.streaming.sources import batch_writer, path_exists, read_stream,
 STATE_FIELDS = ["recorded_at", "change_id", "action", "issue_key", "author", "started", "seconds", "comment"]
 STATE_COLUMNS = ["worklog_id", "change_id", "issue_key", "author", "started", "seconds", "comment", "recorded_at"]
 
+# One change of a work log, as the feed delivers it.
+FEED_SCHEMA = (
+    "change_id bigint, worklog_id bigint, issue_key string, action string, author string, "
+    "started timestamp_ntz, seconds bigint, comment string, recorded_at timestamp_ntz"
+)
+
 # Changes recorded later than this after the work they describe are flagged as late.
 LATE_AFTER = "interval 7 days"
 
@@ -53,11 +59,11 @@ def run_worklog_state(spark: SparkSession, feed_path: str) -> DataFrame:
     """
     home = stream_home(spark, "worklog-state", feed_path)
     updates = f"{home}/updates"
-    versions = latest_version(read_stream(spark, feed_path))
+    versions = latest_version(read_stream(spark, feed_path, FEED_SCHEMA))
     writer = versions.writeStream.outputMode("update").foreachBatch(batch_writer(updates))
     run_to_end(writer, f"{home}/checkpoint")
     if not path_exists(spark, updates):
-        return current_logs(latest_version(spark.read.parquet(feed_path).limit(0)))
+        return current_logs(latest_version(spark.createDataFrame([], FEED_SCHEMA)))
     return current_logs(spark.read.parquet(updates).select("worklog_id", "v"))
 
 
@@ -99,12 +105,12 @@ def run_late_changes(spark: SparkSession, feed_path: str) -> DataFrame:
     """Flag late changes continuously; redelivered copies give one row when read."""
     home = stream_home(spark, "late-changes", feed_path)
     flagged = f"{home}/flagged"
-    writer = late_changes(read_stream(spark, feed_path)).writeStream.outputMode("append").foreachBatch(
+    writer = late_changes(read_stream(spark, feed_path, FEED_SCHEMA)).writeStream.outputMode("append").foreachBatch(
         batch_writer(flagged)
     )
     run_to_end(writer, f"{home}/checkpoint")
     if not path_exists(spark, flagged):
-        return late_changes(spark.read.parquet(feed_path).limit(0))
+        return late_changes(spark.createDataFrame([], FEED_SCHEMA))
     return spark.read.parquet(flagged).drop("batch_id").dropDuplicates(["change_id"])
 
 

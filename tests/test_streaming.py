@@ -73,3 +73,12 @@ def test_approximations(spark, sf_small):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
 
+
+
+def test_stream_landing_before_any_file(spark, sf_small, scratch_dir):
+    files = spark.read.parquet(f"{sf_small}/export_files.parquet")
+    src = f"{scratch_dir}/arriving"
+    files.limit(0).write.parquet(src)
+    landed = stream_land_exports(spark, src, f"{scratch_dir}/rows", f"{scratch_dir}/q", f"{scratch_dir}/ck")
+    assert landed.count() == 0
+    assert landed.columns[:2] == ["source_path", "row_pos"] and landed.columns[-1] == "landed_at"
