@@ -23,7 +23,7 @@ from itertools import compress
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 WINDOW, PHRASE = 35, 5
 SHARDS_PER_PARTITION = 4
@@ -101,8 +101,9 @@ class Block:
         return [self.text[start - 1 : end + 1] for start, end in zip(self.starts[places], self.ends[places + PHRASE - 1])]
 
     def digests(self, windows: np.ndarray) -> np.ndarray:
-        """128 bits for each of the windows, as pairs of signed integers."""
+        """95 bits for each of the windows, as pairs of signed integers."""
         pairs = [run_hashes(self.words, windows, windows + WINDOW, base) for base in (SECOND_BASE, THIRD_BASE)]
+        pairs[1] >>= np.uint64(33)
         return np.stack(pairs, axis=1).view(np.int64)
 
 
@@ -148,7 +149,7 @@ def candidate_windows(shard: pa.Table, recurring: pa.Table) -> pa.Table:
     digests, counts = unique_pairs(np.concatenate(found))
     number = shard["shard"][0].as_py() if len(shard) else 0
     return pa.table(
-        {"digest": digests[:, 0], "check": digests[:, 1], "shard": np.full(len(digests), number, np.int32), "several": counts > 1}
+        {"digest": digests[:, 0], "check": digests[:, 1].astype(np.int32), "shard": np.full(len(digests), number, np.int32), "several": counts > 1}
     )
 
 
@@ -190,9 +191,13 @@ def without_repeated(shard: pa.Table, repeated: pa.Table) -> pa.Table:
 
 
 def seen_elsewhere(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Rows whose key comes from several shards or has several places in one; a key has one row per shard."""
-    total = rows.groupBy(*key).agg(F.count("*").alias("shards"), F.max("several").alias("any"))
-    return rows.join(total.where("shards > 1 or any").select(*key), key, "left_semi")
+    """Rows whose key comes from several shards or has several places in one.
+
+    A shard has one row per key, so no key has more rows than there are shards.
+    """
+    same = Window.partitionBy(*key)
+    counted = rows.withColumn("shards", F.count("*").over(same)).withColumn("any", F.max("several").over(same))
+    return counted.where("shards > 1 or any").select("shard", key[0])
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -212,7 +217,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     phrases = shards.groupBy("shard").applyInArrow(owned_phrases, "phrase binary, shard int, several boolean")
     recurring = seen_elsewhere(phrases, ["phrase"])
     windows = shards.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(
-        candidate_windows, "digest long, check long, shard int, several boolean"
+        candidate_windows, "digest long, check int, shard int, several boolean"
     )
     repeated = seen_elsewhere(windows, ["digest", "check"])
     return shards.groupBy("shard").cogroup(repeated.groupBy("shard")).applyInArrow(
