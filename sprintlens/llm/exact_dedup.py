@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sprintlens.session import checkpoint_dir, materialize
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lives in RocksDB; a task closes its part at the end, as every open one holds megabytes of local disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -31,8 +34,9 @@ def absorb_digests(spark: SparkSession, feed_dir: str, state_dir: str) -> DataFr
     skipped, so the state can be carried on as documents arrive and survives a
     restart. Returns ``digest, keep_id, keep_locator, group_size``.
     """
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         feed = spark.readStream.schema("digest string, doc_id long, locator long").parquet(feed_dir)
         state = feed.groupBy("digest").agg(F.max(F.struct("doc_id", "locator")), F.count("*"))
@@ -40,7 +44,8 @@ def absorb_digests(spark: SparkSession, feed_dir: str, state_dir: str) -> DataFr
             availableNow=True
         ).start().awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return (
         spark.read.format("statestore")
         .load(state_dir)
