@@ -37,9 +37,13 @@ def hours_text(seconds: Column) -> Column:
 
 
 def worklog_label(logged_at: Column, seconds: Column) -> Column:
-    """``DD/MM/YYYY HH:MM - <hours>hs``, the way the report lists a work log."""
+    """``DD/MM/YYYY HH:MM - <hours>hs``, the way the report lists a work log.
+
+    The time is taken from the timestamp's own text, so a wall-clock time that
+    the session's zone skips is still shown as written.
+    """
     return F.concat(
-        F.date_format(logged_at, "dd/MM/yyyy HH:mm"),
+        F.regexp_replace(logged_at.cast("string"), r"^(\d+)-(\d+)-(\d+) (\d+:\d+).*$", "$3/$2/$1 $4"),
         F.lit(" - "),
         hours_text(seconds),
         F.lit("hs"),

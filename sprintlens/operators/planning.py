@@ -36,7 +36,7 @@ def plan_rows(plan_cells: DataFrame, headers: DataFrame) -> DataFrame:
         F.count(F.when(F.col("header").isNotNull(), F.col("col_no"))).alias("filled"),
         F.max(F.when(F.col("header") == TASK, F.col("value"))).alias("task"),
         F.max(F.when(F.col("header") == OWNER, F.col("value"))).alias("owner"),
-        F.max(F.when(F.col("header") == ESTIMATE, F.col("value").try_cast("double"))).alias("estimate_h"),
+        F.max(F.when((F.col("header") == ESTIMATE) & (F.col("kind") == "n"), F.col("value").try_cast("double"))).alias("estimate_h"),
     )
     complete = (
         (F.col("filled") == F.col("width"))
@@ -71,7 +71,9 @@ def capacity_person_cells(capacity_cells: DataFrame) -> DataFrame:
         "col_no",
         F.col("header").alias("person"),
         "value",
-        F.when(F.col("value") == "-", F.lit(0.0)).otherwise(F.col("value").try_cast("double")).alias("hours"),
+        F.when(F.col("value") == "-", F.lit(0.0))
+        .when(F.col("kind") == "n", F.col("value").try_cast("double"))
+        .alias("hours"),
     )
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sprintlens.functions.text import all_substrings, first_word
+from sprintlens.functions.text import first_word
 
 PERSON = ["sprint_id", "fragment"]
 TEAM_KEY = ["sprint_id"]
@@ -29,11 +29,10 @@ WEEK_LABELS = ((1, "1° Semana End"), (2, "2° Semana End"), (3, "3° Semana End
 def _containing(names: DataFrame, name_col: str, parts: DataFrame, part_col: str) -> DataFrame:
     """Pairs (name, part) of one sprint where the name contains the part as a substring.
 
-    Each name is expanded to its substrings and joined on equality, so the work
-    grows with the number of names rather than with names × parts.
+    Only the few names and parts of the same sprint meet.
     """
-    expanded = names.select("sprint_id", name_col, F.explode(all_substrings(name_col)).alias("_sub"))
-    return expanded.join(parts.withColumnRenamed(part_col, "_sub"), ["sprint_id", "_sub"]).withColumn(part_col, F.col("_sub")).drop("_sub")
+    same_sprint = names.select("sprint_id", name_col).join(parts, "sprint_id")
+    return same_sprint.where(F.col(name_col).contains(F.col(part_col)))
 
 
 def resolve_assignee(board: DataFrame, plan: DataFrame) -> DataFrame:

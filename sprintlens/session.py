@@ -44,13 +44,3 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
-
-
-
-def few_input_files(df: DataFrame) -> bool:
-    """True when ``df`` reads fewer files than the session has cores.
-
-    Such input is scanned by few tasks, so work after the scan needs a shuffle
-    to use every core. The check lists input files on the driver and runs no job.
-    """
-    return len(df.inputFiles()) < df.sparkSession.sparkContext.defaultParallelism

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlens.session import checkpoint_dir
+from sprintlens.sources.table_store import fresh_folder
 
 
 def _status(spark: SparkSession, path: str):
@@ -40,14 +39,9 @@ def read_stream(spark: SparkSession, path: str, schema: str | None = None) -> Da
     return reader.parquet(path)
 
 
-def stream_home(spark: SparkSession, job: str, source: str) -> str:
-    """Folder holding one streaming job's checkpoint and output, under the shared checkpoint folder.
-
-    Keyed by job name and source path, so rerunning the job over the same
-    source resumes from its checkpoint.
-    """
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_dir(spark).rstrip('/')}/sprintlens-streams/{job}-{digest}"
+def stream_home(spark: SparkSession, job: str) -> str:
+    """A new folder for a streaming job's checkpoint and output, under the shared checkpoint folder."""
+    return fresh_folder(spark, f"{checkpoint_dir(spark).rstrip('/')}/sprintlens-streams", job)
 
 
 def batch_writer(table_dir: str):

@@ -51,13 +51,14 @@ def current_logs_batch(feed: DataFrame) -> DataFrame:
     return current_logs(latest_version(feed))
 
 
-def run_worklog_state(spark: SparkSession, feed_path: str) -> DataFrame:
+def run_worklog_state(spark: SparkSession, feed_path: str, home: str | None = None) -> DataFrame:
     """Bring the work-log state up to date with the feed and return the current logs.
 
-    Restarting after a stop resumes from the checkpoint; a micro-batch that
+    ``home`` holds the checkpoint and the state; a run given the home of an
+    earlier one carries on from it, and one without starts afresh. A micro-batch that
     is replayed rewrites its own sink folder, so nothing is lost or counted twice.
     """
-    home = stream_home(spark, "worklog-state", feed_path)
+    home = home or stream_home(spark, "worklog-state")
     updates = f"{home}/updates"
     versions = latest_version(read_stream(spark, feed_path, FEED_SCHEMA))
     writer = versions.writeStream.outputMode("update").foreachBatch(batch_writer(updates))
@@ -101,9 +102,12 @@ def late_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def run_late_changes(spark: SparkSession, feed_path: str) -> DataFrame:
-    """Flag late changes continuously; redelivered copies give one row when read."""
-    home = stream_home(spark, "late-changes", feed_path)
+def run_late_changes(spark: SparkSession, feed_path: str, home: str | None = None) -> DataFrame:
+    """Flag late changes continuously; redelivered copies give one row when read.
+
+    A run given the ``home`` of an earlier one carries on from it.
+    """
+    home = home or stream_home(spark, "late-changes")
     flagged = f"{home}/flagged"
     writer = late_changes(read_stream(spark, feed_path, FEED_SCHEMA)).writeStream.outputMode("append").foreachBatch(
         batch_writer(flagged)

@@ -148,13 +148,10 @@ def test_cell_rules(spark, cell, ok):
     assert I.explode_worklogs(df, ["source_path", "row_pos", "issue_key"]).count() == (1 if ok else 0)
 
 
-def test_replayed_rows_split_path(spark, sf_small, scratch_dir):
-    # Stored as many files, the input takes the path that shuffles only files landed twice.
-    spark.read.parquet(f"{sf_small}/issue_rows.parquet").repartition(24).write.parquet(f"{scratch_dir}/rows")
-    rows = spark.read.parquet(f"{scratch_dir}/rows")
-    assert not I.few_input_files(rows)
-    got = I.unique_file_rows(rows).select("source_path", "row_pos", "issue_key", "landed_at")
-    assert got.count() == rows.select("source_path", "row_pos").distinct().count()
-    assert got.groupBy("source_path", "row_pos").count().where("count > 1").count() == 0
-    current = I.current_export_rows(rows)
-    assert current.count() == current.select("sprint_id", "row_pos").distinct().count()
+@pytest.mark.parametrize("files", [1, 24])
+def test_replayed_rows_by_number_of_files(spark, sf_small, scratch_dir, files):
+    stored = spark.read.parquet(f"{sf_small}/issue_rows.parquet")
+    stored.repartition(files).write.parquet(f"{scratch_dir}/rows")
+    columns = ["source_path", "row_pos", "issue_key"]
+    got = I.unique_file_rows(spark.read.parquet(f"{scratch_dir}/rows")).select(*columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, stored.select(*columns).distinct().collect()))

@@ -15,29 +15,27 @@ def as_set(df, cols):
     return {tuple(r[c] for c in cols) for r in df.collect()}
 
 
-def test_state_equals_batch_across_restart(spark, sf_small, scratch_dir, monkeypatch):
+def test_state_equals_batch_across_restart(spark, sf_small, scratch_dir):
     feed = spark.read.parquet(f"{sf_small}/worklog_feed.parquet")
     src = f"{scratch_dir}/feed"
     # the feed arrives in two parts by change order; the stream is restarted in between
     middle = feed.approxQuantile("change_id", [0.5], 0.0)[0]
     feed.where(F.col("change_id") <= middle).write.mode("append").parquet(src)
-    monkeypatch.setattr(S, "stream_home", lambda spark, job, source: f"{scratch_dir}/home-{job}")
-    S.run_worklog_state(spark, src)
+    S.run_worklog_state(spark, src, f"{scratch_dir}/home")
     feed.where(F.col("change_id") > middle).write.mode("append").parquet(src)
-    state = S.run_worklog_state(spark, src)
+    state = S.run_worklog_state(spark, src, f"{scratch_dir}/home")
     batch = S.current_logs_batch(feed)
     assert as_set(state, S.STATE_COLUMNS) == as_set(batch, S.STATE_COLUMNS)
     hours = S.author_daily_hours(state)
     assert as_set(hours, ["author", "work_day", "seconds"]) == as_set(S.author_daily_hours(batch), ["author", "work_day", "seconds"])
 
 
-def test_late_changes_once(spark, sf_small, scratch_dir, monkeypatch):
+def test_late_changes_once(spark, sf_small, scratch_dir):
     feed = spark.read.parquet(f"{sf_small}/worklog_feed.parquet")
     src = f"{scratch_dir}/feed"
     feed.write.mode("append").parquet(src)
     feed.orderBy("change_id").limit(500).write.mode("append").parquet(src)  # redelivered copies of some changes
-    monkeypatch.setattr(S, "stream_home", lambda spark, job, source: f"{scratch_dir}/home-{job}")
-    got = S.run_late_changes(spark, src)
+    got = S.run_late_changes(spark, src, f"{scratch_dir}/home")
     want = S.late_changes(feed.dropDuplicates(["change_id"]))
     assert got.count() == want.count()
     assert as_set(got, ["change_id", "lag_days"]) == as_set(want, ["change_id", "lag_days"])
