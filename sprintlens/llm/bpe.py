@@ -13,13 +13,14 @@ from __future__ import annotations
 import hashlib
 import json
 import string
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models
 
-CACHED_FRAGMENTS = 700_000
+CACHED_FRAGMENTS = 500_000
 LONG_FRAGMENT = 64
 ENCODED_AT_ONCE = 2048
 #: ASCII marks that form a pre-token of their own after a word; an apostrophe may start a contraction.
@@ -33,7 +34,7 @@ class FragmentEncoder:
     its results are cached, at most ``CACHED_FRAGMENTS`` at a time.
     """
 
-    def __init__(self, tokenizer_path: str, render: Callable[[list[int]], object] = tuple) -> None:
+    def __init__(self, tokenizer_path: str, render: Callable[[Sequence[int]], object] = tuple) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -50,7 +51,9 @@ class FragmentEncoder:
         self.inside = {pair for piece in pieces for pair in zip(piece, piece[1:])}
         self.render = render
         self.cache: dict[bytes, object] = {}
-        self.words: dict[str, list[int]] = {}
+        #: Ids of words as packed numbers, a fifth of the memory of lists.
+        self.words: dict[str, bytes] = {"": b""}
+        self.id_code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
 
     def encode(self, text: bytes) -> list:
         """The rendered fragments of a UTF-8 text, in order."""
@@ -69,7 +72,7 @@ class FragmentEncoder:
         with exactly one word-end token.
         """
         if len(self.words) > CACHED_FRAGMENTS:
-            self.words.clear()
+            self.words = {"": b""}
         parts = {}
         for fragment in fragments:
             text = fragment.decode("utf-8")
@@ -79,9 +82,9 @@ class FragmentEncoder:
             else:
                 self.cache[fragment] = self.render(self._pieces(text))
         words = self.words
-        self._learn_words(list({part for pair in parts.values() for part in pair}.difference(words, ("",))))
+        self._learn_words(list({part for pair in parts.values() for part in pair}.difference(words)))
         for fragment, (word, marks) in parts.items():
-            self.cache[fragment] = self.render((words[word] if word else []) + (words[marks] if marks else []))
+            self.cache[fragment] = self.render(array(self.id_code, words[word] + words[marks]))
 
     def _learn_words(self, words: list[str]) -> None:
         for at in range(0, len(words), ENCODED_AT_ONCE):
@@ -96,7 +99,7 @@ class FragmentEncoder:
                     word = []
             if len(known) != len(some):
                 known = [self.tokenizer.encode(word, add_special_tokens=False).ids for word in some]
-            self.words.update(zip(some, known))
+            self.words.update((word, array(self.id_code, ids).tobytes()) for word, ids in zip(some, known))
 
     def _pieces(self, text: str) -> list[int]:
         """Ids of a fragment that is no plain word, cut at every forbidden pair if it is long."""
@@ -149,7 +152,7 @@ def round_trip_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens: dict[int, str] = {}
 
-        def render(ids: list[int]) -> tuple[int, bytes, bytes]:
+        def render(ids: Sequence[int]) -> tuple[int, bytes, bytes]:
             for id in ids:
                 if id not in tokens:
                     tokens[id] = encoder.tokenizer.id_to_token(id)

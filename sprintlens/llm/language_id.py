@@ -23,7 +23,7 @@ WORD_LETTERS = 24
 SAMPLE_DOCUMENTS, SAMPLE_WORDS = 1500, 20_000
 FITTING_ROUNDS = 4
 FLOOR = 1e-7
-CACHED_FRAGMENTS = 600_000
+CACHED_FRAGMENTS = 300_000
 TEXTS_AT_ONCE = 64
 IS_LETTER = np.fromiter((chr(code).isalpha() for code in range(0x110000)), bool, 0x110000)
 
