@@ -168,9 +168,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     """Group documents whose fingerprints are connected by steps of at most ``max_bits`` bits.
 
     Takes ``doc_id`` and ``text`` (other columns are ignored) and returns a row
-    per document: ``doc_id, text_hash, fingerprint`` (long) and ``component_id``,
-    the smallest doc_id of the group, the document's own included. ``text_hash``
-    tells rows with the same doc_id apart. Null texts count as empty; all texts
+    per document: ``doc_id, text_hash, fingerprint`` (long), ``component_id``, the
+    smallest doc_id of the group, the document's own included, and ``label``, a
+    fingerprint of the group. If doc_ids repeat, ``text_hash`` tells rows apart
+    and ``label`` groups. Null texts count as empty; all texts
     without words share fingerprint 0. An empty table gives an empty result.
     """
     marked = materialize(
@@ -180,7 +181,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     labels = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
     labelled = distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
     smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    groups = labelled.join(smallest, "label").select("fingerprint", "component_id")
+    groups = labelled.join(smallest, "label").select("fingerprint", "component_id", "label")
     return marked.join(groups, "fingerprint")
 
 
@@ -190,7 +191,7 @@ def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 4, max_bit
     Rows that repeat a doc_id count as different documents if their texts differ.
     """
     groups = near_duplicates(documents, shingle_words, max_bits)
-    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept.*")
+    kept = groups.groupBy("label").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept.*")
     key = ["doc_id", "text_hash"]
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*documents.columns).alias("row"))
     return rows.join(kept, key, "left_semi").dropDuplicates(key).select("row.*")
