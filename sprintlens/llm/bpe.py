@@ -15,6 +15,7 @@ import json
 import string
 from array import array
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,8 +44,7 @@ class FragmentEncoder:
         self.suffix = model.get("end_of_word_suffix")
         if not self.suffix or self.tokenizer.decoder is not None:
             raise ValueError("the vocabulary must mark word ends and have no decoder of its own")
-        merges = [tuple(pair) if isinstance(pair, list) else tuple(pair.split(" ")) for pair in model["merges"]]
-        self.inner = models.BPE(vocab=model["vocab"], merges=merges)
+        self.path = tokenizer_path
         self.specials = tuple(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         self.ends = {id for token, id in model["vocab"].items() if token.endswith(self.suffix)}
         pieces = (token.removesuffix(self.suffix) for token in model["vocab"] if token not in self.specials)
@@ -55,6 +55,14 @@ class FragmentEncoder:
         self.words: dict[str, bytes] = {"": b""}
         self.id_code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
 
+    @cached_property
+    def inner(self) -> models.BPE:
+        """The same merges without word ends, for fragments that end inside a word."""
+        with open(self.path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merges = [tuple(pair) if isinstance(pair, list) else tuple(pair.split(" ")) for pair in model["merges"]]
+        return models.BPE(vocab=model["vocab"], merges=merges)
+
     def encode(self, text: bytes) -> list:
         """The rendered fragments of a UTF-8 text, in order."""
         fragments = text.split()
