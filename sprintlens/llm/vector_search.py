@@ -28,8 +28,8 @@ SAMPLE_ROWS = 20_000
 LEAF_SAMPLE = 160
 #: Vectors of one leaf that are compared in one task; larger leaves are dealt over several.
 LEAF_ROWS = 4096
-#: Vectors, over all trees, that one task compares.
-TASK_ROWS = 16_384
+#: Vectors, over all trees, that one task compares; every task returns a list of neighbours per query.
+TASK_ROWS = 65_536
 QUERIES_AT_ONCE = 256
 ROUNDING = 1e-9
 
