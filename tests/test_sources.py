@@ -155,3 +155,13 @@ def test_replayed_rows_by_number_of_files(spark, sf_small, scratch_dir, files):
     columns = ["source_path", "row_pos", "issue_key"]
     got = I.unique_file_rows(spark.read.parquet(f"{scratch_dir}/rows")).select(*columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, stored.select(*columns).distinct().collect()))
+
+
+@pytest.mark.parametrize("summary", ['panel 5" x 3" wide', 'a 5" panel'])
+def test_quotes_inside_plain_text_are_kept(spark, summary):
+    header = "Issue key,Summary,Issue Type,Status,Assignee,Original estimate,Time Spent"
+    whole = f"{header}\nABCD-1,{summary},Task,Done,Ana,3600,0\n"
+    files = spark.createDataFrame([("whole", whole), ("cut", whole + 'ABCD-2,"never closed')], "path string, content string")
+    rows, rejected = read_issue_exports(files)
+    assert [(row.path, row.summary) for row in rows.collect()] == [("whole", summary)]
+    assert [tuple(row) for row in rejected.collect()] == [("cut", "open_quote")]
