@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sprintlens.functions.dates import export_name_date, file_name, folder_of
+from sprintlens.functions.text import fold_accents, trim_space
 from sprintlens.operators.issues import landed_exports, mentions_sprint
 
 
@@ -118,3 +120,67 @@ def person_sprint_totals(daily_hours: DataFrame) -> DataFrame:
         F.sum("h").alias("total_hours"),
         F.max("m").alias("max_day_hours"),
     )
+
+
+def estimate_drift(issue_rows: DataFrame, estimate_rows: DataFrame) -> DataFrame:
+    """Per sprint issue: how its original estimate moved across the sprint's landed exports.
+
+    Both inputs hold landed export rows; a file found in both or landed twice counts once.
+    """
+    fields = ["source_path", "row_pos", "issue_key", "sprint_labels", "original_estimate"]
+    sprint = folder_of("source_path")
+    day = export_name_date(file_name("source_path"))
+    seen = (
+        issue_rows.select(*fields)
+        .unionByName(estimate_rows.select(*fields))
+        .where(mentions_sprint(F.col("sprint_labels"), sprint))
+        .groupBy("source_path", "issue_key")
+        .agg(F.min_by(F.struct("original_estimate"), "row_pos")["original_estimate"].alias("estimate"))
+        .select(sprint.alias("sprint_id"), "issue_key", day.alias("day"), "source_path", "estimate")
+        .where("day is not null")
+    )
+    order = Window.partitionBy("sprint_id", "issue_key").orderBy("day", "source_path")
+    before = F.lag(F.struct("estimate")).over(order)
+    changed = before.isNotNull() & ~before["estimate"].eqNullSafe(F.col("estimate"))
+    place, value = F.struct("day", "source_path"), F.struct("estimate")
+    return (
+        seen.withColumn("changed", changed)
+        .groupBy("sprint_id", "issue_key")
+        .agg(
+            F.count("*").alias("n_exports"),
+            F.min_by(value, place)["estimate"].alias("first_estimate_s"),
+            F.max_by(value, place)["estimate"].alias("last_estimate_s"),
+            F.count_if("changed").alias("n_changes"),
+            F.max(F.when(F.col("changed"), F.col("day"))).alias("last_changed"),
+        )
+        .select(
+            "sprint_id", "issue_key", "n_exports", "first_estimate_s", "last_estimate_s",
+            (F.col("last_estimate_s") - F.col("first_estimate_s")).alias("drift_s"), "n_changes", "last_changed",
+        )
+    )
+
+
+def issue_history(issue_rows: DataFrame) -> DataFrame:
+    """Periods in which an issue's status, assignee and estimate stayed the same, over all exports.
+
+    An issue shown several times on one date is taken from its smallest path and
+    lowest row. The last period of each issue is open (``valid_to`` is null).
+    """
+    state = ["status", "assignee", "original_estimate"]
+    shown = F.struct("status", trim_space(fold_accents("assignee")).alias("assignee"), "original_estimate")
+    seen = (
+        issue_rows.join(landed_exports(issue_rows).select("source_path", "snapshot_date"), "source_path")
+        .groupBy("issue_key", "snapshot_date")
+        .agg(F.min_by(shown, F.struct("source_path", "row_pos")).alias("state"))
+    )
+    order = Window.partitionBy("issue_key").orderBy("snapshot_date")
+    periods = (
+        seen.withColumn("starts", ~F.col("state").eqNullSafe(F.lag("state").over(order)))
+        .withColumn("period", F.count_if("starts").over(order))
+        .groupBy("issue_key", "period")
+        .agg(F.min("snapshot_date").alias("valid_from"), F.first("state").alias("state"), F.count("*").alias("n_seen"))
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("issue_key").orderBy("valid_from"))
+    return periods.select(
+        "issue_key", "valid_from", following.alias("valid_to"), *(f"state.{name}" for name in state), "n_seen"
+    )

@@ -8,9 +8,16 @@ flat table is wanted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sprintlens.functions.labels import plain_decimal
+
+ISSUE_HEADER = (
+    "Assignee", "Summary", "Issue key", "Issue Type", "Status", "Original estimate", "Total Time Spent",
+    "Init Spent Date", "Original Sprint",
+)
+
 
 def timesheet(daily_hours: DataFrame) -> DataFrame:
     """One row per sprint day: weekday name and ``hours`` as a person → hours map."""
@@ -47,3 +54,80 @@ def issue_day_matrix(facts: DataFrame, issue_daily: DataFrame, bounds: DataFrame
         .join(logged, ["sprint_id", "row_pos"], "left")
         .select("sprint_id", "row_pos", "issue_key", "assignee", filled.alias("hours"))
     )
+
+
+def sheet_lines(facts: DataFrame, issue_daily: DataFrame, daily_hours: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The lines of each sprint's two sheets, ``issues`` and ``timesheet``, as arrays of texts.
+
+    Line 0 is the header. Issues have a column per sprint date, the timesheet one
+    per person; all lines of a sheet have equally many cells.
+    """
+
+    def date_text(day: Column) -> Column:
+        return F.date_format(day, "dd/MM/yyyy")
+
+    def texts(hours: Column) -> Column:
+        return F.transform(hours, plain_decimal)
+
+    matrix = issue_day_matrix(facts, issue_daily, bounds).select("sprint_id", "row_pos", "hours")
+    issues = facts.join(matrix, ["sprint_id", "row_pos"]).select(
+        "sprint_id",
+        F.lit("issues").alias("sheet"),
+        F.row_number().over(Window.partitionBy("sprint_id").orderBy("row_pos")).alias("line_no"),
+        F.concat(
+            F.array(
+                "assignee", "summary", "issue_key", "issue_type", "status", plain_decimal(F.col("estimate_h")),
+                plain_decimal(F.col("total_spent_h")), date_text(F.col("first_logged_date")), "origin_sprint",
+            ),
+            texts(F.map_values("hours")),
+            F.array(plain_decimal(F.col("sprint_spent_h"))),
+        ).alias("cells"),
+    )
+    dates = F.transform(F.sequence("start_date", "end_date", F.expr("interval 1 day")), date_text)
+    issues_header = bounds.join(facts.select("sprint_id").distinct(), "sprint_id", "left_semi").select(
+        "sprint_id",
+        F.lit("issues").alias("sheet"),
+        F.lit(0).alias("line_no"),
+        F.concat(F.array(*map(F.lit, ISSUE_HEADER)), dates, F.array(F.lit("Time Spent Sprint"))).alias("cells"),
+    )
+    days = daily_hours.groupBy("sprint_id", "day").agg(
+        F.array_sort(F.collect_list(F.struct("assignee", "hours"))).alias("people")
+    )
+    timesheet_lines = days.select(
+        "sprint_id",
+        F.lit("timesheet").alias("sheet"),
+        F.row_number().over(Window.partitionBy("sprint_id").orderBy("day")).alias("line_no"),
+        F.concat(F.array(date_text(F.col("day")), F.date_format("day", "EEEE")), texts(F.col("people.hours"))).alias("cells"),
+    )
+    timesheet_header = days.groupBy("sprint_id").agg(F.min("people.assignee").alias("people")).select(
+        "sprint_id",
+        F.lit("timesheet").alias("sheet"),
+        F.lit(0).alias("line_no"),
+        F.concat(F.array(F.lit("Date"), F.lit("Week Day")), "people").alias("cells"),
+    )
+    lines = issues_header.unionByName(issues).unionByName(timesheet_header).unionByName(timesheet_lines)
+    return lines.withColumn("line_no", F.col("line_no").cast("bigint"))
+
+
+def write_sheets(lines: DataFrame, folder: str) -> None:
+    """Write one CSV file per sprint and sheet under a new ``folder``, header first."""
+    quoted = F.transform("cells", lambda cell: F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"')))
+    text = F.array_join(quoted, ",", "")
+    (
+        lines.select("sprint_id", "sheet", "line_no", text.alias("line"))
+        .repartition("sprint_id", "sheet")
+        .sortWithinPartitions("sprint_id", "sheet", "line_no")
+        .drop("line_no")
+        .write.partitionBy("sprint_id", "sheet")
+        .text(folder)
+    )
+
+
+def one_sheet(lines: DataFrame, sprint_id: str, sheet: str) -> DataFrame:
+    """One sprint's sheet as a flat table with the header's names as columns."""
+    chosen = lines.where((F.col("sprint_id") == sprint_id) & (F.col("sheet") == sheet))
+    header = chosen.where("line_no = 0").first()
+    if header is None:
+        raise ValueError(f"no sheet {sheet!r} of sprint {sprint_id!r}")
+    columns = [F.col("cells")[place].alias(name) for place, name in enumerate(header["cells"])]
+    return chosen.where("line_no > 0").orderBy("line_no").select(*columns)

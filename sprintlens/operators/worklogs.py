@@ -179,3 +179,30 @@ def first_credited_date(credited: Column | str = "credited") -> Column:
     """Calendar date of the leftmost valid log of a row (credited logs keep slot order)."""
     c = F.col(credited) if isinstance(credited, str) else credited
     return F.to_date(F.try_element_at(c, F.lit(1))["logged_at"])
+
+
+def live_sprint_hours(rows: DataFrame, logs: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Seconds per sprint issue in the live work-log state beside those its current export lists.
+
+    ``rows`` are sprint issues with ``exported_s``, their raw ``assignee`` and the
+    sprint's bounds; ``logs`` the live logs. Logs are summed per issue and minute
+    before they meet the rows, and credited by the row's assignee as exported ones are.
+    """
+    per_minute = logs.groupBy("issue_key", F.to_date("started").alias("day"), minute_of_day("started").alias("minute")).agg(
+        F.sum("seconds").alias("seconds")
+    )
+    in_sprint = F.col("day").between(F.col("start_date"), F.col("end_date"))
+    cutoff = cutoff_for(F.col("day"), in_sprint & F.col("assignee").isNotNull())
+    work_day = F.when(F.col("minute") > cutoff, F.col("day")).otherwise(F.date_sub("day", 1))
+    live = (
+        rows.join(person_cutoffs(overrides), "assignee", "left")
+        .join(per_minute, "issue_key")
+        .where(work_day.between(F.col("start_date"), F.col("end_date")))
+        .groupBy("sprint_id", "row_pos")
+        .agg(F.sum("seconds").alias("live_s"))
+    )
+    live_s = F.coalesce("live_s", F.lit(0)).cast("bigint")
+    return rows.join(live, ["sprint_id", "row_pos"], "left").select(
+        "sprint_id", "row_pos", "issue_key", report_name("assignee").alias("assignee"),
+        "exported_s", live_s.alias("live_s"), (live_s - F.col("exported_s")).alias("gap_s"),
+    )

@@ -4,6 +4,8 @@ sprint and person in that folder."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from sprintlens.operators import board as B
 from sprintlens.operators import issues as I
 from sprintlens.operators import worklogs as W
 from sprintlens.plans.report import SprintReport
+from sprintlens.session import materialize
+from sprintlens.sources.tables import ESTIMATE_ROWS
 
 # The person followed by the single-person daily hours series: a reviewer who
 # works in every team (the folded spelling of the name).
@@ -501,3 +505,108 @@ def sprint_burndown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     r = SprintReport(spark, tables_dir)
     return build(r.board, r.daily_hours)
+
+
+def person_overload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People planned above their capacity."""
+    from sprintlens.operators.analytics import person_overload as build
+
+    r = SprintReport(spark, tables_dir)
+    return build(r.plan, r.week_capacity)
+
+
+def daily_logging_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours available against hours logged, per person and sprint day."""
+    from sprintlens.operators.analytics import daily_logging_gaps as build
+
+    r = SprintReport(spark, tables_dir)
+    return build(r.capacity, r.daily_hours, r.facts)
+
+
+def effort_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours each person's sprint tasks should really take, from how earlier estimates held."""
+    from sprintlens.operators.analytics import effort_forecast as build
+    from sprintlens.operators.analytics import estimate_accuracy as accuracy
+
+    r = SprintReport(spark, tables_dir)
+    return build(materialize(accuracy(r.board)), r.bounds)
+
+
+def estimate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each sprint issue's estimate changed across the landed exports."""
+    from sprintlens.operators.history import estimate_drift as build
+
+    tables = SprintReport(spark, tables_dir).tables
+    return build(tables.issue_rows, tables.read(ESTIMATE_ROWS))
+
+
+def issue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of unchanged status, assignee and estimate of every issue."""
+    from sprintlens.operators.history import issue_history as build
+
+    return build(SprintReport(spark, tables_dir).tables.issue_rows)
+
+
+def report_history(
+    spark: SparkSession, tables_dir: str, sprint: str | None = None, snapshot_date: dt.date | None = None
+) -> DataFrame:
+    """The board of every landed export, or of one sprint and snapshot date."""
+    from sprintlens.plans.report_job import choose_report
+
+    tables = choose_report(SprintReport(spark, tables_dir).tables, sprint, snapshot_date)
+    return SprintReport(spark, tables_dir, tables).board_history
+
+
+def report_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sprints can be reported, how stale their exports are and how many faults they hold."""
+    from sprintlens.functions.dates import folder_of
+    from sprintlens.operators import quality as Q
+    from sprintlens.operators.planning import plan_rows
+    from sprintlens.sources.catalog import landing_backlog as backlog
+
+    r = SprintReport(spark, tables_dir)
+    sprints = (
+        r.tables.export_catalog.select(F.col("folder").alias("sprint_id"))
+        .unionByName(r.tables.issue_rows.select("source_path").distinct().select(folder_of("source_path").alias("sprint_id")))
+        .unionByName(r.tables.sheet_cells.select("workbook_path").distinct().select(folder_of("workbook_path").alias("sprint_id")))
+    )
+    repeated = Q.duplicate_issue_rows(r.tables.issue_rows).join(r.current_exports, "source_path")
+    one = F.lit(1).alias("n")
+    counts = {
+        "n_issues": r.sprint_issues.select("sprint_id", one),
+        "has_bounds": r.bounds.select("sprint_id", one),
+        "has_capacity": r.capacity.select("sprint_id", one),
+        "n_plan_problems": Q.plan_validation(plan_rows(r.plan_cells, r.plan_headers), r.export_rows).select("sprint_id", one),
+        "n_repeated_keys": repeated.select("sprint_id", one),
+        "n_malformed_logs": r.sprint_issues.select("sprint_id", I.malformed_count("log_cells").alias("n")),
+        "n_spent_mismatches": Q.spent_reconciliation(r.sprint_issues).select("sprint_id", one),
+    }
+    return Q.report_readiness(sprints, r.current_exports, backlog(r.tables.export_catalog, r.current_exports), counts)
+
+
+def live_sprint_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours per sprint issue by the live work-log feed, beside those of the current export."""
+    from sprintlens.streaming import worklog_feed as S
+
+    r = SprintReport(spark, tables_dir)
+    rows = r.credited_rows.select(
+        "sprint_id", "row_pos", "issue_key", "assignee", "start_date", "end_date", W.sprint_seconds("credited").alias("exported_s")
+    )
+    return W.live_sprint_hours(materialize(rows), S.run_worklog_state(spark, S.feed_path(tables_dir)), r.tables.cutoff_overrides)
+
+
+def nightly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the newly arrived exports, then report every sprint; returns the written board."""
+    from sprintlens.plans.report_job import nightly_report as run
+
+    return run(spark, SprintReport(spark, tables_dir).tables, _run_folder(spark, "nightly"))
+
+
+def publish_sprint_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each sprint's issue sheet and timesheet as files; returns their lines."""
+    from sprintlens.operators.reports import sheet_lines, write_sheets
+
+    r = SprintReport(spark, tables_dir)
+    lines = materialize(sheet_lines(r.facts, W.issue_daily_hours(r.sprint_logs), r.daily_hours, r.bounds))
+    write_sheets(lines, _run_folder(spark, "sheets"))
+    return lines

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprintlens.functions.dates import export_name_date, file_name, folder_of
 from sprintlens.operators import board as B
 from sprintlens.operators import issues as I
 from sprintlens.operators import planning as P
@@ -192,3 +193,29 @@ class SprintReport:
         return T.segments(
             T.estimate_lane(rows, moved, keys, "board_pos"), T.spent_lane(rows, keys), subjects, team_week, keys
         )
+
+    # -- past exports ------------------------------------------------------------------
+
+    @cached_property
+    def board_history(self) -> DataFrame:
+        """The board of every landed export, as if that export were its sprint's current one.
+
+        The board operators work on one sprint's rows at a time; here each export
+        takes the sprint's place, with the sprint's bounds and plan.
+        """
+        exports = I.landed_exports(self.tables.issue_rows).select("sprint_id", "source_path")
+        rows = I.filter_sprint(I.unique_file_rows(self.tables.issue_rows.join(exports, "source_path")))
+
+        def per_export(table: DataFrame) -> DataFrame:
+            return table.join(exports, "sprint_id").withColumn("sprint_id", F.col("source_path")).drop("source_path")
+
+        credited = W.with_credited_logs(
+            rows.withColumn("sprint_id", F.col("source_path")), per_export(self.bounds), self.tables.cutoff_overrides
+        )
+        board = B.task_board(B.issue_facts(credited), per_export(self.plan)).withColumnRenamed("sprint_id", "source_path")
+        return board.select(
+            "source_path",
+            folder_of("source_path").alias("sprint_id"),
+            export_name_date(file_name("source_path")).alias("snapshot_date"),
+            *B.BOARD_COLUMNS[1:],
+        )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # The inputs this library reads, by table name.
 ISSUE_ROWS = "issue_rows"  # landed export rows
 EXPORT_FILES = "export_files"  # raw CSV exports not landed yet
+ESTIMATE_ROWS = "estimate_rows"  # estimates in further landed exports
 SHEET_CELLS = "sheet_cells"  # cells of the sprint workbooks
 EXPORT_CATALOG = "export_catalog"  # listing of every file under the sprint folders
 WORKLOG_FEED = "worklog_feed"  # change stream of work logs
