@@ -22,6 +22,8 @@ from sprintlens.functions.dates import DEFAULT_CUTOFF_MIN, clock_minutes, minute
 from sprintlens.functions.text import report_name
 from sprintlens.operators.issues import valid_logs
 
+CUTOFF_COPIES = 32
+
 
 def valid_overrides(overrides: DataFrame) -> DataFrame:
     """Overrides with a readable ``H:MM`` time, as ``(assignee, day, cutoff_min)``."""
@@ -45,6 +47,19 @@ def person_cutoffs(overrides: DataFrame) -> DataFrame:
     )
 
 
+def with_person_cutoffs(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Issue rows with the rollover times of their raw assignee.
+
+    One person, or nobody, may be the assignee of a large share of all rows. The
+    small side is therefore repeated, and the rows of an assignee are dealt over
+    the copies by their position.
+    """
+    copies = F.explode(F.sequence(F.lit(0), F.lit(CUTOFF_COPIES - 1)))
+    cutoffs = person_cutoffs(overrides).withColumn("copy", copies)
+    dealt = rows.withColumn("copy", F.pmod("row_pos", F.lit(CUTOFF_COPIES)).cast("int"))
+    return dealt.join(cutoffs, ["assignee", "copy"], "left").drop("copy")
+
+
 def cutoff_for(day: Column, applies: Column) -> Column:
     """Rollover minutes for a day of a row carrying ``dated_cutoffs`` and ``standing_cutoff``."""
     looked_up = F.coalesce(F.try_element_at(F.col("dated_cutoffs"), day), F.col("standing_cutoff"))
@@ -67,7 +82,7 @@ def with_credited_logs(sprint_issues: DataFrame, bounds: DataFrame, overrides: D
     log's calendar date when that date is a sprint day; otherwise 12:00. Each
     credited log carries ``in_sprint`` (work day within the bounds).
     """
-    rows = sprint_issues.join(bounds, "sprint_id").join(person_cutoffs(overrides), "assignee", "left")
+    rows = with_person_cutoffs(sprint_issues.join(bounds, "sprint_id"), overrides)
 
     def in_bounds(day: Column) -> Column:
         return day.between(F.col("start_date"), F.col("end_date"))
@@ -195,7 +210,7 @@ def live_sprint_hours(rows: DataFrame, logs: DataFrame, overrides: DataFrame) ->
     cutoff = cutoff_for(F.col("day"), in_sprint & F.col("assignee").isNotNull())
     work_day = F.when(F.col("minute") > cutoff, F.col("day")).otherwise(F.date_sub("day", 1))
     live = (
-        rows.join(person_cutoffs(overrides), "assignee", "left")
+        with_person_cutoffs(rows, overrides)
         .join(per_minute, "issue_key")
         .where(work_day.between(F.col("start_date"), F.col("end_date")))
         .groupBy("sprint_id", "row_pos")
