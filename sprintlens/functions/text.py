@@ -45,24 +45,3 @@ def trim_space(col: Column | str) -> Column:
     """Remove leading and trailing white space of any kind."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
-def all_substrings(col: Column | str) -> Column:
-    """Array of every non-empty substring of the text (duplicates removed).
-
-    Used to turn "a contains b" tests into equality joins: a text of length L
-    yields at most L(L+1)/2 entries, so the work grows with the number of
-    names, never with the number of name pairs.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.array_distinct(
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(c), F.lit(1))),
-                lambda start: F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.length(c) - start + 1, F.lit(1))),
-                    lambda n: F.substring(c, start, n),
-                ),
-            )
-        )
-    )

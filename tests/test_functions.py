@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sprintlens.functions.dates import clock_minutes, export_name_date, folder_of, file_name
-from sprintlens.functions.text import all_substrings, fold_accents, last_words
+from sprintlens.functions.text import fold_accents, last_words
 
 
 def one(spark, expr, value, schema="v string"):
@@ -60,8 +60,6 @@ def test_paths(spark):
     assert one(spark, file_name, path) == "Jira_1-2-25.csv"
 
 
-def test_last_words_and_substrings(spark):
+def test_last_words(spark):
     assert one(spark, lambda c: last_words(c, 3), "Data ABCD Sprint 2") == "ABCD Sprint 2"
     assert one(spark, lambda c: last_words(c, 3), "S1") == "S1"
-    subs = set(one(spark, all_substrings, "abca"))
-    assert subs == {"a", "b", "c", "ab", "bc", "ca", "abc", "bca", "abca"}
