@@ -242,5 +242,6 @@ def predict(documents: DataFrame, model: SegmentedUnigrams) -> DataFrame:
                 [pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"]
             )
 
-    guessed = documents.withColumn("lang_pred", guess("text"))
+    # A filter on a deterministic column would move below it and guess every text twice.
+    guessed = documents.withColumn("lang_pred", guess.asNondeterministic()("text"))
     return guessed.withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang_pred")})

@@ -215,6 +215,13 @@ def test_held_out_languages(spark, sf_small, empty):
     assert language_id.predict(rows.limit(1), language_id.train(empty.withColumn("lang", F.lit("en")), VOCABULARY)).first().lang_pred == "und"
 
 
+def test_filtered_languages_are_guessed_once(documents):
+    """A filter on the language and a use of it share one guess per text."""
+    model = language_id.train(documents.withColumn("lang", F.lit("en")), VOCABULARY)
+    known = language_id.predict(documents, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    assert known._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_shards_are_even_and_keep_groups(spark):
     source = random.Random(4)
     groups = [(group, source.randrange(1, 40)) for group in range(400) for _ in range(source.randrange(1, 20))]
