@@ -33,8 +33,11 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's tokens, packed into sequences of at most 4096."""
-    return packing.pack_documents(documents(spark, tables_dir), vocabulary_path())
+    """Place and checksum of every document's tokens, packed into sequences of at most 4096."""
+    pieces = packing.pack_documents(documents(spark, tables_dir), vocabulary_path())
+    return pieces.select(
+        "doc_id", "start", "length", packing.ids_crc32(F.col("ids")).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,17 +14,19 @@ from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
 from sprintlens.llm.bpe import FragmentEncoder
 
 SLACK = 1 / 64
 ID_BYTES = 4
-SCHEMA = pa.schema(
-    [(name, pa.int64()) for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")]
-)
+#: Packed tokens are handed on when there are so many, to bound the memory of a task.
+TOKENS_AT_ONCE = 1 << 21
+NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
+SCHEMA = pa.schema([*((name, pa.int64()) for name in NUMBERS), ("ids", pa.list_(pa.int32()))])
 
 
 def harmonic_pieces(length: int, capacity: int, slack: float = SLACK) -> Iterator[tuple[int, int]]:
@@ -46,6 +48,8 @@ class HarmonicPacker:
         self.capacity, self.next_id = capacity, first_id
         self.open: dict[int, list[tuple[int, int, int, bytes]]] = {}
         self.packed: list[tuple[int, ...]] = []
+        self.packed_ids: list[bytes] = []
+        self.packed_tokens = 0
 
     def add(self, doc_id: int, ids: bytes) -> None:
         """Pack a document's token ids, given as little-endian unsigned 32-bit numbers."""
@@ -80,24 +84,30 @@ class HarmonicPacker:
         offset = 0
         for doc_id, start, total, ids in pieces:
             length = len(ids) // ID_BYTES
-            self.packed.append((doc_id, start, length, crc32(ids), total, self.next_id, offset))
+            self.packed.append((doc_id, start, length, total, self.next_id, offset))
+            self.packed_ids.append(ids)
             offset += length
+        self.packed_tokens += offset
         self.next_id += 1
 
     def take(self) -> pa.RecordBatch:
-        rows, self.packed = self.packed, []
-        columns = list(zip(*rows)) or [()] * len(SCHEMA)
-        return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], schema=SCHEMA)
+        """The pieces of the sequences filled since the last call."""
+        rows, pieces, tokens = self.packed, self.packed_ids, self.packed_tokens
+        self.packed, self.packed_ids, self.packed_tokens = [], [], 0
+        columns = [pa.array(column, pa.int64()) for column in list(zip(*rows)) or [()] * len(NUMBERS)]
+        ends = np.cumsum([0, *(len(ids) // ID_BYTES for ids in pieces)], dtype=np.int32)
+        ids = pa.Array.from_buffers(pa.int32(), tokens, [None, pa.py_buffer(b"".join(pieces))])
+        return pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(ends), ids)], schema=SCHEMA)
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = 4096) -> DataFrame:
     """Tokenize every text, add ``end_id`` and pack the ids into sequences of at most ``capacity`` tokens.
 
     Returns a row per piece: ``doc_id, start`` (ids of its document before it),
-    ``length, ids_crc32, doc_tokens, sequence_id`` and ``offset`` (place in the
-    sequence). Null texts count as empty and give the single id ``end_id``; rows
-    that repeat a doc_id are packed one by one. Sequence ids are unique, not
-    gapless. An empty table gives an empty result.
+    ``length, doc_tokens, sequence_id, offset`` (place in the sequence) and
+    ``ids``, the piece's token ids. Null texts count as empty and give the single
+    id ``end_id``; rows that repeat a doc_id are packed one by one. Sequence ids
+    are unique, not gapless. An empty table gives an empty result.
     """
     end = array("I", [end_id]).tobytes()
 
@@ -107,8 +117,21 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 2, c
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
                 packer.add(doc_id, b"".join([*encoder.encode(text.as_py() or b""), end]))
+                if packer.packed_tokens >= TOKENS_AT_ONCE:
+                    yield packer.take()
             yield packer.take()
         packer.finish()
         yield packer.take()
 
-    return documents.select("doc_id", "text").mapInArrow(run, ", ".join(f"{name} long" for name in SCHEMA.names))
+    return documents.select("doc_id", "text").mapInArrow(run, ", ".join([*(f"{name} long" for name in NUMBERS), "ids array<int>"]))
+
+
+def ids_crc32(ids: Column) -> Column:
+    """CRC-32 of token ids as little-endian 32-bit numbers."""
+
+    @F.arrow_udf("long")
+    def checksum(pieces: pa.Array) -> pa.Array:
+        values, ends = pieces.values.to_numpy().astype("<i4", copy=False), pieces.offsets.to_pylist()
+        return pa.array([crc32(values[start:end]) for start, end in zip(ends, ends[1:])], pa.int64())
+
+    return checksum(ids)

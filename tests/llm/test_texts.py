@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+from array import array
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -126,7 +127,8 @@ def test_packing_places_every_id_once(documents, empty):
     tokenizer = Tokenizer.from_file(VOCABULARY)
     one_task = documents.coalesce(1)
     pieces = packing.pack_documents(one_task, VOCABULARY).collect()
-    tokens = Counter((doc_id, len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1) for doc_id, text in ROWS)
+    whole = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids + [2]) for doc_id, text in ROWS]
+    tokens = Counter((doc_id, len(ids)) for doc_id, ids in whole)
     lengths, sequences = Counter(), defaultdict(list)
     for piece in pieces:
         lengths[piece.doc_id, piece.doc_tokens] += piece.length
@@ -141,8 +143,12 @@ def test_packing_places_every_id_once(documents, empty):
     sizes = [sum(length for _, length in own) for own in sequences.values()]
     padding = sum(4096 - size for size in sizes if size & size - 1)
     assert padding <= packing.SLACK * sum(sizes)
-    nothing = [piece for piece in pieces if piece.doc_id == 2]
-    assert [(piece.length, piece.ids_crc32) for piece in nothing] == [(1, crc32(b"\2\0\0\0"))]
+    for doc_id, ids in whole:
+        if doc_id != 9:  # several rows
+            own = sorted((piece.start, piece.ids) for piece in pieces if piece.doc_id == doc_id)
+            assert [id for _, part in own for id in part] == ids
+    sums = packing.pack_documents(one_task, VOCABULARY).select("ids", packing.ids_crc32(F.col("ids")).alias("sum")).collect()
+    assert sums and all(row.sum == crc32(array("I", row.ids).tobytes()) for row in sums)
     assert packing.pack_documents(empty, VOCABULARY).count() == 0
 
 
