@@ -73,12 +73,10 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and place in it of every document, in 16 shards of near equal bytes with equal texts together."""
     text = F.coalesce("text", F.lit(""))
-    rows = documents(spark, tables_dir).select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("group_key")
-    )
-    placed = shards.into_shards(rows.withColumn("row_key", F.col("doc_id")), 16)
+    keys = {"size": (F.octet_length(text) + 1).cast("long"), "group_key": F.xxhash64(text), "row_key": F.col("doc_id")}
+    placed = shards.into_shards(documents(spark, tables_dir).withColumns(keys), 16)
     return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", "size", F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 

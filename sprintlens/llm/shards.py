@@ -91,7 +91,7 @@ def into_shards(rows: DataFrame, shards: int = 16, tolerance: float = 0.002) ->
     hashed = F.when(by_row, F.xxhash64("group_key", "row_key")).otherwise(F.xxhash64("group_key"))
     keyed = rows.withColumn("sort_key", F.shiftrightunsigned(hashed, 64 - KEY_BITS))
     placed = rows.sparkSession.createDataFrame(list(homes.items()), "group_key long, home int")
-    keyed = keyed.join(placed, "group_key", "left")
+    keyed = keyed.join(F.broadcast(placed), "group_key", "left")  # else whole rows move for it
 
     free = keyed.where("home is null").select(F.col("sort_key").alias("key"), F.col("size").alias("bytes"))
     targets, below = [], 0
@@ -118,7 +118,7 @@ def number_slots(rows: DataFrame) -> DataFrame:
     starts = runs.select("shard", "task", "first", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
     return (
         moved.withColumn("task", task)
-        .join(starts, ["shard", "task"])
+        .join(F.broadcast(starts), ["shard", "task"])  # a row per shard and task
         .withColumn("slot", F.col("start") + F.col("place") - F.col("first"))
         .drop("task", "first", "start", "place", "sort_key")
     )

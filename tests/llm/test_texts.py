@@ -15,8 +15,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sprintlens.llm import bpe, exact_dedup, language_id, packing, passages, personal_data, secret_scan, shards, simhash_dedup
+from sprintlens.llm import bpe, exact_dedup, jobs, language_id, packing, passages, personal_data, secret_scan, shards, simhash_dedup
 from sprintlens.llm.components import connected_components
+from sprintlens.session import materialize
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 WORDS = "the of and river stone light über élan casa 42 x".split()
@@ -245,3 +246,14 @@ def test_shards_are_even_and_keep_groups(spark):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
     assert all(len(own) == 1 for group, own in homes.items() if group != 1000)
     assert shards.into_shards(table.where("false"), 8).count() == 0
+
+
+def test_shards_hold_whole_documents(spark, sf_small, monkeypatch):
+    """The rows written in the order of their shards hold every column, and the checksums are of their texts."""
+    written = []
+    monkeypatch.setattr(shards, "materialize", lambda df: written.append(materialize(df)) or written[-1])
+    placed = jobs.document_shards(spark, sf_small)
+    stored = spark.read.parquet(f"{sf_small}/documents.parquet")
+    assert set(stored.columns) <= set(written[-1].columns)
+    expected = sorted((row.doc_id, crc32((row.text or "").encode())) for row in stored.collect())
+    assert rows_of(placed.select("doc_id", "text_crc32")) == expected
