@@ -26,7 +26,21 @@ IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://[^\s/@:]++(?::[^\s/@]*+)?@[A-Za-z0-9.-]++")
-ACCOUNT = re.compile(r"[:#. ]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})\b")
+#: Marks and words such as "number" or "no." may stand between a cue and the account.
+ACCOUNT = re.compile(
+    r"[:#. ]{0,3}(?:\b(?i:numbers?|no|nr|num|code|is)\b[:#. ]{0,3}){0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"
+)
+#: Characters of an account by country; others may have any number from 15 to 34.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FO FK GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 SCHEMES = ("http", "https", "ftp", "ssh")
 ACCOUNT_CUES = ("IBAN", "iban", "Iban", "account", "Account", "ACCOUNT")
 
@@ -49,6 +63,22 @@ def valid_account(account: str) -> bool:
     return int("".join(str(int(char, 36)) for char in plain[4:] + plain[:4])) % 97 == 1
 
 
+def account_end(text: str, start: int, end: int) -> int | None:
+    """Where the account at ``start`` ends, if one does: at the end of a word, with its country's length and right digits.
+
+    Capitals and digits up to ``end`` may belong to it or to the words behind it.
+    """
+    for stop in range(end, start, -1):
+        if text[stop - 1] == " " or text[stop : stop + 1].isalnum() or text[stop : stop + 1] == "_":
+            continue
+        size = stop - start - text.count(" ", start, stop)
+        if size < 15:
+            return None
+        if size == ACCOUNT_LENGTHS.get(text[start : start + 2], size) and valid_account(text[start:stop]):
+            return stop
+    return None
+
+
 def personal_data_finder() -> Callable[[str], list[Span]]:
     """A function that lists the personal data of a text."""
     anchors = ahocorasick.Automaton()
@@ -88,8 +118,8 @@ def personal_data_finder() -> Callable[[str], list[Span]]:
                 scheme = next((s for s in SCHEMES if text.endswith(s, 0, at - 2)), None)
                 if scheme and (match := LOGIN.match(text, at - 2)):
                     spans.append(("login_url", at - 2 - len(scheme), match.end()))
-            elif (match := ACCOUNT.match(text, at + 1)) and valid_account(match[1]):
-                spans.append(("bank_account", match.start(1), match.end(1)))
+            elif (match := ACCOUNT.match(text, at + 1)) and (end := account_end(text, *match.span(1))):
+                spans.append(("bank_account", match.start(1), end))
         return spans
 
     return find

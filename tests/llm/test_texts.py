@@ -177,6 +177,15 @@ def test_personal_data_equals_plain_expressions():
     assert "bank_account" not in [span[0] for span in find("IBAN GB82 WEST 1234 5698 7654 33")]
 
 
+@pytest.mark.parametrize("before", ["IBAN ", "IBAN: ", "account number ", "Account No.: ", "ACCOUNT NUMBER IS "])
+@pytest.mark.parametrize("account", ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"])
+@pytest.mark.parametrize("after", ["", ".", " BIC COBADEFFXXX", " 2024 12", " and more"])
+def test_accounts_between_other_words(before, account, after):
+    """The accounts are published examples."""
+    spans = [span for span in personal_data.personal_data_finder()(before + account + after) if span[0] == "bank_account"]
+    assert spans == [("bank_account", len(before), len(before + account))]
+
+
 def test_masked_personal_data(spark):
     rows = spark.createDataFrame([(None,), ("",), ("mail jo@mail.example.com or +1 (555) 010-4567.",)], "text string")
     masked = [row[0] for row in rows.select(personal_data.without_personal_data(F.col("text"))).collect()]
