@@ -118,8 +118,13 @@ def _grouped_by_text(documents: DataFrame, digest) -> DataFrame:
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents with one row left of each text: that of the largest doc_id."""
-    kept = exact_duplicates(documents).where("kept").select("doc_id", "text_hash")
-    key = ["doc_id", "text_hash"]
+    """The documents with one row left of each text: that of the largest doc_id, or one without if no copy has any."""
+    return rows_kept(documents, exact_duplicates(documents).where("kept"))
+
+
+def rows_kept(documents: DataFrame, kept: DataFrame) -> DataFrame:
+    """One whole row of ``documents`` for each ``doc_id`` (null is a value like others) and ``text_hash`` of ``kept``."""
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*documents.columns).alias("row"))
-    return rows.join(kept, key, "left_semi").dropDuplicates(key).select("row.*")
+    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sprintlens.llm.components import connected_components
+from sprintlens.llm.exact_dedup import rows_kept
 from sprintlens.session import materialize
 
 TREE_LIMIT = 2048
@@ -189,9 +190,8 @@ def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 4, max_bit
     """The documents with one row left of each near-duplicate group: that of the smallest doc_id.
 
     Rows that repeat a doc_id count as different documents if their texts differ.
+    A row without doc_id stays only if its group has no other.
     """
     groups = near_duplicates(documents, shingle_words, max_bits)
-    kept = groups.groupBy("label").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept.*")
-    key = ["doc_id", "text_hash"]
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*documents.columns).alias("row"))
-    return rows.join(kept, key, "left_semi").dropDuplicates(key).select("row.*")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
+    return rows_kept(documents, groups.groupBy("label").agg(first.alias("kept")).select("kept.*"))

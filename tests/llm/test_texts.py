@@ -96,6 +96,14 @@ def test_exact_duplicates(documents, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+def test_rows_without_doc_id_stay_or_yield(spark):
+    """Of copies the row with a doc_id stays; a text without any doc_id keeps one row."""
+    same, other = passage(7, 50), passage(8, 50)
+    rows = spark.createDataFrame([(None, same), (5, same), (None, other), (None, other), (None, None)], "doc_id long, text string")
+    for kept in (exact_dedup.drop_exact_duplicates(rows), simhash_dedup.keep_one_of_each_group(rows)):
+        assert Counter(map(tuple, kept.collect())) == Counter([(5, same), (None, other), (None, None)])
+
+
 def test_repeated_passages_equal_window_counts(documents, empty):
     split = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for _, text in ROWS]
     seen = Counter(tuple(words[i : i + 35]) for words in split for i in range(len(words) - 34))
