@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 UNDETERMINED = "und"
 PIECE_LETTERS = 4
 WORD_LETTERS = 24
-#: Bounds of the training sample: documents and distinct words per language.
+#: Bounds of the training sample: distinct texts and distinct words per language.
 SAMPLE_DOCUMENTS, SAMPLE_WORDS = 1500, 20_000
 FITTING_ROUNDS = 4
 FLOOR = 1e-7
@@ -130,10 +130,10 @@ class SegmentedUnigrams:
         return result
 
     def fit(self, counts: dict[str, dict[str, int]]) -> None:
-        """Fit piece probabilities to ``{language: {word: count}}``."""
+        """Fit piece probabilities to ``{language: {word: count}}``, with words of at most 24 letters."""
         for number, language in enumerate(self.languages):
             known = list(counts[language].items())
-            codes, lengths = letter_words([word[:WORD_LETTERS] for word, _ in known])
+            codes, lengths = letter_words([word for word, _ in known])
             words, order = self._words(codes, lengths)
             weights, lengths = np.array([count for _, count in known], float)[order], lengths[order]
             one = SegmentedUnigrams([language], [])
@@ -161,16 +161,21 @@ class SegmentedUnigrams:
 
 
 def training_words(labelled: DataFrame) -> dict[str, dict[str, int]]:
-    """Word counts by language from whole documents of a bounded sample of ``text`` and ``lang``."""
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    """Word counts by language from a bounded sample of the distinct texts in ``text`` and ``lang``.
+
+    Words of more than 24 letters count as stretches of 24.
+    """
+    texts = labelled.select("lang", F.xxhash64("text").alias("text_hash")).distinct()
+    sizes = {row["lang"]: row["count"] for row in texts.groupBy("lang").count().collect()}
     if not sizes:
         return {}
     share = F.create_map(*(F.lit(part) for lang, size in sizes.items() for part in (lang, -(-size // SAMPLE_DOCUMENTS))))
     words = (
         labelled.where(F.pmod(F.xxhash64("text"), share[F.col("lang")]) == 0)
-        .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-        .where("word <> ''")
-        .groupBy("lang", F.substring("word", 1, WORD_LETTERS).alias("word"))
+        .select("lang", "text")
+        .distinct()
+        .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{WORD_LETTERS}}}"), F.lit(0))).alias("word"))
+        .groupBy("lang", "word")
         .count()
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
@@ -183,7 +188,7 @@ def training_words(labelled: DataFrame) -> dict[str, dict[str, int]]:
 def train(labelled: DataFrame, tokenizer_path: str) -> SegmentedUnigrams:
     """Fit a model to rows with ``text`` and ``lang``; rows where either is null are left out.
 
-    At most about 1500 documents and 20,000 distinct words per language are used.
+    At most about 1500 distinct texts and 20,000 distinct words per language are used.
     Without a labelled word the model knows no language.
     """
     counts = training_words(labelled.where("text is not null and lang is not null").select("text", "lang"))

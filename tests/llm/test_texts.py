@@ -239,6 +239,11 @@ def test_held_out_languages(spark, sf_small, empty):
     assert language_id.predict(rows.limit(1), language_id.train(empty.withColumn("lang", F.lit("en")), VOCABULARY)).first().lang_pred == "und"
 
 
+def test_training_counts_copies_once_and_long_words_whole(spark):
+    rows = spark.createDataFrame([("one two",)] * 50 + [("a" * 24 + "b" * 24 + "c",)], "text string").withColumn("lang", F.lit("en"))
+    assert language_id.training_words(rows) == {"en": {"one": 1, "two": 1, "a" * 24: 1, "b" * 24: 1, "c": 1}}
+
+
 def test_filtered_languages_are_guessed_once(documents):
     """A filter on the language and a use of it share one guess per text."""
     model = language_id.train(documents.withColumn("lang", F.lit("en")), VOCABULARY)
