@@ -16,8 +16,13 @@ from sprintlens.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a determinable language; a missing ``lang`` becomes the predicted one."""
+    """Drop documents without a letter; a missing ``lang`` becomes the predicted one.
+
+    If no document has a label to learn from, a missing ``lang`` stays null.
+    """
     model = language_id.train(docs, vocabulary_path())
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
     known = language_id.predict(rows, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
     return known.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
