@@ -28,6 +28,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 CLEAN = bytes.maketrans(BREAKS + b"\t" + bytes(range(65, 91)), b"\n" * len(BREAKS) + b" " + bytes(range(97, 123)))
 #: Words of a task that are summarised together.
 WORDS_AT_ONCE = 1 << 20
+#: Rows of summaries that are added up together.
+ROWS_AT_ONCE = 1 << 19
 #: Bytes of text whose phrases make up one partition.
 PARTITION_BYTES = 1 << 24
 COUNTS = "lang string, phrase binary, size int, count long"
@@ -156,10 +158,9 @@ def frequent_phrases(documents: DataFrame, least: int) -> DataFrame:
 
     def count(group: pa.Table) -> pa.Table:
         capacity = pc.sum(group["mass"]).as_py() // least + 1
-        summaries = lambda: map(unpacked, group["summary"])
-        survivors = merged(summaries(), misra_gries(capacity), capacity)["phrase"].combine_chunks()
-        held = (summary.filter(pc.is_in(summary["phrase"], survivors)) for summary in summaries())
-        exact = merged(held, lambda table: table, 2 * capacity)
+        room = capacity + ROWS_AT_ONCE
+        survivors = merged(map(unpacked, group["summary"]), misra_gries(capacity), room)["phrase"].combine_chunks()
+        exact = merged(map(unpacked, group["summary"]), lambda sums: sums.filter(pc.is_in(sums["phrase"], survivors)), room)
         exact = exact.filter(pc.greater_equal(exact["count"], least))
         words = pc.sum(group["words"]).as_py()
         sizes = pc.add(pc.count_substring(exact["phrase"], " "), 1).cast(pa.int32())
