@@ -85,7 +85,7 @@ class FragmentEncoder:
         for fragment in fragments:
             text = fragment.decode("utf-8")
             word = text.rstrip(MARKS)
-            if len(text) <= LONG_FRAGMENT and (word.isalpha() or not word):
+            if len(text) <= LONG_FRAGMENT and (self._one_run_of_letters(word) or not word):
                 parts[fragment] = (word.lower() if word.isascii() else word, text[len(word) :])
             else:
                 self.cache[fragment] = self.render(self._pieces(text))
@@ -94,6 +94,10 @@ class FragmentEncoder:
         for fragment, (word, marks) in parts.items():
             self.cache[fragment] = self.render(array(self.id_code, words[word] + words[marks]))
 
+    def _one_run_of_letters(self, word: str) -> bool:
+        """Whether the library sees only letters; it may part a letter from its accent, which then joins the marks."""
+        return word.isalpha() and (word.isascii() or self.tokenizer.normalizer.normalize_str(word).isalpha())
+
     def _learn_words(self, words: list[str]) -> None:
         for at in range(0, len(words), ENCODED_AT_ONCE):
             some = words[at : at + ENCODED_AT_ONCE]
@@ -151,28 +155,23 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def round_trip_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Per document the number of tokens and SHA-256 digests of its ids and of the text decoded from them.
 
-    Ids are digested as decimal numbers joined by one space. As decoding joins
-    tokens by spaces, both texts are put together from cached fragments, without
-    a list of ids per document. Null texts count as empty; the rows of a
-    repeated doc_id are all returned.
+    Ids are digested as decimal numbers joined by one space. Null texts count as
+    empty; the rows of a repeated doc_id are all returned.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens: dict[int, str] = {}
-
-        def render(ids: Sequence[int]) -> tuple[int, bytes, bytes]:
-            for id in ids:
-                if id not in tokens:
-                    tokens[id] = encoder.tokenizer.id_to_token(id)
-            return len(ids), " ".join(map(str, ids)).encode(), " ".join([tokens[id] for id in ids]).encode()
+        def render(ids: Sequence[int]) -> tuple[bytes, bytes]:
+            return array("I", ids).tobytes(), " ".join(map(str, ids)).encode()
 
         encoder = FragmentEncoder(tokenizer_path, render)
         for batch in batches:
             rows = []
             for text in batch.column(1).cast(pa.binary()):
                 parts = [part for part in encoder.encode(text.as_py() or b"") if part[0]]
-                counts, ids, decoded = zip(*parts) if parts else ((), (), ())
-                rows.append((sum(counts), *(hashlib.sha256(b" ".join(side)).hexdigest() for side in (ids, decoded))))
+                packed, written = zip(*parts) if parts else ((), ())
+                ids = array("I", b"".join(packed))
+                decoded = encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False).encode()
+                rows.append((len(ids), *(hashlib.sha256(side).hexdigest() for side in (b" ".join(written), decoded))))
             columns = list(zip(*rows)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string())],

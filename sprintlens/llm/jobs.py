@@ -50,7 +50,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place and checksum of every document's tokens, packed into sequences of at most 4096."""
     pieces = packing.pack_documents(documents(spark, tables_dir), vocabulary_path())
     return pieces.select(
-        "doc_id", "start", "length", packing.ids_crc32(F.col("ids")).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 

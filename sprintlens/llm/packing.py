@@ -17,7 +17,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from sprintlens.llm.bpe import FragmentEncoder
 
@@ -26,7 +26,7 @@ ID_BYTES = 4
 #: Packed tokens are handed on when there are so many, to bound the memory of a task.
 TOKENS_AT_ONCE = 1 << 21
 NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
-SCHEMA = pa.schema([*((name, pa.int64()) for name in NUMBERS), ("ids", pa.list_(pa.int32()))])
+SCHEMA = pa.schema([*((name, pa.int64()) for name in (*NUMBERS, "ids_crc32")), ("ids", pa.list_(pa.int32()))])
 
 
 def harmonic_pieces(length: int, capacity: int, slack: float = SLACK) -> Iterator[tuple[int, int]]:
@@ -95,6 +95,7 @@ class HarmonicPacker:
         rows, pieces, tokens = self.packed, self.packed_ids, self.packed_tokens
         self.packed, self.packed_ids, self.packed_tokens = [], [], 0
         columns = [pa.array(column, pa.int64()) for column in list(zip(*rows)) or [()] * len(NUMBERS)]
+        columns.append(pa.array(map(crc32, pieces), pa.int64()))
         ends = np.cumsum([0, *(len(ids) // ID_BYTES for ids in pieces)], dtype=np.int32)
         ids = pa.Array.from_buffers(pa.int32(), tokens, [None, pa.py_buffer(b"".join(pieces))])
         return pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(ends), ids)], schema=SCHEMA)
@@ -104,10 +105,10 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 2, c
     """Tokenize every text, add ``end_id`` and pack the ids into sequences of at most ``capacity`` tokens.
 
     Returns a row per piece: ``doc_id, start`` (ids of its document before it),
-    ``length, doc_tokens, sequence_id, offset`` (place in the sequence) and
-    ``ids``, the piece's token ids. Null texts count as empty and give the single
-    id ``end_id``; rows that repeat a doc_id are packed one by one. Sequence ids
-    are unique, not gapless. An empty table gives an empty result.
+    ``length, doc_tokens, sequence_id, offset`` (place in the sequence), ``ids``,
+    the piece's token ids, and ``ids_crc32``, their CRC-32 as little-endian 32-bit
+    numbers. Null texts count as empty and give the single id ``end_id``; rows that
+    repeat a doc_id are packed one by one. Sequence ids are unique, not gapless. An empty table gives an empty result.
     """
     end = array("I", [end_id]).tobytes()
 
@@ -123,15 +124,5 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 2, c
         packer.finish()
         yield packer.take()
 
-    return documents.select("doc_id", "text").mapInArrow(run, ", ".join([*(f"{name} long" for name in NUMBERS), "ids array<int>"]))
-
-
-def ids_crc32(ids: Column) -> Column:
-    """CRC-32 of token ids as little-endian 32-bit numbers."""
-
-    @F.arrow_udf("long")
-    def checksum(pieces: pa.Array) -> pa.Array:
-        values, ends = pieces.values.to_numpy().astype("<i4", copy=False), pieces.offsets.to_pylist()
-        return pa.array([crc32(values[start:end]) for start, end in zip(ends, ends[1:])], pa.int64())
-
-    return checksum(ids)
+    numbers = ", ".join(f"{name} long" for name in (*NUMBERS, "ids_crc32"))
+    return documents.select("doc_id", "text").mapInArrow(run, f"{numbers}, ids array<int>")

@@ -132,6 +132,18 @@ def test_encoding_equals_library(documents, empty):
     assert bpe.round_trip_digests(empty, VOCABULARY).count() == 0
 
 
+def test_letters_that_normalisation_parts_from_their_accent():
+    """Such an accent joins the marks behind the letter in one pre-token."""
+    encoder = bpe.FragmentEncoder(VOCABULARY)
+    letters = [letter for letter in map(chr, range(0x80, 0x30000)) if letter.isalpha()]
+    parted = [letter for letter in letters if not encoder.tokenizer.normalizer.normalize_str(letter).isalpha()]
+    assert len(parted) >= 60
+    for letter in parted:
+        for text in (f"{letter}.", f"a{letter}!? {letter}", f"{letter}a,"):
+            ids = [id for part in encoder.encode(text.encode()) for id in part]
+            assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_places_every_id_once(documents, empty):
     tokenizer = Tokenizer.from_file(VOCABULARY)
     one_task = documents.coalesce(1)
@@ -156,8 +168,7 @@ def test_packing_places_every_id_once(documents, empty):
         if doc_id != 9:  # several rows
             own = sorted((piece.start, piece.ids) for piece in pieces if piece.doc_id == doc_id)
             assert [id for _, part in own for id in part] == ids
-    sums = packing.pack_documents(one_task, VOCABULARY).select("ids", packing.ids_crc32(F.col("ids")).alias("sum")).collect()
-    assert sums and all(row.sum == crc32(array("I", row.ids).tobytes()) for row in sums)
+    assert all(piece.ids_crc32 == crc32(array("I", piece.ids).tobytes()) for piece in pieces)
     assert packing.pack_documents(empty, VOCABULARY).count() == 0
 
 
