@@ -15,13 +15,13 @@ import json
 import string
 from array import array
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models
 
-CACHED_FRAGMENTS = 500_000
+CACHED_FRAGMENTS = 1_500_000
 LONG_FRAGMENT = 64
 ENCODED_AT_ONCE = 2048
 #: ASCII marks that form a pre-token of their own after a word; an apostrophe may start a contraction.
@@ -50,6 +50,7 @@ class FragmentEncoder:
         pieces = (token.removesuffix(self.suffix) for token in model["vocab"] if token not in self.specials)
         self.inside = {pair for piece in pieces for pair in zip(piece, piece[1:])}
         self.render = render
+        self.stays_letter = lru_cache(None)(lambda letter: self.tokenizer.normalizer.normalize_str(letter).isalpha())
         self.cache: dict[bytes, object] = {}
         #: Ids of words as packed numbers, a fifth of the memory of lists.
         self.words: dict[str, bytes] = {"": b""}
@@ -96,7 +97,7 @@ class FragmentEncoder:
 
     def _one_run_of_letters(self, word: str) -> bool:
         """Whether the library sees only letters; it may part a letter from its accent, which then joins the marks."""
-        return word.isalpha() and (word.isascii() or self.tokenizer.normalizer.normalize_str(word).isalpha())
+        return word.isalpha() and (word.isascii() or all(map(self.stays_letter, word)))
 
     def _learn_words(self, words: list[str]) -> None:
         for at in range(0, len(words), ENCODED_AT_ONCE):
@@ -128,11 +129,27 @@ class FragmentEncoder:
         return ids
 
 
+@lru_cache(1)
+def shared_encoder(tokenizer_path: str, render: Callable[[Sequence[int]], object] = tuple) -> FragmentEncoder:
+    """An encoder that a worker keeps, with its cache, for the tasks that follow."""
+    return FragmentEncoder(tokenizer_path, render)
+
+
+def packed_ids(ids: Sequence[int]) -> bytes:
+    """Ids as 32-bit numbers."""
+    return array("I", ids).tobytes()
+
+
+def packed_and_written_ids(ids: Sequence[int]) -> tuple[bytes, bytes]:
+    """Ids as 32-bit numbers, and in decimals parted by spaces."""
+    return packed_ids(ids), " ".join(map(str, ids)).encode()
+
+
 def encode_texts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Return ``doc_id`` and ``ids`` (array of int) of every text; null texts count as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FragmentEncoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path)
         for batch in batches:
             ids = [[id for part in encoder.encode(text.as_py() or b"") for id in part] for text in batch.column(1).cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
@@ -160,10 +177,7 @@ def round_trip_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def render(ids: Sequence[int]) -> tuple[bytes, bytes]:
-            return array("I", ids).tobytes(), " ".join(map(str, ids)).encode()
-
-        encoder = FragmentEncoder(tokenizer_path, render)
+        encoder = shared_encoder(tokenizer_path, packed_and_written_ids)
         for batch in batches:
             rows = []
             for text in batch.column(1).cast(pa.binary()):

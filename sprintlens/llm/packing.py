@@ -10,7 +10,6 @@ at its end, less than one sequence per class, is laid end to end.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from sprintlens.llm.bpe import FragmentEncoder
+from sprintlens.llm.bpe import packed_ids, shared_encoder
 
 SLACK = 1 / 64
 ID_BYTES = 4
@@ -110,10 +109,10 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 2, c
     numbers. Null texts count as empty and give the single id ``end_id``; rows that
     repeat a doc_id are packed one by one. Sequence ids are unique, not gapless. An empty table gives an empty result.
     """
-    end = array("I", [end_id]).tobytes()
+    end = packed_ids([end_id])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FragmentEncoder(tokenizer_path, lambda ids: array("I", ids).tobytes())
+        encoder = shared_encoder(tokenizer_path, packed_ids)
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
