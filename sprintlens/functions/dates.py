@@ -66,13 +66,13 @@ def clock_minutes(text: Column | str) -> Column:
     return F.when(t.rlike(CLOCK_PATTERN), hours.cast("int") * 60 + minutes.cast("int"))
 
 
-def minute_of_day(ts: Column | str) -> Column:
-    """Minutes after midnight of a timestamp."""
+def second_of_day(ts: Column | str) -> Column:
+    """Whole seconds after midnight of a timestamp."""
     c = _col(ts)
-    return F.hour(c) * 60 + F.minute(c)
+    return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
 def rollover_day(ts: Column | str, cutoff_min: Column) -> Column:
     """Working day of a log: its own date when strictly after the cutoff, else the day before."""
     c = _col(ts)
-    return F.when(minute_of_day(c) > cutoff_min, F.to_date(c)).otherwise(F.date_sub(F.to_date(c), 1))
+    return F.when(second_of_day(c) > cutoff_min * 60, F.to_date(c)).otherwise(F.date_sub(F.to_date(c), 1))

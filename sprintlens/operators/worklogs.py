@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sprintlens.functions.dates import DEFAULT_CUTOFF_MIN, clock_minutes, minute_of_day
+from sprintlens.functions.dates import DEFAULT_CUTOFF_MIN, clock_minutes, second_of_day
 from sprintlens.functions.text import report_name
 from sprintlens.operators.issues import valid_logs
 
@@ -112,7 +112,7 @@ def with_credited_logs(sprint_issues: DataFrame, bounds: DataFrame, overrides: D
             x["slot"].alias("slot"),
             x["logged_at"].alias("logged_at"),
             x["seconds"].alias("seconds"),
-            F.when(minute_of_day(x["logged_at"]) > x["cutoff_min"], x["day"])
+            F.when(second_of_day(x["logged_at"]) > x["cutoff_min"] * 60, x["day"])
             .otherwise(F.date_sub(x["day"], 1))
             .alias("work_day"),
         ),
@@ -200,18 +200,18 @@ def live_sprint_hours(rows: DataFrame, logs: DataFrame, overrides: DataFrame) ->
     """Seconds per sprint issue in the live work-log state beside those its current export lists.
 
     ``rows`` are sprint issues with ``exported_s``, their raw ``assignee`` and the
-    sprint's bounds; ``logs`` the live logs. Logs are summed per issue and minute
+    sprint's bounds; ``logs`` the live logs. Logs are summed per issue and second
     before they meet the rows, and credited by the row's assignee as exported ones are.
     """
-    per_minute = logs.groupBy("issue_key", F.to_date("started").alias("day"), minute_of_day("started").alias("minute")).agg(
+    per_second = logs.groupBy("issue_key", F.to_date("started").alias("day"), second_of_day("started").alias("second")).agg(
         F.sum("seconds").alias("seconds")
     )
     in_sprint = F.col("day").between(F.col("start_date"), F.col("end_date"))
     cutoff = cutoff_for(F.col("day"), in_sprint & F.col("assignee").isNotNull())
-    work_day = F.when(F.col("minute") > cutoff, F.col("day")).otherwise(F.date_sub("day", 1))
+    work_day = F.when(F.col("second") > cutoff * 60, F.col("day")).otherwise(F.date_sub("day", 1))
     live = (
         with_person_cutoffs(rows, overrides)
-        .join(per_minute, "issue_key")
+        .join(per_second, "issue_key")
         .where(work_day.between(F.col("start_date"), F.col("end_date")))
         .groupBy("sprint_id", "row_pos")
         .agg(F.sum("seconds").alias("live_s"))

@@ -411,14 +411,14 @@ def stream_author_daily_hours(spark: SparkSession, tables_dir: str) -> DataFrame
     """Hours per author and working day over the live work-log state."""
     from sprintlens.streaming import worklog_feed as S
 
-    return S.author_daily_hours(S.run_worklog_state(spark, S.feed_path(tables_dir)))
+    return S.run_author_daily_hours(spark, S.feed_path(tables_dir))
 
 
 def stream_issue_spent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live total of logged time per issue."""
     from sprintlens.streaming import worklog_feed as S
 
-    return S.issue_spent(S.run_worklog_state(spark, S.feed_path(tables_dir)))
+    return S.run_issue_spent(spark, S.feed_path(tables_dir))
 
 
 def stream_late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

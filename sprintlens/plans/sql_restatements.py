@@ -535,7 +535,7 @@ FROM state GROUP BY ALL"""
 
 STREAM_AUTHOR_DAILY_HOURS_SQL = (
     _WORKLOG_STATE
-    + """SELECT author, CASE WHEN hour(started) * 60 + minute(started) > 720 THEN CAST(started AS DATE)
+    + """SELECT author, CASE WHEN CAST(started AS TIME) > TIME '12:00:00' THEN CAST(started AS DATE)
                     ELSE CAST(started AS DATE) - 1 END AS work_day,
        count(*) AS n_logs, sum(seconds) AS seconds, sum(seconds) / 3600.0 AS hours
 FROM state GROUP BY ALL"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlens.session import checkpoint_dir
@@ -57,6 +60,24 @@ def batch_writer(table_dir: str):
     return write
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, so that it may outgrow an executor's memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def read_state(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
+    """The keyed state of a stream (``key`` and ``value``), as it stood after a batch or stands now."""
+    reader = spark.read.format("statestore")
+    return (reader if batch_id is None else reader.option("batchId", batch_id)).load(checkpoint)
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

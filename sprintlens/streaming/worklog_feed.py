@@ -6,11 +6,16 @@ log is its change with the greatest ``recorded_at`` (ties: greatest
 ``change_id``), whatever the arrival order; a redelivery is an exact copy and
 so cannot change that maximum.
 
-:func:`run_worklog_state` keeps that maximum per ``worklog_id`` as streaming
-aggregation state (checkpointed), and appends every micro-batch's updated keys
-to an idempotent per-batch sink. Reading the sink back and taking the same
-maximum again gives the current-state table; totals per issue or per author
-and day are computed from it, so updates and deletions change them.
+Streams keep two kinds of keyed state, which a change updates in place:
+
+* the latest version of every log, deleted ones included, since an older change
+  may still arrive (:func:`run_worklog_state`);
+* totals per issue start or per author and day (:func:`run_totals`). When a log
+  changes, its earlier version is taken off the totals it was part of and the new
+  one is added, so a change touches only its own issue or days.
+
+Results are read from the state itself, so reading costs as much as there are
+logs or totals, however many changes there have been.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sprintlens.functions.dates import rollover_day
 from sprintlens.sources.tables import WORKLOG_FEED, table_path
-from sprintlens.streaming.sources import batch_writer, path_exists, read_stream, run_to_end, stream_home
+from sprintlens.streaming.sources import batch_writer, path_exists, read_state, read_stream, run_to_end, state_on_disk, stream_home
 
 STATE_FIELDS = ["recorded_at", "change_id", "action", "issue_key", "author", "started", "seconds", "comment"]
 STATE_COLUMNS = ["worklog_id", "change_id", "issue_key", "author", "started", "seconds", "comment", "recorded_at"]
@@ -40,32 +45,91 @@ def latest_version(changes: DataFrame) -> DataFrame:
     return changes.groupBy("worklog_id").agg(F.max(F.struct(*STATE_FIELDS)).alias("v"))
 
 
-def current_logs(versions: DataFrame) -> DataFrame:
-    """The live logs: latest versions whose change is not a deletion."""
-    latest = versions.groupBy("worklog_id").agg(F.max("v").alias("v"))
-    return latest.where(F.col("v.action") != "deleted").select("worklog_id", *[F.col(f"v.{c}").alias(c) for c in STATE_COLUMNS[1:]])
+def live_logs(versions: DataFrame) -> DataFrame:
+    """The logs among latest versions ``worklog_id, v``: those whose latest change is not a deletion."""
+    live = versions.where(F.col("v.action") != "deleted")
+    return live.select("worklog_id", *[F.col(f"v.{c}").alias(c) for c in STATE_COLUMNS[1:]])
 
 
 def current_logs_batch(feed: DataFrame) -> DataFrame:
     """Current logs from the whole feed in one batch job (same rule as the stream)."""
-    return current_logs(latest_version(feed))
+    return live_logs(latest_version(feed))
+
+
+def stored_versions(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
+    """Latest version ``v`` per ``worklog_id``, after a batch or now."""
+    return read_state(spark, checkpoint, batch_id).select("key.worklog_id", F.col("value.max").alias("v"))
 
 
 def run_worklog_state(spark: SparkSession, feed_path: str, home: str | None = None) -> DataFrame:
     """Bring the work-log state up to date with the feed and return the current logs.
 
-    ``home`` holds the checkpoint and the state; a run given the home of an
-    earlier one carries on from it, and one without starts afresh. A micro-batch that
-    is replayed rewrites its own sink folder, so nothing is lost or counted twice.
+    ``home`` holds the checkpoint with the state; a run given the home of an
+    earlier one carries on from it, and one without starts afresh. After a stop,
+    the batch that was running starts again from the state before it, so nothing
+    is lost or counted twice.
     """
-    home = home or stream_home(spark, "worklog-state")
-    updates = f"{home}/updates"
+    checkpoint = f"{home or stream_home(spark, 'worklog-state')}/checkpoint"
     versions = latest_version(read_stream(spark, feed_path, FEED_SCHEMA))
-    writer = versions.writeStream.outputMode("update").foreachBatch(batch_writer(updates))
-    run_to_end(writer, f"{home}/checkpoint")
-    if not path_exists(spark, updates):
-        return current_logs(latest_version(spark.createDataFrame([], FEED_SCHEMA)))
-    return current_logs(spark.read.parquet(updates).select("worklog_id", "v"))
+    with state_on_disk(spark):
+        run_to_end(versions.writeStream.outputMode("update").format("noop"), checkpoint)
+    if not path_exists(spark, f"{checkpoint}/state"):  # nothing has arrived yet
+        return current_logs_batch(spark.createDataFrame([], FEED_SCHEMA))
+    return live_logs(stored_versions(spark, checkpoint))
+
+
+MOVE_SCHEMA = "sign int, issue_key string, author string, started timestamp_ntz, seconds bigint"
+
+
+def moves(changed: DataFrame, before: DataFrame | None) -> DataFrame:
+    """What changed logs add to totals (``sign`` 1) and what their earlier versions take off (-1).
+
+    Both inputs hold ``worklog_id, v``; ``before`` is the state that the changes met, if there was any.
+    """
+    both = changed.select("worklog_id", F.lit(1).alias("sign"), "v")
+    if before is not None:
+        met = before.join(changed.select("worklog_id", F.col("v").alias("new")), "worklog_id")
+        both = both.unionByName(met.select("worklog_id", F.lit(-1).alias("sign"), "v"))
+    live = both.where(F.col("v.action") != "deleted")
+    return live.select("sign", "v.issue_key", "v.author", "v.started", "v.seconds")
+
+
+def run_totals(spark: SparkSession, feed_path: str, keys: dict[str, Column], home: str | None = None) -> DataFrame:
+    """Keep totals of the live logs by ``keys``, expressions over a log's columns.
+
+    Returns the keys with ``n_logs`` and ``seconds`` (null if no log has a
+    duration), for keys with at least one live log. Two streams share ``home``:
+    one keeps the logs and writes each batch's moves to a folder of its own, which
+    a repeated batch replaces; the other adds the moves up.
+    """
+    home = home or stream_home(spark, "worklog-totals")
+    logs, totals, written = f"{home}/checkpoint", f"{home}/totals", f"{home}/moves"
+
+    def write_moves(changed: DataFrame, batch_id: int) -> None:
+        session = changed.sparkSession
+        before = stored_versions(session, logs, batch_id - 1) if batch_id else None
+        batch_writer(written)(moves(changed, before), batch_id)
+
+    with state_on_disk(spark):
+        versions = latest_version(read_stream(spark, feed_path, FEED_SCHEMA))
+        run_to_end(versions.writeStream.outputMode("update").foreachBatch(write_moves), logs)
+        if not path_exists(spark, written):
+            arrived = spark.createDataFrame([], MOVE_SCHEMA)
+            return sums(arrived, keys).where("false").select(*keys, "n_logs", "seconds")
+        run_to_end(sums(read_stream(spark, written, MOVE_SCHEMA), keys).writeStream.outputMode("update").format("noop"), totals)
+    # the state names a column after its aggregate function, so all three are called the same
+    total = F.col("value").cast("struct<n_logs: bigint, seconds: bigint, timed: bigint>")
+    state = read_state(spark, totals).select("key.*", total.alias("total")).where("total.n_logs > 0")
+    return state.select(*keys, "total.n_logs", F.when(F.col("total.timed") > 0, F.col("total.seconds")).alias("seconds"))
+
+
+def sums(moved: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """Signed sums of moves: logs, seconds, and logs with a duration."""
+    sign, seconds = F.col("sign"), F.col("seconds")
+    keyed = moved.select("sign", "seconds", *[key.alias(name) for name, key in keys.items()])
+    return keyed.groupBy(*keys).agg(
+        F.sum(sign).alias("n_logs"), F.sum(sign * seconds).alias("seconds"), F.sum(F.when(seconds.isNotNull(), sign)).alias("timed")
+    )
 
 
 def project_of(issue_key: Column) -> Column:
@@ -74,19 +138,20 @@ def project_of(issue_key: Column) -> Column:
     return F.when(issue_key.contains("-"), F.substr(issue_key, F.lit(1), F.length(issue_key) - F.length(tail) - 1))
 
 
-def author_daily_hours(logs: DataFrame) -> DataFrame:
-    """Per author and working day (default 12:00 rollover): logs, seconds and hours."""
-    return (
-        logs.groupBy("author", rollover_day("started", F.lit(12 * 60)).alias("work_day"))
-        .agg(F.count("*").alias("n_logs"), F.sum("seconds").alias("seconds"))
-        .withColumn("hours", F.col("seconds") / F.lit(3600.0))
-    )
+def run_author_daily_hours(spark: SparkSession, feed_path: str, home: str | None = None) -> DataFrame:
+    """Per author and working day (default 12:00 rollover): live logs, seconds and hours, kept current by a stream."""
+    days = {"author": F.col("author"), "work_day": rollover_day("started", F.lit(12 * 60))}
+    return run_totals(spark, feed_path, days, home).withColumn("hours", F.col("seconds") / F.lit(3600.0))
 
 
-def issue_spent(logs: DataFrame) -> DataFrame:
-    """Per issue: number of live logs, their seconds, earliest and latest start."""
-    return logs.groupBy("issue_key").agg(
-        F.count("*").alias("n_logs"),
+def run_issue_spent(spark: SparkSession, feed_path: str, home: str | None = None) -> DataFrame:
+    """Per issue: number of live logs, their seconds, earliest and latest start, kept current by a stream.
+
+    Totals are kept per issue and start, so that the earliest start is still known after its log is gone.
+    """
+    starts = run_totals(spark, feed_path, {"issue_key": F.col("issue_key"), "started": F.col("started")}, home)
+    return starts.groupBy("issue_key").agg(
+        F.sum("n_logs").alias("n_logs"),
         F.sum("seconds").alias("seconds"),
         F.min("started").alias("first_started"),
         F.max("started").alias("last_started"),

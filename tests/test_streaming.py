@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sprintlens.sources.exports import read_issue_exports
@@ -26,8 +28,76 @@ def test_state_equals_batch_across_restart(spark, sf_small, scratch_dir):
     state = S.run_worklog_state(spark, src, f"{scratch_dir}/home")
     batch = S.current_logs_batch(feed)
     assert as_set(state, S.STATE_COLUMNS) == as_set(batch, S.STATE_COLUMNS)
-    hours = S.author_daily_hours(state)
-    assert as_set(hours, ["author", "work_day", "seconds"]) == as_set(S.author_daily_hours(batch), ["author", "work_day", "seconds"])
+
+
+#: Made-up changes: (change_id, worklog_id, issue_key, action, author, started, seconds, recorded_at), in three deliveries.
+DELIVERIES = [
+    [
+        (1, 1, "A-1", "created", "ann", "2025-01-07 12:00:30", 60, "2025-01-07 13:00:00"),
+        (2, 2, "A-1", "created", "ann", "2025-01-07 12:00:00", 600, "2025-01-07 14:00:00"),
+        (3, 3, "B-1", "created", "bob", "2025-01-08 15:00:00", None, "2025-01-08 16:00:00"),
+        (5, 4, "B-2", "deleted", "bob", "2025-01-08 15:00:00", None, "2025-01-09 16:00:00"),
+    ],
+    [
+        (4, 4, "B-2", "created", "bob", "2025-01-08 15:00:00", 50, "2025-01-08 16:00:00"),  # late: deleted already
+        (6, 1, "B-1", "updated", "bob", "2025-01-08 13:00:00", 90, "2025-01-09 10:00:00"),  # to another issue, author and day
+        (2, 2, "A-1", "created", "ann", "2025-01-07 12:00:00", 600, "2025-01-07 14:00:00"),  # delivered again
+    ],
+    [(7, 2, "A-1", "deleted", "ann", "2025-01-07 12:00:00", None, "2025-01-10 10:00:00")],
+]
+
+
+def deliver(spark, rows, src):
+    columns = "change_id long, worklog_id long, issue_key string, action string, author string, started string, seconds long, recorded_at string"
+    changes = spark.createDataFrame(rows, columns).withColumn("comment", F.lit("made up"))
+    times = {name: F.col(name).cast("timestamp_ntz") for name in ("started", "recorded_at")}
+    changes.withColumns(times).coalesce(1).write.mode("append").parquet(src)
+
+
+def test_totals_follow_updates_and_deletions(spark, scratch_dir):
+    src, issues, days = f"{scratch_dir}/feed", [], []
+    for rows in DELIVERIES:
+        deliver(spark, rows, src)
+        issues.append({r.issue_key: (r.n_logs, r.seconds, str(r.first_started)[8:16]) for r in S.run_issue_spent(spark, src, f"{scratch_dir}/issues").collect()})
+        days.append({(r.author, r.work_day.day): (r.n_logs, r.seconds) for r in S.run_author_daily_hours(spark, src, f"{scratch_dir}/days").collect()})
+    assert issues == [
+        {"A-1": (2, 660, "07 12:00"), "B-1": (1, None, "08 15:00")},
+        {"A-1": (1, 600, "07 12:00"), "B-1": (2, 90, "08 13:00")},
+        {"B-1": (2, 90, "08 13:00")},
+    ]
+    assert days == [{("ann", 7): (1, 60), ("ann", 6): (1, 600), ("bob", 8): (1, None)}, {("ann", 6): (1, 600), ("bob", 8): (2, 90)}, {("bob", 8): (2, 90)}]
+
+
+def test_a_change_touches_only_its_own_totals(spark, scratch_dir):
+    src, home = f"{scratch_dir}/feed", f"{scratch_dir}/home"
+    for rows in DELIVERIES:
+        deliver(spark, rows, src)
+        S.run_issue_spent(spark, src, home)
+    last = spark.read.parquet(f"{home}/moves").where("batch_id = 2")
+    assert [(r.sign, r.issue_key, r.seconds) for r in last.collect()] == [(-1, "A-1", 600)]
+
+
+def test_stopped_batch_is_done_again(spark, scratch_dir, monkeypatch):
+    """A stop after a batch's moves were written, but before it was committed, counts nothing twice."""
+    src, home = f"{scratch_dir}/feed", f"{scratch_dir}/home"
+    deliver(spark, DELIVERIES[0], src)
+    S.run_issue_spent(spark, src, home)
+    deliver(spark, DELIVERIES[1], src)
+    write = S.batch_writer
+
+    def failing(folder):
+        def run(batch, batch_id):
+            write(folder)(batch, batch_id)
+            raise RuntimeError("stopped on purpose")
+
+        return run
+
+    monkeypatch.setattr(S, "batch_writer", failing)
+    with pytest.raises(StreamingQueryException):
+        S.run_issue_spent(spark, src, home)
+    monkeypatch.setattr(S, "batch_writer", write)
+    got = {r.issue_key: (r.n_logs, r.seconds) for r in S.run_issue_spent(spark, src, home).collect()}
+    assert got == {"A-1": (1, 600), "B-1": (2, 90)}
 
 
 def test_late_changes_once(spark, sf_small, scratch_dir):
