@@ -607,6 +607,8 @@ def publish_sprint_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sprintlens.operators.reports import sheet_lines, write_sheets
 
     r = SprintReport(spark, tables_dir)
+    r.credited_rows = materialize(r.credited_rows)  # facts, hours per issue and hours per person all come from them
+    r.facts, r.daily_hours = materialize(r.facts), materialize(r.daily_hours)
     lines = materialize(sheet_lines(r.facts, W.issue_daily_hours(r.sprint_logs), r.daily_hours, r.bounds))
     write_sheets(lines, _run_folder(spark, "sheets"))
     return lines

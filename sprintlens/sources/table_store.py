@@ -1,16 +1,10 @@
 """Writing report tables so that readers never see a half-written state.
 
-Two patterns are used:
-
-* **Per-key replacement.** A table partitioned by a key column (a file, a
-  sprint) is written with dynamic partition overwrite: a rerun of the same key
-  replaces that key's folder through Spark's commit protocol, so restarts never
-  duplicate rows.
-* **Versioned replacement.** A whole table is written to a new version folder
-  and then published by creating its commit marker. Readers take the newest
-  committed version, so they see either the old or the new table; a stop
-  before the marker leaves the old version current, and a rerun simply writes
-  another version.
+Rows are written to a new version folder and published by creating its commit
+marker. A stop before the marker leaves a folder that nobody reads, and a rerun
+simply writes another version. Readers take the newest committed version of a
+table that is replaced (:func:`read_current`), or all committed versions of one
+that grows by every run (:func:`read_all`).
 """
 
 from __future__ import annotations
@@ -29,23 +23,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def write_by_key(df: DataFrame, path: str, key: str) -> None:
-    """Write ``df`` partitioned by ``key``, replacing only the keys present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .parquet(path)
-    )
-
-
 def publish_version(df: DataFrame, table_root: str) -> str:
-    """Write ``df`` as a new version of the table at ``table_root`` and make it current.
+    """Write ``df`` as a new version of the table at ``table_root`` and commit it.
 
     The version becomes visible only when its commit marker is created, after
     all data files are in place; creating a file is atomic on every Hadoop
@@ -60,14 +39,26 @@ def publish_version(df: DataFrame, table_root: str) -> str:
     return version
 
 
-def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """Name of the newest committed version, or None before the first one."""
+def committed_versions(spark: SparkSession, table_root: str) -> list[str]:
+    """Names of the committed versions, oldest first."""
     fs, root, _ = _fs(spark, table_root)
     if not fs.exists(root):
-        return None
+        return []
     names = [st.getPath().getName() for st in fs.listStatus(root)]
-    committed = sorted(n[: -len(COMMITTED)] for n in names if n.endswith(COMMITTED))
-    return committed[-1] if committed else None
+    return sorted(n[: -len(COMMITTED)] for n in names if n.endswith(COMMITTED))
+
+
+def current_version(spark: SparkSession, table_root: str) -> str | None:
+    """Name of the newest committed version, or None before the first one."""
+    return next(reversed(committed_versions(spark, table_root)), None)
+
+
+def read_all(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
+    """The rows of all committed versions; none before the first one."""
+    versions = committed_versions(spark, table_root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table_root}/{version}" for version in versions])
 
 
 def read_current(spark: SparkSession, table_root: str) -> DataFrame:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sprintlens.sources.landing import FILE_KEY, LANDED_SCHEMA, landing_batch, read_landed
-from sprintlens.sources.table_store import exists
+from sprintlens.sources.landing import landing_batch, read_landed
 from sprintlens.streaming.sources import read_stream, run_to_end
 
 # Arriving export files: one row per file with its whole CSV text.
@@ -22,14 +21,11 @@ def stream_land_exports(
 ) -> DataFrame:
     """Land every export file that has arrived, micro-batch by micro-batch, and return the landed rows.
 
-    Each micro-batch runs the batch landing, which skips paths already landed
-    and replaces a file's rows rather than adding them again; with the stream
-    checkpoint this makes a restart neither lose nor duplicate rows, and a file
-    delivered twice is landed once.
+    Each micro-batch runs the batch landing, which commits its rows together and
+    skips paths already landed; with the stream checkpoint this makes a restart
+    neither lose nor duplicate rows, and a file delivered twice is landed once.
     """
     arriving = read_stream(spark, export_files_path, EXPORT_FILE_SCHEMA)
     writer = arriving.writeStream.foreachBatch(landing_batch(target_dir, quarantine_dir, existing))
     run_to_end(writer, checkpoint)
-    if not exists(spark, target_dir):
-        return spark.createDataFrame([], LANDED_SCHEMA)
-    return read_landed(spark, target_dir).drop(FILE_KEY)
+    return read_landed(spark, target_dir)

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sprintlens.operators import issues as I
+from sprintlens.sources import landing
 from sprintlens.sources.exports import read_issue_exports
-from sprintlens.sources.landing import compact_rows, land_exports
-from sprintlens.sources.table_store import current_version, publish_version, read_current
+from sprintlens.sources.landing import compact_rows, land_exports, read_landed
+from sprintlens.sources.table_store import current_version, publish_version, read_all, read_current
 
 REQUIRED = ["Issue key", "Summary", "Issue Type", "Status", "Assignee", "Original estimate", "Time Spent"]
 
@@ -101,13 +102,37 @@ def test_landing_is_idempotent(spark, sf_small, scratch_dir):
     # a restart that sees every file: the first five are not landed again
     second = land_exports(spark, files, target, quarantine).count()
     third = land_exports(spark, files, target, quarantine).count()
-    landed = spark.read.parquet(target)
+    landed = read_landed(spark, target)
     parsed, _ = read_issue_exports(files)
     assert third == 0
     assert first + second == landed.count() == parsed.count()
     assert landed.groupBy("source_path", "row_pos").count().where("count > 1").count() == 0
 
 
+def test_stopped_landing_leaves_nothing(spark, sf_small, scratch_dir, monkeypatch):
+    """A run that stops before its commit adds no row, and the next one lands every file once."""
+    files = spark.read.parquet(f"{sf_small}/export_files.parquet")
+    target, quarantine = f"{scratch_dir}/rows", f"{scratch_dir}/quarantine"
+    publish = landing.publish_version
+
+    def stopping(rows, root):
+        if root == target:
+            rows.write.parquet(f"{root}/v-unfinished")
+            raise RuntimeError("stopped on purpose")
+        return publish(rows, root)
+
+    monkeypatch.setattr(landing, "publish_version", stopping)
+    with pytest.raises(RuntimeError):
+        land_exports(spark, files, target, quarantine)
+    assert read_landed(spark, target).count() == 0
+    monkeypatch.setattr(landing, "publish_version", publish)
+    land_exports(spark, files, target, quarantine)
+    parsed, rejected = read_issue_exports(files)
+    assert read_landed(spark, target).count() == parsed.count()
+    kept = [r.path for r in read_all(spark, quarantine, landing.QUARANTINE_SCHEMA).collect()]
+    assert sorted(kept) == sorted(r.path for r in rejected.collect())
+
+
 def test_compaction(spark, sf_small, scratch_dir):
     rows = spark.read.parquet(f"{sf_small}/issue_rows.parquet")
     compact = compact_rows(rows)
