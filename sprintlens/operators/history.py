@@ -160,19 +160,54 @@ def estimate_drift(issue_rows: DataFrame, estimate_rows: DataFrame) -> DataFrame
     )
 
 
-def issue_history(issue_rows: DataFrame) -> DataFrame:
-    """Periods in which an issue's status, assignee and estimate stayed the same, over all exports.
+def issue_observations(issue_rows: DataFrame) -> DataFrame:
+    """What the exports of each date show of an issue: ``state`` with status, assignee and estimate.
 
-    An issue shown several times on one date is taken from its smallest path and
-    lowest row. The last period of each issue is open (``valid_to`` is null).
+    An issue shown several times on one date is taken from its smallest path and lowest row.
     """
-    state = ["status", "assignee", "original_estimate"]
     shown = F.struct("status", trim_space(fold_accents("assignee")).alias("assignee"), "original_estimate")
-    seen = (
+    return (
         issue_rows.join(landed_exports(issue_rows).select("source_path", "snapshot_date"), "source_path")
         .groupBy("issue_key", "snapshot_date")
         .agg(F.min_by(shown, F.struct("source_path", "row_pos")).alias("state"))
     )
+
+
+def completion_curve(issue_rows: DataFrame) -> DataFrame:
+    """Per project, the share of issues that are done after so many days.
+
+    An issue is followed from its first export to the first one that shows it as
+    done, or to its last. Open issues count as long as they were followed: each age
+    takes the issues completed then out of those still followed (the Kaplan-Meier
+    estimate), so that young issues don't pass for unfinished ones.
+    """
+    day = F.col("snapshot_date")
+    followed = issue_observations(issue_rows).groupBy("issue_key").agg(
+        F.min(day).alias("first"), F.min(F.when(F.col("state.status") == "Done", day)).alias("done"), F.max(day).alias("last")
+    )
+    before_number = F.regexp_extract("issue_key", "(?s)^(.*)-", 1)
+    ages = (
+        followed.select(
+            F.when(F.col("issue_key").contains("-"), before_number).otherwise(F.col("issue_key")).alias("project"),
+            F.date_diff(F.coalesce("done", "last"), "first").alias("n_days"),
+            "done",
+        )
+        .groupBy("project", "n_days")
+        .agg(F.count("*").alias("n"), F.count("done").alias("n_done"))
+    )
+    older = Window.partitionBy("project").orderBy(F.desc("n_days"))
+    completed = ages.withColumn("n_at_risk", F.sum("n").over(older)).where("n_done > 0")
+    left = F.product(1 - F.col("n_done") / F.col("n_at_risk")).over(Window.partitionBy("project").orderBy("n_days"))
+    return completed.select("project", "n_days", "n_at_risk", "n_done", (1 - left).alias("share_done"))
+
+
+def issue_history(issue_rows: DataFrame) -> DataFrame:
+    """Periods in which an issue's status, assignee and estimate stayed the same, over all exports.
+
+    The last period of each issue is open (``valid_to`` is null).
+    """
+    state = ["status", "assignee", "original_estimate"]
+    seen = issue_observations(issue_rows)
     order = Window.partitionBy("issue_key").orderBy("snapshot_date")
     periods = (
         seen.withColumn("starts", ~F.col("state").eqNullSafe(F.lag("state").over(order)))

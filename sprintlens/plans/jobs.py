@@ -442,6 +442,36 @@ def approx_log_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.approx_log_quantiles(S.current_logs_batch(SprintReport(spark, tables_dir).tables.worklog_feed))
 
 
+def overlapping_worklogs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current work logs that share time with others of the same author."""
+    from sprintlens.operators.log_audit import overlapping_worklogs as build
+    from sprintlens.streaming.worklog_feed import current_logs_batch
+
+    return build(current_logs_batch(SprintReport(spark, tables_dir).tables.worklog_feed))
+
+
+def hours_as_known_on(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours per author and working day, as they were known on any later date."""
+    from sprintlens.operators.log_audit import hours_as_known_on as build
+
+    return build(SprintReport(spark, tables_dir).tables.worklog_feed)
+
+
+def owner_when_logged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current work logs with their issue's status and assignee at the time of the work."""
+    from sprintlens.operators.log_audit import owner_when_logged as build
+    from sprintlens.streaming.worklog_feed import current_logs_batch
+
+    return build(current_logs_batch(SprintReport(spark, tables_dir).tables.worklog_feed), issue_history(spark, tables_dir))
+
+
+def completion_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each project's issues that are done after so many days."""
+    from sprintlens.operators.history import completion_curve as build
+
+    return build(SprintReport(spark, tables_dir).tables.issue_rows)
+
+
 # -- landing and report tables ---------------------------------------------------
 
 

@@ -880,3 +880,85 @@ SELECT d.sprint_id, d.day, d.day_h,
        p.estimate_h - sum(d.day_h) OVER (PARTITION BY d.sprint_id ORDER BY d.day) AS remaining_h
 FROM per_day d JOIN planned p USING (sprint_id)"""
 )
+
+# Issues as each export date shows them, and the periods in which they stayed the same.
+_OBSERVATIONS = r"""
+shown AS (
+    SELECT *, try_strptime(regexp_extract(source_path, 'Jira_([0-9]{2}-[0-9]{2}-[0-9]{2})[.]csv$', 1), '%d-%m-%y')::DATE AS day
+    FROM issue_rows
+),
+seen AS (
+    SELECT issue_key, day, status, trim(strip_accents(assignee)) AS assignee, original_estimate FROM shown WHERE day IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY issue_key, day ORDER BY source_path, row_pos) = 1
+)"""
+
+OVERLAPPING_WORKLOGS_SQL = (
+    _WORKLOG_STATE
+    + """, timed AS (SELECT *, epoch(started) AS s, epoch(started) + seconds AS e FROM state WHERE seconds > 0),
+met AS (
+    SELECT a.worklog_id, count(*) AS n_overlaps, list({'s': greatest(a.s, b.s), 'e': least(a.e, b.e)} ORDER BY greatest(a.s, b.s)) AS parts
+    FROM timed a JOIN timed b ON a.author = b.author AND a.worklog_id <> b.worklog_id AND a.s < b.e AND b.s < a.e
+    GROUP BY a.worklog_id
+),
+part AS (SELECT worklog_id, unnest(parts) AS p FROM met),
+ahead AS (
+    SELECT worklog_id, p.s AS s, p.e AS e,
+           max(p.e) OVER (PARTITION BY worklog_id ORDER BY p.s, p.e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
+    FROM part
+),
+shared AS (SELECT worklog_id, sum(greatest(0, e - greatest(s, coalesce(covered, s)))) AS shared_s FROM ahead GROUP BY worklog_id)
+SELECT worklog_id, author, issue_key, started, seconds, n_overlaps, CAST(shared_s AS DOUBLE) AS shared_s
+FROM timed JOIN met USING (worklog_id) JOIN shared USING (worklog_id)"""
+)
+
+HOURS_AS_KNOWN_ON_SQL = """
+WITH day AS (SELECT DISTINCT CAST(recorded_at AS DATE) AS k FROM worklog_feed),
+known AS (
+    SELECT k, w.* FROM day JOIN worklog_feed w ON CAST(w.recorded_at AS DATE) <= k
+    QUALIFY row_number() OVER (PARTITION BY k, worklog_id ORDER BY recorded_at DESC, change_id DESC) = 1
+),
+total AS (
+    SELECT k, author, CASE WHEN CAST(started AS TIME) > TIME '12:00:00' THEN CAST(started AS DATE) ELSE CAST(started AS DATE) - 1 END AS work_day,
+           count(*) AS n_logs, sum(coalesce(seconds, 0)) AS seconds
+    FROM known WHERE action <> 'deleted' GROUP BY ALL
+),
+every AS (
+    SELECT day.k, d.author, d.work_day, coalesce(n_logs, 0) AS n_logs, coalesce(seconds, 0) AS seconds
+    FROM (SELECT author, work_day, min(k) AS first FROM total GROUP BY ALL) d
+    JOIN day ON day.k >= d.first LEFT JOIN total t ON t.k = day.k AND t.author = d.author AND t.work_day = d.work_day
+),
+starts AS (
+    SELECT * FROM every
+    QUALIFY (n_logs, seconds) IS DISTINCT FROM lag((n_logs, seconds)) OVER (PARTITION BY author, work_day ORDER BY k)
+)
+SELECT author, work_day, k AS known_from, lead(k) OVER (PARTITION BY author, work_day ORDER BY k) AS known_to,
+       n_logs, CAST(seconds AS BIGINT) AS seconds
+FROM starts
+"""
+
+OWNER_WHEN_LOGGED_SQL = (
+    _WORKLOG_STATE
+    + ","
+    + _OBSERVATIONS
+    + """, now AS (SELECT issue_key, arg_max({'a': assignee}, day).a AS assignee_now FROM seen GROUP BY issue_key)
+SELECT worklog_id, state.issue_key, author, started, seconds, seen.status AS status_then, seen.assignee AS assignee_then, assignee_now
+FROM state ASOF LEFT JOIN seen ON state.issue_key = seen.issue_key AND CAST(state.started AS DATE) >= seen.day
+LEFT JOIN now ON now.issue_key = state.issue_key"""
+)
+
+COMPLETION_CURVE_SQL = (
+    "WITH "
+    + _OBSERVATIONS
+    + """, followed AS (
+    SELECT CASE WHEN contains(issue_key, '-') THEN regexp_extract(issue_key, '^(.*)-', 1, 's') ELSE issue_key END AS project,
+           min(day) FILTER (status = 'Done') AS done, coalesce(done, max(day)) - min(day) AS age
+    FROM seen GROUP BY issue_key
+),
+risk AS (
+    SELECT project, age, count(done) AS n_done, sum(count(*)) OVER (PARTITION BY project ORDER BY age DESC) AS n_at_risk
+    FROM followed GROUP BY project, age
+)
+SELECT project, CAST(age AS INTEGER) AS n_days, CAST(n_at_risk AS BIGINT) AS n_at_risk, n_done,
+       1 - product(1 - n_done / n_at_risk) OVER (PARTITION BY project ORDER BY age) AS share_done
+FROM risk WHERE n_done > 0"""
+)
