@@ -1,4 +1,4 @@
-"""Checks on the live work logs: double bookings, hours as known on earlier dates, and who owned an issue when work was done."""
+"""Reports on the live work logs: double bookings, sessions, hours as known on earlier dates, and who owned an issue when work was done."""
 
 from __future__ import annotations
 
@@ -44,6 +44,30 @@ def overlapping_worklogs(logs: DataFrame) -> DataFrame:
     )
 
 
+def logging_sessions(logs: DataFrame, longest_break: str = "interval 30 minutes") -> DataFrame:
+    """Stretches of an author's work, in which every log starts at most ``longest_break`` after all earlier ones ended.
+
+    Null and negative durations count as 0. ``logged_s`` may exceed a session's length where logs overlap.
+    """
+    seconds = F.greatest(F.coalesce("seconds", F.lit(0)), F.lit(0))
+    timed = logs.select(
+        "author", "worklog_id", "issue_key", "started", seconds.alias("seconds"), (F.col("started") + F.make_dt_interval(secs=seconds)).alias("ended")
+    )
+    order = Window.partitionBy("author").orderBy("started", "worklog_id")
+    latest_end = F.max("ended").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = latest_end.isNull() | (F.col("started") > latest_end + F.expr(longest_break))
+    return (
+        timed.withColumn("opens", opens)
+        .withColumn("session", F.count_if("opens").over(order))
+        .groupBy("author", "session")
+        .agg(
+            F.min("started").alias("session_start"), F.max("ended").alias("session_end"), F.count("*").alias("n_logs"),
+            F.count_distinct("issue_key").alias("n_issues"), F.sum("seconds").alias("logged_s"),
+        )
+        .drop("session")
+    )
+
+
 def hours_as_known_on(changes: DataFrame) -> DataFrame:
     """Per author and working day, the logs and seconds known on every later date, as periods without a change.
 

@@ -450,6 +450,14 @@ def overlapping_worklogs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build(current_logs_batch(SprintReport(spark, tables_dir).tables.worklog_feed))
 
 
+def logging_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each author's stretches of work, from the work-log state that a stream keeps current."""
+    from sprintlens.operators.log_audit import logging_sessions as build
+    from sprintlens.streaming import worklog_feed as S
+
+    return build(S.run_worklog_state(spark, S.feed_path(tables_dir)))
+
+
 def hours_as_known_on(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours per author and working day, as they were known on any later date."""
     from sprintlens.operators.log_audit import hours_as_known_on as build

@@ -911,6 +911,20 @@ SELECT worklog_id, author, issue_key, started, seconds, n_overlaps, CAST(shared_
 FROM timed JOIN met USING (worklog_id) JOIN shared USING (worklog_id)"""
 )
 
+LOGGING_SESSIONS_SQL = (
+    _WORKLOG_STATE
+    + """, timed AS (SELECT *, greatest(coalesce(seconds, 0), 0) AS s, started + to_seconds(s) AS ended FROM state),
+marked AS (
+    SELECT *, coalesce(started > INTERVAL 30 MINUTE + max(ended) OVER (
+        PARTITION BY author ORDER BY started, worklog_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens
+    FROM timed
+),
+numbered AS (SELECT *, count_if(opens) OVER (PARTITION BY author ORDER BY started, worklog_id) AS session FROM marked)
+SELECT author, min(started) AS session_start, max(ended) AS session_end, count(*) AS n_logs,
+       count(DISTINCT issue_key) AS n_issues, CAST(sum(s) AS BIGINT) AS logged_s
+FROM numbered GROUP BY author, session"""
+)
+
 HOURS_AS_KNOWN_ON_SQL = """
 WITH day AS (SELECT DISTINCT CAST(recorded_at AS DATE) AS k FROM worklog_feed),
 known AS (

@@ -70,6 +70,7 @@ CASES = {
     "capacity_validation": (jobs.capacity_validation, R.CAPACITY_VALIDATION_SQL),
     "sprint_burndown": (jobs.sprint_burndown, R.SPRINT_BURNDOWN_SQL),
     "overlapping_worklogs": (jobs.overlapping_worklogs, R.OVERLAPPING_WORKLOGS_SQL),
+    "logging_sessions": (jobs.logging_sessions, R.LOGGING_SESSIONS_SQL),
     "hours_as_known_on": (jobs.hours_as_known_on, R.HOURS_AS_KNOWN_ON_SQL),
     "owner_when_logged": (jobs.owner_when_logged, R.OWNER_WHEN_LOGGED_SQL),
     "completion_curve": (jobs.completion_curve, R.COMPLETION_CURVE_SQL),
