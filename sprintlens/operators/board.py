@@ -3,6 +3,8 @@ and both spent figures, plus the status summaries drawn from the board."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -141,14 +143,17 @@ def status_counts(board: DataFrame, statuses=COUNTED_STATUSES) -> DataFrame:
     return counts.select("sprint_id", F.inline(F.array(*entries)))
 
 
-def status_rollup(board: DataFrame) -> DataFrame:
-    """Six-node status tree per sprint with each node's share of its parent."""
-    c = board.groupBy("sprint_id").agg(
+def status_rollup(board: DataFrame, keys: Sequence[str] = ("sprint_id",)) -> DataFrame:
+    """Six-node status tree per sprint (or other ``keys``) with each node's share of its parent.
+
+    The root is named after the last key.
+    """
+    c = board.groupBy(*keys).agg(
         *[F.count_if(F.col("status") == s).alias(s) for s in COUNTED_STATUSES]
     )
     not_done = sum((F.col(f"`{s}`") for s in OPEN_STATUSES[1:]), F.col(f"`{OPEN_STATUSES[0]}`"))
     total = F.col("Done") + not_done
-    root = F.concat(F.col("sprint_id"), F.lit(" - N° tasks"))
+    root = F.concat(F.col(keys[-1]), F.lit(" - N° tasks"))
 
     def node(label: Column, parent: Column, n: Column, parent_n: Column | None) -> Column:
         share = F.lit(None).cast("double") if parent_n is None else F.try_divide(n.cast("double"), parent_n)
@@ -159,7 +164,7 @@ def status_rollup(board: DataFrame) -> DataFrame:
         node(F.lit("Done"), root, F.col("Done"), total),
         node(F.lit("Not Done"), root, not_done, total),
     ] + [node(F.lit(s), F.lit("Not Done"), F.col(f"`{s}`"), not_done) for s in OPEN_STATUSES]
-    return c.select("sprint_id", F.inline(F.array(*nodes))).withColumn("n", F.col("n").cast("bigint"))
+    return c.select(*keys, F.inline(F.array(*nodes))).withColumn("n", F.col("n").cast("bigint"))
 
 
 def status_tag(status: Column, rules=STATUS_COLOURS, default: str = "") -> Column:

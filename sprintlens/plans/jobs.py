@@ -490,6 +490,68 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return fresh_folder(spark, f"{checkpoint_dir(spark).rstrip('/')}/sprintlens-runs", name)
 
 
+def hours_by_worker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sprint's hours by the account that logged them; also writes whose account each one is."""
+    from sprintlens.operators import people as P
+    from sprintlens.sources.table_store import publish_version, read_current
+
+    by_account = materialize(P.hours_by_account(SprintReport(spark, tables_dir).sprint_logs))
+    folder = _run_folder(spark, "account-workers")
+    publish_version(P.account_workers(by_account), folder)
+    return P.hours_by_worker(by_account, read_current(spark, folder))
+
+
+def misspelled_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names one or two characters apart."""
+    from sprintlens.operators.people import misspelled_people as build
+
+    tables = SprintReport(spark, tables_dir).tables
+    return build(tables.issue_rows, tables.cutoff_overrides)
+
+
+def handover_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People ranked by the issues handed to them, directly or through others."""
+    from sprintlens.operators import people as P
+
+    return P.handover_rank(P.handovers(issue_history(spark, tables_dir)))
+
+
+def stored_weekly_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct authors and typical durations of the 13 weeks up to every week, from stored weekly summaries."""
+    from sprintlens.operators import week_sketches as K
+    from sprintlens.sources.table_store import publish_version, read_current
+    from sprintlens.streaming.worklog_feed import current_logs_batch
+
+    folder = _run_folder(spark, "weekly-sketches")
+    publish_version(K.weekly_sketches(current_logs_batch(SprintReport(spark, tables_dir).tables.worklog_feed)), folder)
+    return K.trailing_weeks(read_current(spark, folder))
+
+
+def rebalance_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sprint's plan with tasks moved from people above their capacity to people with free hours."""
+    from sprintlens.operators.analytics import person_overload as overload
+    from sprintlens.operators.rebalance import rebalance_plan as build
+
+    r = SprintReport(spark, tables_dir)
+    return build(r.shared_plan, materialize(overload(r.shared_plan, r.week_capacity)))
+
+
+def finish_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of each open sprint issue to be done by the sprint's last export."""
+    from sprintlens.operators import finish_odds as O
+
+    return O.finish_odds(materialize(O.open_issues(SprintReport(spark, tables_dir).tables.issue_rows)))
+
+
+def assignee_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every planned person's tasks, timeline and status tree in each sprint; returns the status trees."""
+    from sprintlens.plans import person_reports as R
+
+    folder = _run_folder(spark, "person-reports")
+    R.write_person_reports(SprintReport(spark, tables_dir), folder)
+    return R.read_person_reports(spark, folder)[R.STATUS_TREES]
+
+
 def read_issue_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Issue rows parsed from raw exports, each file resolved by its own header."""
     from sprintlens.sources.exports import read_issue_exports as read
