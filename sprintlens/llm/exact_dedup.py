@@ -21,6 +21,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
+#: Parts over which the copies of one text are dealt when they are compared.
+COPY_PARTS = 16
+
 
 def sha256(text: Column) -> Column:
     """Digest of a text's UTF-8 bytes, null as empty."""
@@ -61,13 +64,16 @@ def absorb_digests(spark: SparkSession, feed_dir: str, state_dir: str) -> DataFr
 def colliding_digests(documents: DataFrame, repeated: DataFrame, digest=sha256) -> DataFrame:
     """Digests shared by texts that are not the same bytes; ``repeated`` holds the digests to check.
 
-    Copies meet as the smallest and largest text of each digest, of which every
-    task sends one, so a text with very many copies is not gathered anywhere.
+    Copies are dealt over ``COPY_PARTS`` parts, each of which finds its smallest and
+    largest text; only these meet, so a text with very many copies is not gathered anywhere.
     """
     text = F.coalesce("text", F.lit(""))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).cast("int")
+    parts = repeated.select(F.xxhash64("digest").alias("key"), F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))).alias("part"))
     return (
-        documents.select(digest(F.col("text")).alias("digest"), text.alias("text"))
-        .join(repeated.select("digest"), "digest", "left_semi")
+        documents.select(digest(F.col("text")).alias("digest"), text.alias("text"), part.alias("part"))
+        .withColumn("key", F.xxhash64("digest"))
+        .join(parts, ["key", "part"], "left_semi")
         .groupBy("digest")
         .agg(F.min("text").alias("smallest"), F.max("text").alias("largest"))
         .where("smallest <> largest")

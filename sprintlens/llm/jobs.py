@@ -18,7 +18,6 @@ from sprintlens.llm import (
     secret_scan,
     shards,
     simhash_dedup,
-    spelling,
     vector_search,
 )
 from sprintlens.sources.tables import read_table
@@ -109,17 +108,3 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 strongest phrases of two or three words in every language."""
     return phrases.collocations(documents(spark, tables_dir), least=10, best=2000)
-
-
-def with_slips(words: DataFrame, one_in: int = 199) -> DataFrame:
-    """Drop a letter from one word occurrence in ``one_in``, as a hasty writer would; the checksum picks word and letter."""
-    mark = F.crc32(F.concat(F.col("doc_id").cast("string"), F.lit(":"), "word"))
-    at = (mark % F.length("word")).cast("int")
-    cut = F.concat(F.substr("word", F.lit(1), at), F.substr("word", at + 2))
-    return words.withColumn("word", F.when(mark % one_in == 0, cut).otherwise(F.col("word")))
-
-
-def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Near words and most likely form of every word of six letters or more that occurs five times."""
-    words = with_slips(spelling.words_of(documents(spark, tables_dir), letters=6))
-    return spelling.spelling_variants(spelling.count_words(words, letters=6, least=5))

@@ -10,26 +10,30 @@ sample of labelled documents.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 UNDETERMINED = "und"
-PIECE_LETTERS = 4
-WORD_LETTERS = 24
-#: Bounds of the training sample: distinct texts and distinct words per language.
-SAMPLE_DOCUMENTS, SAMPLE_WORDS = 1500, 20_000
+#: Longer runs of letters, as in scripts without spaces, are scored in stretches of so many.
+WORD_LETTERS = 64
+#: Bound of the training sample: distinct texts per language.
+SAMPLE_DOCUMENTS = 1500
 FITTING_ROUNDS = 4
 FLOOR = 1e-7
+#: Factor per letter that keeps products over a word within the range of doubles; scores are given without it.
+LIFT = 10**4.5
+#: Pieces are known by the checksum of their letters, and most others are told from them by its upper bits.
+BASE, SPREAD, FILTER_BITS = 0x9E3779B97F4A7C15, np.uint64(0xC2B2AE3D27D4EB4F), 20
 CACHED_FRAGMENTS = 300_000
 TEXTS_AT_ONCE = 64
 IS_LETTER = np.fromiter((chr(code).isalpha() for code in range(0x110000)), bool, 0x110000)
 
 
 def vocabulary_pieces(tokenizer_path: str) -> list[str]:
-    """Tokens of at most four letters from a byte-level vocabulary file, word-end marks removed."""
+    """Tokens made of letters only from a byte-level vocabulary file, in lower case and without word-end marks."""
     with open(tokenizer_path, encoding="utf-8") as file:
         model = json.load(file)["model"]
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -40,7 +44,7 @@ def vocabulary_pieces(tokenizer_path: str) -> list[str]:
         token = token.removesuffix(model.get("end_of_word_suffix") or "")
         if all(char in byte_of for char in token):
             piece = bytes(byte_of[char] for char in token).decode("utf-8", "replace").lower()
-            if piece.isalpha() and len(piece) <= PIECE_LETTERS:
+            if piece.isalpha():
                 pieces.add(piece)
     return sorted(pieces)
 
@@ -58,112 +62,112 @@ def letter_words(fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SegmentedUnigrams:
-    """Piece log-probabilities of several languages and the word scores they give."""
+    """Piece probabilities of several languages and the word scores they give.
+
+    Words are given as letters in one flat array, with the first letter and the
+    length of each word, longest first.
+    """
 
     def __init__(self, languages: list[str], pieces: list[str]) -> None:
         self.languages = languages
-        packed = sorted({self._pack(piece) for piece in pieces})
-        self.codes = np.array(packed or [0], np.uint64)
+        self.codes = np.array(sorted({self.code(piece) for piece in pieces}) or [0], np.uint64)
         self.chances = np.full((len(self.codes) + 1, len(languages)), 1 / (len(self.codes) + 1))
+        self.powers = np.array([pow(BASE, place, 1 << 64) for place in range(max(map(len, pieces), default=1))], np.uint64)
+        self.possible = np.zeros(1 << FILTER_BITS, bool)
+        self.possible[self._upper_bits(self.codes)] = True
 
     @staticmethod
-    def _pack(piece: str) -> int:
-        code = 0
-        for char in piece:
-            code = code << 16 | min(ord(char), 0xFFFF)
-        return code
-
-    def _words(self, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Words as rows of a matrix, longest first, with zeros behind their letters, and their lengths."""
-        starts = np.cumsum(lengths) - lengths
-        order = np.argsort(-lengths, kind="stable")
-        width = int(lengths.max(initial=0))
-        places = starts[order, None] + np.arange(width)
-        inside = np.arange(width) < lengths[order, None]
-        return np.where(inside, codes[np.where(inside, places, 0)] if len(codes) else 0, 0).astype(np.uint64), order
-
-    def _pieces(self, words: np.ndarray, end: int, letters: int) -> np.ndarray:
-        """For each word the number of the piece of so many letters before ``end``; the last number is no piece."""
-        code = np.zeros(len(words), np.uint64)
-        for place in range(end - letters, end):
-            code = code << np.uint64(16) | words[:, place]
-        found = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
-        return np.where(self.codes[found] == code, found, len(self.codes))
-
-    def _chance(self, pieces: np.ndarray, letters: int) -> np.ndarray:
-        """Probabilities of pieces; a single letter outside the vocabulary has a floor, longer ones none."""
-        chance = self.chances[pieces]
-        chance[pieces == len(self.codes)] = FLOOR if letters == 1 else 0.0
-        return chance
-
-    def forward(self, words: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-        """Sums over all segmentations of every word's first 0, 1, 2, ... letters, by language."""
-        sums = [np.ones((len(words), len(self.languages)))]
-        for end in range(1, words.shape[1] + 1):
-            alive = int(np.searchsorted(-lengths, -end, side="right"))
-            total = np.zeros((alive, len(self.languages)))
-            for letters in range(1, min(end, PIECE_LETTERS) + 1):
-                pieces = self._pieces(words[:alive], end, letters)
-                total += sums[end - letters][:alive] * self._chance(pieces, letters)
+    def code(piece: str) -> int:
+        """Checksum of a piece's letters."""
+        return sum(min(ord(letter), 0xFFFF) * pow(BASE, place, 1 << 64) for place, letter in enumerate(reversed(piece))) % (1 << 64)
+
+    @staticmethod
+    def _upper_bits(codes: np.ndarray) -> np.ndarray:
+        return (codes * SPREAD) >> np.uint64(64 - FILTER_BITS)
+
+    def segments(self, letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+        """For every end 1, 2, ... the pieces of 1, 2, ... letters before it: which words have one, and its number."""
+        for end in range(1, int(lengths.max(initial=0)) + 1):
+            behind = starts[: np.searchsorted(-lengths, -end, side="right")] + end
+            codes = np.zeros(len(behind), np.uint64)
+            found = []
+            for size in range(1, min(end, len(self.powers)) + 1):
+                codes += letters[behind - size] * self.powers[size - 1]
+                words = np.flatnonzero(self.possible[self._upper_bits(codes)])
+                pieces = np.minimum(np.searchsorted(self.codes, codes[words]), len(self.codes) - 1)
+                same = self.codes[pieces] == codes[words]
+                found.append((words[same], pieces[same]))
+            yield found
+
+    def forward(self, segments: Iterable[list[tuple[np.ndarray, np.ndarray]]], lengths: np.ndarray) -> list[np.ndarray]:
+        """Sums over all segmentations of every word's first 0, 1, 2, ... letters, by language.
+
+        A single letter outside the vocabulary has a floor.
+        """
+        sums = [np.ones((len(lengths), len(self.languages)))]
+        for end, found in enumerate(segments, 1):
+            total = sums[end - 1][: np.searchsorted(-lengths, -end, side="right")] * (FLOOR * LIFT)
+            total[found[0][0]] = 0
+            for size, (words, pieces) in enumerate(found, 1):
+                total[words] += sums[end - size][words] * (self.chances[pieces] * LIFT**size)
             sums.append(total)
         return sums
 
     def scores(self, fragments: list[str]) -> np.ndarray:
-        """Log-probability of each fragment's letters by language, and the number of letters.
-
-        Fragments of more than 24 letters are scored in stretches of 24.
-        """
-        codes, lengths = letter_words(fragments)
-        owner = np.repeat(np.arange(len(fragments)), -(-lengths // WORD_LETTERS))
-        stretch = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        cut = np.minimum(lengths[owner] - stretch * WORD_LETTERS, WORD_LETTERS)
-        words, order = self._words(codes, cut)
+        """Log-probability of each fragment's letters by language, and the number of letters."""
+        letters, counts = letter_words(fragments)
+        owner = np.repeat(np.arange(len(fragments)), -(-counts // WORD_LETTERS))
+        before = (np.arange(len(owner)) - np.searchsorted(owner, owner)) * WORD_LETTERS
+        starts, lengths = (np.cumsum(counts) - counts)[owner] + before, np.minimum(counts[owner] - before, WORD_LETTERS)
+        order = np.argsort(-lengths, kind="stable")
+        owner, starts, lengths = owner[order], starts[order], lengths[order]
         result = np.zeros((len(fragments), len(self.languages) + 1))
-        if len(order):
-            sums = self.forward(words, cut[order])
-            ends = np.empty((len(order), len(self.languages)))
-            for end, total in enumerate(sums[1:], 1):
-                own = cut[order][: len(total)] == end
-                ends[: len(total)][own] = total[own]
-            np.add.at(result[:, :-1], owner[order], np.log(ends))
-        result[:, -1] = lengths
+        for end, total in enumerate(self.forward(self.segments(letters, starts, lengths), lengths)):
+            own = np.flatnonzero(lengths[: len(total)] == end)
+            np.add.at(result[:, :-1], owner[own], np.log(total[own]) - end * np.log(LIFT))
+        result[:, -1] = counts
         return result
 
     def fit(self, counts: dict[str, dict[str, int]]) -> None:
-        """Fit piece probabilities to ``{language: {word: count}}``, with words of at most 24 letters."""
+        """Fit piece probabilities to ``{language: {word: count}}``, with words of at most 64 letters."""
         for number, language in enumerate(self.languages):
-            known = list(counts[language].items())
-            codes, lengths = letter_words([word for word, _ in known])
-            words, order = self._words(codes, lengths)
-            weights, lengths = np.array([count for _, count in known], float)[order], lengths[order]
+            letters, lengths = letter_words(list(counts[language]))
+            order = np.argsort(-lengths, kind="stable")
+            weights = np.fromiter(counts[language].values(), float)[order]
+            starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+            segments = list(self.segments(letters, starts, lengths))
             one = SegmentedUnigrams([language], [])
-            one.codes, one.chances = self.codes, self.chances[:, number : number + 1]
+            one.chances = self.chances[:, number : number + 1]
             for _ in range(FITTING_ROUNDS):
-                one.chances = one.expected(words, lengths, weights)
+                one.chances = one.expected(segments, lengths, weights)
             self.chances[:, number] = one.chances[:, 0]
 
-    def expected(self, words: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """One round of expectation maximisation: shares of the pieces over all segmentations."""
-        before = [total[:, 0] for total in self.forward(words, lengths)]
-        after = [np.zeros(len(words)) for _ in range(words.shape[1] + 1)]
-        used = np.full(len(self.codes) + 1, 0.01)
-        whole = np.ones(len(words))
-        for end in range(words.shape[1], 0, -1):
-            alive = int(np.searchsorted(-lengths, -end, side="right"))
-            after[end][:alive][lengths[:alive] == end] = 1
-            whole[:alive] = np.where(lengths[:alive] == end, before[end], whole[:alive])
-            for letters in range(1, min(end, PIECE_LETTERS) + 1):
-                pieces = self._pieces(words[:alive], end, letters)
-                passed = self._chance(pieces, letters)[:, 0] * after[end][:alive]
-                after[end - letters][:alive] += passed
-                used += np.bincount(pieces, before[end - letters][:alive] * passed / whole[:alive] * weights[:alive], len(used))
+    def expected(self, segments: list[list[tuple[np.ndarray, np.ndarray]]], lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """One round of expectation maximisation for one language: shares of the pieces over all segmentations."""
+        before = [total[:, 0] for total in self.forward(segments, lengths)]
+        after = [np.zeros(len(total)) for total in before]
+        for end, total in enumerate(before):
+            # every word counts by its weight, whatever its own probability is
+            whole = np.flatnonzero(lengths[: len(total)] == end)
+            after[end][whole] = weights[whole] / total[whole]
+        used = np.full(len(self.chances), 0.01)
+        for end in range(len(segments), 0, -1):
+            unknown = np.ones(len(after[end]), bool)
+            unknown[segments[end - 1][0][0]] = False
+            passed = after[end] * unknown * (FLOOR * LIFT)
+            after[end - 1][: len(passed)] += passed
+            used[-1] += before[end - 1][: len(passed)] @ passed
+            for size, (words, pieces) in enumerate(segments[end - 1], 1):
+                passed = self.chances[pieces, 0] * LIFT**size * after[end][words]
+                after[end - size][words] += passed
+                used += np.bincount(pieces, before[end - size][words] * passed, len(used))
         return (used / used.sum())[:, None]
 
 
 def training_words(labelled: DataFrame) -> dict[str, dict[str, int]]:
     """Word counts by language from a bounded sample of the distinct texts in ``text`` and ``lang``.
 
-    Words of more than 24 letters count as stretches of 24.
+    Words of more than 64 letters count as stretches of 64.
     """
     texts = labelled.select("lang", F.xxhash64("text").alias("text_hash")).distinct()
     sizes = {row["lang"]: row["count"] for row in texts.groupBy("lang").count().collect()}
@@ -178,9 +182,8 @@ def training_words(labelled: DataFrame) -> dict[str, dict[str, int]]:
         .groupBy("lang", "word")
         .count()
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     counts: dict[str, dict[str, int]] = {}
-    for row in words.withColumn("place", place).where(F.col("place") <= SAMPLE_WORDS).collect():
+    for row in words.toLocalIterator():
         counts.setdefault(row["lang"], {})[row["word"]] = row["count"]
     return counts
 
@@ -188,7 +191,7 @@ def training_words(labelled: DataFrame) -> dict[str, dict[str, int]]:
 def train(labelled: DataFrame, tokenizer_path: str) -> SegmentedUnigrams:
     """Fit a model to rows with ``text`` and ``lang``; rows where either is null are left out.
 
-    At most about 1500 distinct texts and 20,000 distinct words per language are used.
+    At most about 1500 distinct texts per language are used, with all their words.
     Without a labelled word the model knows no language.
     """
     counts = training_words(labelled.where("text is not null and lang is not null").select("text", "lang"))
@@ -204,13 +207,12 @@ def predict(documents: DataFrame, model: SegmentedUnigrams) -> DataFrame:
     text under a model without languages gets ``und`` with score 0. Columns of
     the same names are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.codes, model.chances))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        languages, codes, chances = shared.value
-        own = SegmentedUnigrams(languages, [])
-        own.codes, own.chances = codes, chances
+        own = shared.value
+        languages = own.languages
         cache: dict[bytes, int] = {}
         table = np.zeros((0, len(languages) + 1))
 

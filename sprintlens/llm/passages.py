@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 WINDOW, PHRASE = 35, 5
-SHARDS_PER_PARTITION = 4
+#: Bytes of text in a shard, which one task holds at a time; a longer document is taken whole.
+SHARD_BYTES = 1 << 24
 #: Bytes of text that are hashed together; a longer document is taken whole.
 BLOCK_BYTES = 1 << 20
 PLACE_BITS = np.uint64(20)
@@ -210,9 +211,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     one space. Null texts have no words; rows that repeat a doc_id are documents
     of their own. An empty table gives an empty result.
     """
-    spark = documents.sparkSession
-    count = SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shard = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(count)).cast("int")
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shard = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(total // SHARD_BYTES + 1)).cast("int")
     shards = documents.select("doc_id", "text", shard.alias("shard")).repartition("shard")
     phrases = shards.groupBy("shard").applyInArrow(owned_phrases, "phrase binary, shard int, several boolean")
     recurring = seen_elsewhere(phrases, ["phrase"])

@@ -5,12 +5,11 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
-from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
-from sprintlens.llm import byte_windows, jobs, phrases, spelling
+from sprintlens.llm import byte_windows, phrases, spelling
 
 WORDS = "the of and river stone light über élan casa 42 x".split()
 
@@ -152,18 +151,3 @@ def test_spelling_variants_equal_all_pairs(spark, monkeypatch, rare):
     table = spark.createDataFrame(list(counts.items()), "word string, n long")
     assert rows_of(spelling.spelling_variants(table)) == variants(counts, 5)
     assert spelling.spelling_variants(table.where("false")).count() == 0
-
-
-def test_words_with_slips(spark):
-    texts = [(number, f"River {'river ' * 30}Élan×x, naïveté_9 short") for number in range(60)] + [(None, "rivers"), (7, None), (8, "")]
-    expected = Counter()
-    for doc_id, text in texts:
-        for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            word = re.sub("[A-Z]", lambda letter: letter[0].lower(), run)
-            mark = crc32(f"{doc_id}:{word}".encode())
-            if doc_id is not None and mark % 199 == 0:
-                word = word[: mark % len(word)] + word[mark % len(word) + 1 :]
-            expected[word] += len(word) >= 6
-    table = clashing(spark.createDataFrame(texts, "doc_id long, text string").select("doc_id", "text"))
-    got = spelling.count_words(jobs.with_slips(spelling.words_of(table)), least=1)
-    assert dict(map(tuple, got.collect())) == {word: n for word, n in expected.items() if n}

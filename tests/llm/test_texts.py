@@ -11,6 +11,7 @@ from array import array
 from collections import Counter, defaultdict
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -230,7 +231,7 @@ def test_secrets_equal_plain_expressions(documents, empty):
 def test_language_scores_sum_all_segmentations():
     model = language_id.SegmentedUnigrams(["one"], ["a", "b", "ab", "ba", "aba"])
     model.chances[:, 0] = [0.1, 0.2, 0.3, 0.15, 0.05, 0.2]
-    chance = {piece: model.chances[list(model.codes).index(model._pack(piece)), 0] for piece in ("a", "b", "ab", "ba", "aba")}
+    chance = {piece: model.chances[list(model.codes).index(model.code(piece)), 0] for piece in ("a", "b", "ab", "ba", "aba")}
 
     def total(word):
         return 1.0 if not word else sum(chance.get(word[:k], 0) * total(word[k:]) for k in range(1, len(word) + 1))
@@ -240,6 +241,32 @@ def test_language_scores_sum_all_segmentations():
     assert model.scores(words)[:, 0] == pytest.approx([math.log(value) for value in expected])
 
 
+def test_fitting_counts_pieces_by_their_share_of_segmentations():
+    """One round against all segmentations listed one by one."""
+    pieces, weights = ["a", "b", "ab", "abba"], {"abba": 3, "ab": 2, "bxa": 1}
+    model = language_id.SegmentedUnigrams(["one"], pieces)
+    chance = dict(zip(pieces, [0.4, 0.3, 0.2, 0.1]))
+    place = {piece: list(model.codes).index(model.code(piece)) for piece in pieces}
+    for piece, value in chance.items():
+        model.chances[place[piece], 0] = value
+
+    def cuts(word):
+        return [[word[:k], *rest] for k in range(1, len(word) + 1) if word[:k] in chance or k == 1 for rest in cuts(word[k:])] if word else [[]]
+
+    used = Counter(dict.fromkeys([*pieces, "x"], 0.01))
+    for word, weight in weights.items():
+        ways = [(math.prod(chance.get(piece, language_id.FLOOR) for piece in way), way) for way in cuts(word)]
+        for likely, way in ways:
+            for piece in way:
+                used[piece] += weight * likely / sum(value for value, _ in ways)
+    letters, lengths = language_id.letter_words(list(weights))
+    order = np.argsort(-lengths, kind="stable")
+    starts = (np.cumsum(lengths) - lengths)[order]
+    segments = list(model.segments(letters, starts, lengths[order]))
+    got = model.expected(segments, lengths[order], np.array(list(weights.values()), float)[order])[:, 0]
+    assert [got[place[piece]] for piece in pieces] == pytest.approx([used[piece] / sum(used.values()) for piece in pieces])
+
+
 def test_held_out_languages(spark, sf_small, empty):
     rows = spark.read.parquet(f"{sf_small}/documents.parquet").withColumn("held_out", F.col("doc_id") % 4 == 0)
     model = language_id.train(rows.where("not held_out"), VOCABULARY)
@@ -251,8 +278,8 @@ def test_held_out_languages(spark, sf_small, empty):
 
 
 def test_training_counts_copies_once_and_long_words_whole(spark):
-    rows = spark.createDataFrame([("one two",)] * 50 + [("a" * 24 + "b" * 24 + "c",)], "text string").withColumn("lang", F.lit("en"))
-    assert language_id.training_words(rows) == {"en": {"one": 1, "two": 1, "a" * 24: 1, "b" * 24: 1, "c": 1}}
+    rows = spark.createDataFrame([("one two",)] * 50 + [("a" * 64 + "b" * 64 + "c",)], "text string").withColumn("lang", F.lit("en"))
+    assert language_id.training_words(rows) == {"en": {"one": 1, "two": 1, "a" * 64: 1, "b" * 64: 1, "c": 1}}
 
 
 def test_filtered_languages_are_guessed_once(documents):
