@@ -52,8 +52,11 @@ def live_logs(versions: DataFrame) -> DataFrame:
 
 
 def current_logs_batch(feed: DataFrame) -> DataFrame:
-    """Current logs from the whole feed in one batch job (same rule as the stream)."""
-    return live_logs(latest_version(feed))
+    """Current logs from the whole feed in one batch job (same rule as the stream).
+
+    The changes of a log are brought together before the latest is picked, which takes a sort: so only parts of bounded size are sorted.
+    """
+    return live_logs(latest_version(feed.repartition("worklog_id")))
 
 
 def stored_versions(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
@@ -183,11 +186,15 @@ def run_late_changes(spark: SparkSession, feed_path: str, home: str | None = Non
     return spark.read.parquet(flagged).drop("batch_id").dropDuplicates(["change_id"])
 
 
-def approx_distinct_authors(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct authors per project and week (HyperLogLog++, mergeable across tasks)."""
+def approx_distinct_authors(logs: DataFrame, bits: int = 14) -> DataFrame:
+    """Approximate distinct authors per project and week, from sketches that merge across tasks.
+
+    A sketch grows with its authors up to ``2 ** bits`` bytes, so many small projects
+    take little memory. 14 bits give counts within about 1 %.
+    """
     return logs.groupBy(
         project_of(F.col("issue_key")).alias("project"), F.to_date(F.date_trunc("week", "started")).alias("week")
-    ).agg(F.approx_count_distinct("author", rsd).cast("double").alias("authors"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg("author", bits)).cast("double").alias("authors"))
 
 
 def approx_log_quantiles(logs: DataFrame, accuracy: int = 10_000) -> DataFrame:
