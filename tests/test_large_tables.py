@@ -31,3 +31,12 @@ def test_distinct_authors_take_little_memory_for_small_projects(spark):
     authors = S.approx_distinct_authors(S.current_logs_batch(spark.createDataFrame(made, S.FEED_SCHEMA)))
     assert sorted((r.project, round(r.authors)) for r in authors.collect()) == [("P0", 7), ("P1", 7), ("P2", 7)]
     assert "hll_sketch_agg" in plan_of(authors) and not sorts_whole_files(authors)
+
+
+def test_compaction_groups_only_files_with_repeated_rows(spark):
+    once, twice = "/d/A Sprint 1/Jira_1-2-25.csv", "/d/A Sprint 1/Jira_2-2-25.csv"
+    rows = [issue_row(once, 0, "A-1"), issue_row(once, 1, "A-1"), issue_row(twice, 0, "A-1", day=3), issue_row(twice, 0, "A-1", day=2), issue_row(twice, 0, "A-1", day=2)]
+    compact = compact_rows(spark.createDataFrame(rows, LANDED_SCHEMA))
+    assert sorted((r.source_path, r.row_pos, r.landed_at.day) for r in compact.collect()) == [(once, 0, 1), (once, 1, 1), (twice, 0, 2)]
+    plan = plan_of(compact)
+    assert "LeftAnti" in plan and plan.index("LeftAnti") < plan.index("Exchange hashpartitioning")
