@@ -40,3 +40,12 @@ def test_compaction_groups_only_files_with_repeated_rows(spark):
     assert sorted((r.source_path, r.row_pos, r.landed_at.day) for r in compact.collect()) == [(once, 0, 1), (once, 1, 1), (twice, 0, 2)]
     plan = plan_of(compact)
     assert "LeftAnti" in plan and plan.index("LeftAnti") < plan.index("Exchange hashpartitioning")
+
+
+def test_scope_changes_compare_neighbours_only(spark):
+    first, second, third, empty = (f"/d/A Sprint 1/Jira_{day}-2-25.csv" for day in (1, 2, 3, 4))
+    rows = [issue_row(first, 0, "A-1"), issue_row(first, 1, "A-2"), issue_row(second, 0, "A-2", "Done"), issue_row(third, 0, "A-1", "Done"), issue_row(third, 1, "A-2", "Done")]
+    rows.append((*issue_row(empty, 0, "A-3")[:10], ["other"], [], dt.datetime(2025, 1, 1)))
+    changes = H.snapshot_scope_changes(spark.createDataFrame(rows, LANDED_SCHEMA))
+    assert [tuple(r)[3:] for r in sorted(changes.collect())] == [(0, 1, 1, 0), (1, 0, 0, 0), (0, 2, 0, 0)]
+    assert "FullOuter" not in plan_of(changes) and not sorts_whole_files(H.snapshot_issues(spark.createDataFrame(rows, LANDED_SCHEMA)))
