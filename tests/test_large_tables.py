@@ -49,3 +49,10 @@ def test_scope_changes_compare_neighbours_only(spark):
     changes = H.snapshot_scope_changes(spark.createDataFrame(rows, LANDED_SCHEMA))
     assert [tuple(r)[3:] for r in sorted(changes.collect())] == [(0, 1, 1, 0), (1, 0, 0, 0), (0, 2, 0, 0)]
     assert "FullOuter" not in plan_of(changes) and not sorts_whole_files(H.snapshot_issues(spark.createDataFrame(rows, LANDED_SCHEMA)))
+
+
+def test_time_to_done_joins_no_rows(spark):
+    rows = [issue_row("/d/A Sprint 1/Jira_1-2-25.csv", 0, "A-1"), issue_row("/d/A Sprint 1/Jira_4-2-25.csv", 0, "A-1", "Done")]
+    done = H.time_to_done(spark.createDataFrame(rows, LANDED_SCHEMA))
+    assert [r.days_to_done for r in done.collect()] == [3]
+    assert "Join" not in plan_of(done)
