@@ -56,3 +56,10 @@ def test_time_to_done_joins_no_rows(spark):
     done = H.time_to_done(spark.createDataFrame(rows, LANDED_SCHEMA))
     assert [r.days_to_done for r in done.collect()] == [3]
     assert "Join" not in plan_of(done)
+
+
+def test_completion_curve_sends_each_row_once(spark):
+    rows = [issue_row("/d/A Sprint 1/Jira_1-2-25.csv", 0, "A-1"), issue_row("/d/A Sprint 1/Jira_4-2-25.csv", 0, "A-1", "Done")]
+    curve = H.completion_curve(spark.createDataFrame(rows, LANDED_SCHEMA))
+    assert [tuple(r) for r in curve.collect()] == [("A", 3, 1, 1, 1.0)]
+    assert "Join" not in plan_of(curve) and not sorts_whole_files(curve)
