@@ -63,3 +63,12 @@ def test_completion_curve_sends_each_row_once(spark):
     curve = H.completion_curve(spark.createDataFrame(rows, LANDED_SCHEMA))
     assert [tuple(r) for r in curve.collect()] == [("A", 3, 1, 1, 1.0)]
     assert "Join" not in plan_of(curve) and not sorts_whole_files(curve)
+
+
+def test_issue_history_is_made_in_one_shuffle(spark):
+    rows = [issue_row(f"/d/A Sprint 1/Jira_{day}-2-25.csv", 0, "A-1", status) for day, status in enumerate(["Open", "Open", "Done", "Open"], 1)]
+    history = H.issue_history(spark.createDataFrame(rows, LANDED_SCHEMA))
+    assert [(r.valid_from.day, r.valid_to and r.valid_to.day, r.status, r.n_seen) for r in sorted(history.collect())] == [
+        (1, 3, "Open", 2), (3, 4, "Done", 1), (4, None, "Open", 1)
+    ]
+    assert plan_of(history).split("Initial Plan")[0].count("Exchange") == 1 and not sorts_whole_files(history)
