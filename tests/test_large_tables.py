@@ -72,3 +72,11 @@ def test_issue_history_is_made_in_one_shuffle(spark):
         (1, 3, "Open", 2), (3, 4, "Done", 1), (4, None, "Open", 1)
     ]
     assert plan_of(history).split("Initial Plan")[0].count("Exchange") == 1 and not sorts_whole_files(history)
+
+
+def test_report_job_leaves_rows_with_work_logs_in_place(spark, sf_small):
+    """Only the malformed cells found in the rows are sent on, not the rows themselves."""
+    malformed = report_tables(SprintReport(spark, sf_small))[BAD_LOG_CELLS]
+    plan = plan_of(malformed)
+    assert plan.index("Exchange hashpartitioning") < plan.index("Generate")
+    assert malformed.groupBy("sprint_id", "row_pos", "slot").count().where("count > 1").isEmpty()
