@@ -10,6 +10,10 @@ of a word an edit can have, the bound on its affected grams tells which ones a n
 word must share: in particular the gram that ends before the place and the one that
 starts behind it. A word is listed under both together. Words on a common list are
 candidates, and comparing them letter by letter decides.
+
+Tables with a row per word or more are joined by sorting both sides. Stored words
+take little room, and from that Spark would take their lists, which are many times
+larger, for small enough to be gathered in the driver.
 """
 
 from __future__ import annotations
@@ -109,7 +113,7 @@ def near_words(words: DataFrame) -> DataFrame:
     other = listed.withColumnsRenamed({"word": "near", "n": "near_n", "letter": "near_letter"})
     starts = F.startswith("near", F.substr("word", F.lit(1), F.col("at")))
     ends = F.endswith("near", F.substr("word", F.col("at") + 2))
-    found = listed.where("letter").join(other, ["grams", "at"]).where((F.col("word") != F.col("near")) & starts & ends)
+    found = listed.where("letter").join(other.hint("merge"), ["grams", "at"]).where((F.col("word") != F.col("near")) & starts & ends)
     pairs = found.select("word", "near", "near_n")
     back = found.where("not near_letter").select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return pairs.unionByName(back).distinct()
@@ -123,10 +127,10 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     steps = materialize(forms.select("word", F.col("form").alias("root")))
     while True:
         ahead = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = materialize(steps.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        moved = materialize(steps.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         steps = moved.drop("moved")
         if moved.where("moved").isEmpty():
-            return forms.join(steps, "word")
+            return forms.join(steps.hint("merge"), "word")
 
 
 def spelling_variants(words: DataFrame, times: int = 5) -> DataFrame:
@@ -140,7 +144,7 @@ def spelling_variants(words: DataFrame, times: int = 5) -> DataFrame:
     """
     words = materialize(words.select("word", "n"))
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    joined = words.join(near, "word", "left").withColumn("form_n", -F.col("best.less"))
+    joined = words.join(near.hint("merge"), "word", "left").withColumn("form_n", -F.col("best.less"))
     fits = F.col("form_n") >= times * F.col("n")
     judged = materialize(
         joined.select(
@@ -148,7 +152,7 @@ def spelling_variants(words: DataFrame, times: int = 5) -> DataFrame:
         )
     )
     roots = follow_forms(judged.where("form is not null")).select("word", "root")
-    return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return judged.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def count_words(words: DataFrame, letters: int = 6, least: int = 5) -> DataFrame:

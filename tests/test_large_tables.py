@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from sprintlens.operators import history as H
 from sprintlens.plans.report import SprintReport
 from sprintlens.plans.report_job import BAD_LOG_CELLS, report_tables
@@ -80,3 +82,13 @@ def test_report_job_leaves_rows_with_work_logs_in_place(spark, sf_small):
     plan = plan_of(malformed)
     assert plan.index("Exchange hashpartitioning") < plan.index("Generate")
     assert malformed.groupBy("sprint_id", "row_pos", "slot").count().where("count > 1").isEmpty()
+
+
+def test_lists_of_words_are_not_gathered_in_the_driver(spark):
+    spelling = pytest.importorskip("sprintlens.llm.spelling")
+    words = spark.createDataFrame([("rivers", 50), ("river", 9), ("rivera", 1), ("meadow", 7)], "word string, n long")
+    near = spelling.near_words(words)
+    assert sorted(map(tuple, near.collect())) == [
+        ("river", "rivera", 1), ("river", "rivers", 50), ("rivera", "river", 9), ("rivera", "rivers", 50), ("rivers", "river", 9), ("rivers", "rivera", 1)
+    ]
+    assert "Broadcast" not in plan_of(near) and "Broadcast" not in plan_of(spelling.spelling_variants(words))
