@@ -8,7 +8,7 @@ import pytest
 
 from sprintlens.operators import history as H
 from sprintlens.plans.report import SprintReport
-from sprintlens.plans.report_job import BAD_LOG_CELLS, report_tables
+from sprintlens.plans.report_job import BAD_LOG_CELLS, report_tables, write_run
 from sprintlens.sources.landing import LANDED_SCHEMA, compact_rows
 from sprintlens.streaming import worklog_feed as S
 
@@ -84,6 +84,12 @@ def test_report_job_leaves_rows_with_work_logs_in_place(spark, sf_small):
     assert malformed.groupBy("sprint_id", "row_pos", "slot").count().where("count > 1").isEmpty()
 
 
+def test_report_job_joins_capacity_cells_to_their_headers_once(spark, sf_small, scratch_dir):
+    report = SprintReport(spark, sf_small)
+    write_run(report, scratch_dir)
+    assert "Join" not in plan_of(report.capacity_cells) and not report.capacity_cells.isEmpty()
+
+
 def test_lists_of_words_are_not_gathered_in_the_driver(spark):
     spelling = pytest.importorskip("sprintlens.llm.spelling")
     words = spark.createDataFrame([("rivers", 50), ("river", 9), ("rivera", 1), ("meadow", 7)], "word string, n long")
