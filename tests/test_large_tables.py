@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from sprintlens.operators import history as H
+from sprintlens.plans.refresh import input_fingerprints
 from sprintlens.plans.report import SprintReport
 from sprintlens.plans.report_job import BAD_LOG_CELLS, report_tables, write_run
 from sprintlens.sources.landing import LANDED_SCHEMA, compact_rows
@@ -90,6 +92,12 @@ def test_report_job_joins_capacity_cells_to_their_headers_once(spark, sf_small,
     assert "Join" not in plan_of(report.capacity_cells) and not report.capacity_cells.isEmpty()
 
 
+def test_fingerprints_take_people_without_sorting_out_repeated_rows(spark, sf_small):
+    """Only the count of rows needs each row once, so one shuffle by row is enough."""
+    plan = input_fingerprints(SprintReport(spark, sf_small))._jdf.queryExecution().analyzed().toString()
+    assert len(re.findall(r"Deduplicate \[sprint_id#\d+, row_pos#\d+L?\]", plan)) == 1
+
+
 def test_lists_of_words_are_not_gathered_in_the_driver(spark):
     spelling = pytest.importorskip("sprintlens.llm.spelling")
     words = spark.createDataFrame([("rivers", 50), ("river", 9), ("rivera", 1), ("meadow", 7)], "word string, n long")
