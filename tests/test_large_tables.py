@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from pathlib import Path
 
 import pytest
 
 from sprintlens.operators import history as H
+from sprintlens.operators.reports import write_sheets
 from sprintlens.plans.refresh import input_fingerprints
 from sprintlens.plans.report import SprintReport
 from sprintlens.plans.report_job import BAD_LOG_CELLS, report_tables, write_run
@@ -98,6 +100,19 @@ def test_fingerprints_take_people_without_sorting_out_repeated_rows(spark, sf_sm
     assert len(re.findall(r"Deduplicate \[sprint_id#\d+, row_pos#\d+L?\]", plan)) == 1
 
 
+def test_sheets_of_a_sprint_are_written_by_one_task(spark, scratch_dir):
+    lines = [(f"A Sprint {n}", sheet, 0, [sheet]) for n in range(9) for sheet in ("issues", "timesheet")]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_sheets(spark.createDataFrame(lines, "sprint_id string, sheet string, line_no long, cells array<string>"), f"{scratch_dir}/sheets")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = {}
+    for file in Path(scratch_dir).glob("sheets/sprint_id=*/sheet=*/part-*"):
+        tasks.setdefault(file.parts[-3], []).append(file.name.split("-")[1])
+    assert len(tasks) == 9 and all(len(written) == 2 and len(set(written)) == 1 for written in tasks.values())
+
+
 def test_lists_of_words_are_not_gathered_in_the_driver(spark):
     spelling = pytest.importorskip("sprintlens.llm.spelling")
     words = spark.createDataFrame([("rivers", 50), ("river", 9), ("rivera", 1), ("meadow", 7)], "word string, n long")
